@@ -52,11 +52,13 @@ def present_sql(frame: DataFrame, name: str) -> str:
     return number_sql(name) if floating else quoted(name)
 
 
-def vector(names: Sequence[str]) -> Column:
+def vector_sql(names: Sequence[str]) -> str:
     """The named columns as one ``array<double>``."""
-    return F.expr("array(" + ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in names) + ")").cast(
-        "array<double>"
-    )
+    return f"array({', '.join(f'CAST({quoted(name)} AS DOUBLE)' for name in names)})" if names else numbers_sql(())
+
+
+def vector(names: Sequence[str]) -> Column:
+    return F.expr(vector_sql(names))
 
 
 def replace_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -74,6 +76,15 @@ def keep_rows(frame: DataFrame, condition: Column) -> DataFrame:
     return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
 
 
+def evaluated(frame: DataFrame) -> DataFrame:
+    """The same rows, behind a step that keeps Catalyst from merging the next projection into the last one.
+
+    Two wide projections in one generated method exceed the size that the JVM compiles, and run several
+    times slower than they do apart.
+    """
+    return keep_rows(frame, F.lit(True))
+
+
 def unpack(array: str, names: Sequence[str]) -> list[str]:
     """SQL that spreads an array column over one named column per element."""
     return [f"{quoted(array)}[{index}] AS {quoted(name)}" for index, name in enumerate(names)]
@@ -88,9 +99,14 @@ def melt(frame: DataFrame, names: Sequence[str], *keep: Column) -> DataFrame:
     return cells.where("value IS NOT NULL AND NOT isnan(value)")
 
 
+def numbers_sql(values: Iterable[float | None]) -> str:
+    """A constant ``array<double>``."""
+    return f"CAST(array({', '.join(map(double_sql, values))}) AS ARRAY<DOUBLE>)"
+
+
 def number_at(values: Iterable[float | None], index: str = "position") -> Column:
     """Look up a per-feature number by position."""
-    return F.expr(f"CAST(array({', '.join(map(double_sql, values))}) AS ARRAY<DOUBLE>)[{index}]")
+    return F.expr(f"{numbers_sql(values)}[{index}]")
 
 
 def name_at(names: Iterable[str], index: str = "position") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from foldsmith.errors import InvalidDataError
 from foldsmith.functions.columns import column, vector
 from foldsmith.functions.draws import KEY_BITS, TRAINING_SEED, random_key, redraw
-from foldsmith.operators.batches import Merge, add, aggregate_batches, to_matrix
+from foldsmith.operators.batches import Merge, add, aggregate_batches, to_arrow, to_matrix
 from foldsmith.operators.folds import consecutive_folds
 from foldsmith.operators.validation import require_features
 from foldsmith.runtime import cached
@@ -167,7 +167,7 @@ class Blocks:
         def merge_usable(left: Any, right: Any) -> Any:
             return None if left is None else merge(left, right)
 
-        totals = aggregate_batches(self.frame, entries, merge_usable, partitions=self.partitions)
+        totals = aggregate_batches(self.frame, entries, merge_usable, partitions=self.partitions, keys=len(views))
         if _UNUSABLE in totals:
             raise InvalidDataError("Model input has missing or infinite values")
         if not test and len(totals) < len(views):
@@ -186,6 +186,14 @@ class Blocks:
 
         return self.frame.mapInArrow(emitted, schema)
 
+    def table(self, view: View, test: bool = False) -> DataFrame:
+        """One view's training or test rows as an ordinary table ``(id, label, x)``."""
+
+        def emit(_: Hashable, rows: Rows) -> pa.RecordBatch:
+            return pa.record_batch({"id": rows.id, "label": rows.y, "x": to_arrow(rows.x)})
+
+        return self.flat_map({"view": view}, emit, "id bigint, label double, x array<double>", test)
+
     def sample(
         self, views: Views, size: int, weigh: Callable[[Hashable, Rows], np.ndarray] | None = None
     ) -> dict[Hashable, tuple[np.ndarray, np.ndarray]]:
@@ -201,7 +209,7 @@ class Blocks:
 
         def draw(name: Hashable, rows: Rows) -> tuple:
             weight = weigh(name, rows) if weigh else np.ones(len(rows))
-            return best(redraw(rows.key, size) / weight, weight, rows.x)
+            return best(redraw(rows.key, -size) / weight, weight, rows.x)
 
         drawn = self.aggregate(views, draw, lambda left, right: best(*map(np.concatenate, zip(left, right))))
         return {

@@ -17,9 +17,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-# No process merges partial results straight from more tasks than this.
+# Partial results from more tasks than this are merged in two steps.
 FAN_IN = 64
 
+# At most this many partial results are handed back unmerged, which saves small jobs a stage.
+DIRECT_PARTIALS = 256
+
 Entries = Iterable[tuple[Hashable, Any]]
 Merge = Callable[[Any, Any], Any]
 
@@ -52,13 +55,14 @@ def aggregate_batches(
     merge: Merge = add,
     finish: Callable[[Hashable, Any], Any] | None = None,
     partitions: int | None = None,
+    keys: int = 1,
     colocated: bool = False,
 ) -> dict:
     """Merge by key what ``summarise`` yields for each batch. Values must not grow with the rows.
 
-    ``finish`` shrinks each merged value on the executors before it is returned. Only a frame known to have
-    few ``partitions`` hands its partial results back directly; others are merged in one or two shuffles. If
-    the rows behind each value that ``finish`` changes are ``colocated`` in one partition, it runs right there.
+    Partial results are merged in one or two shuffles, unless the ``keys`` and the ``partitions`` that feed
+    each are known to be few. ``finish`` shrinks each merged value on the executors. If the rows behind every
+    value that it changes are ``colocated`` in one partition, it runs right there, before any shuffle.
     """
     at_once, finish = (finish, None) if colocated else (None, finish)
     partials = frame.mapInArrow(partial(_summarise_partition, summarise, merge, at_once), _PARTIALS)
@@ -67,10 +71,10 @@ def aggregate_batches(
     if sources > FAN_IN:
         lanes = partials.repartition(cores, "key", partials["source"] % math.isqrt(sources))
         partials = lanes.sortWithinPartitions("key", "source").mapInArrow(partial(_merge_sorted, merge, None), _PARTIALS)
-    if sources > FAN_IN or partitions is None or finish:
+    if sources > FAN_IN or partitions is None or partitions * keys > DIRECT_PARTIALS or finish:
         by_key = partials.repartition(cores, "key").sortWithinPartitions("key", "source")
         partials = by_key.mapInArrow(partial(_merge_sorted, merge, finish), _PARTIALS)
-    return _merged((pickle.loads(row.value) for row in partials.collect()), merge)
+    return _merged((pickle.loads(value.as_buffer()) for value in partials.toArrow()["value"]), merge)
 
 
 def _merged(entries: Entries, merge: Merge) -> dict:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from foldsmith.functions.columns import (
     double_sql,
-    number_sql,
     numeric_columns,
     quoted,
     replace_columns,
@@ -33,14 +32,14 @@ def number_fills(frame: DataFrame, names: Sequence[str], strategy: str) -> dict[
     if strategy == "zero" or not names:
         return dict.fromkeys(names, 0.0)
     if strategy == "mean":
-        return {name: summary.mean for name, summary in summarise_columns(frame, names).items()}
+        return {name: summary.mean for name, summary in summarise_columns(frame, names, shape=False).items()}
     return exact_medians(frame, names)
 
 
 def fill_numbers(frame: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Turn the named columns into doubles and put their fill in place of null and NaN."""
     return replace_columns(
-        frame, {name: f"coalesce({number_sql(name)}, {double_sql(fill)})" for name, fill in fills.items()}
+        frame, {name: "nanvl(coalesce(double({0}), {1}), {1})".format(quoted(name), double_sql(fill)) for name, fill in fills.items()}
     )
 
 

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.columns import column, double_sql, keep_rows, number_sql, place
+from foldsmith.functions.columns import column, double_sql, keep_rows, numbers_sql, place, vector_sql
 from foldsmith.operators.statistics import Statistics
-from foldsmith.runtime import small_table
+from foldsmith.runtime import concurrently, small_table
 
 Z_THRESHOLD = 3.0
 IQR_FACTOR = 1.5
@@ -27,16 +27,15 @@ class Fences:
 
     limits: dict[str, tuple[float, float]]
 
-    def crossed_sql(self) -> list[str]:
-        """One test per feature, null where the value is missing."""
-        return [
-            f"({number_sql(name)} < {double_sql(low)} OR {number_sql(name)} > {double_sql(high)})"
-            for name, (low, high) in self.limits.items()
-        ]
+    def crossed(self) -> Column:
+        """An array with one flag per fenced feature, null where the value is null."""
+        low, high = (numbers_sql(limits[side] for limits in self.limits.values()) for side in (0, 1))
+        outside = f"x < {low}[i] OR x > {high}[i] AND NOT isnan(x)"
+        return F.expr(f"transform({vector_sql(list(self.limits))}, (x, i) -> {outside})")
 
     def any_crossed(self) -> Column:
         """True for rows with an outlier in any feature; never null."""
-        return F.expr(f"greatest({', '.join(['false', 'false', *self.crossed_sql()])})")
+        return F.coalesce(F.array_contains(self.crossed(), True), F.lit(False))
 
 
 def z_fences(statistics: Statistics, threshold: float = Z_THRESHOLD) -> Fences:
@@ -76,15 +75,12 @@ def remove_outliers(statistics: Statistics, threshold: float = Z_THRESHOLD) -> D
 
 def outlier_counts(statistics: Statistics, fences: Fences) -> DataFrame:
     """Features ranked by their outliers, with a warning if removing them would cost over 5% of the rows."""
-    flags = [f"{test} AS f{index}" for index, test in enumerate(fences.crossed_sql())]
-    names = [f"f{index}" for index in range(len(flags))]
-    totals = statistics.frame.selectExpr("false AS never", *flags).selectExpr(
-        "count(*)",
-        f"count_if(greatest({', '.join(['never', 'never', *names])}))",
-        *(f"count_if({name})" for name in names),
-    )
-    rows, flagged_rows, *per_feature = totals.collect()[0]
-    counts = dict.fromkeys(statistics.names, 0) | dict(zip(fences.limits, per_feature))
+    flags = statistics.frame.select(fences.crossed().alias("flags"))
+    cells = flags.selectExpr("array_position(flags, true) - 1 AS first_position", "posexplode(flags) AS (position, flag)")
+    tallies = cells.where("flag").groupBy("position").agg(F.count("*"), F.expr("count_if(position = first_position)"))
+    found, rows = concurrently(flags.sparkSession, [tallies.collect, lambda: statistics.rows])
+    fenced, flagged_rows = list(fences.limits), sum(first for _, _, first in found)
+    counts = dict.fromkeys(statistics.names, 0) | {fenced[position]: n for position, n, _ in found}
     table = small_table(statistics.frame.sparkSession, counts.items(), "feature string, n_outliers bigint")
     return table.withColumns(
         {

@@ -4,23 +4,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from foldsmith.functions.columns import double_sql, number_sql, replace_columns
+from foldsmith.functions.columns import double_sql, evaluated, number_sql, quoted, replace_columns
 from foldsmith.operators.statistics import Summary, summarise_columns
 from foldsmith.stage import Fitted, Stage
 
 
 @dataclass(eq=False)
 class StandardiserModel(Fitted):
-    """Maps each feature to ``(value - mean) / deviation``. Gaps stay null; constants are divided by 1."""
+    """Maps each feature to ``(value - mean) / deviation``. Gaps stay gaps; constants are divided by 1."""
 
     summaries: dict[str, Summary]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        scaled = {
-            name: f"({number_sql(name)} - {double_sql(summary.mean)}) * {double_sql(1 / (summary.population_std or 1))}"
-            for name, summary in self.summaries.items()
-        }
-        return replace_columns(frame, scaled)
+        def scaled(name: str, summary: Summary) -> str:
+            value = number_sql(name) if frame.schema[name].nullable else quoted(name)
+            return f"({value} - {double_sql(summary.mean)}) * {double_sql(1 / (summary.population_std or 1))}"
+
+        return replace_columns(evaluated(frame), {name: scaled(name, summary) for name, summary in self.summaries.items()})
 
 
 @dataclass(eq=False)
@@ -28,4 +28,4 @@ class Standardiser(Stage):
     """Learns each numeric feature's mean and population deviation (MLlib's scaler uses the sample form)."""
 
     def _fit(self, frame: DataFrame) -> StandardiserModel:
-        return StandardiserModel(summarise_columns(frame, self.roles.numeric(frame)))
+        return StandardiserModel(summarise_columns(frame, self.roles.numeric(frame), shape=False))

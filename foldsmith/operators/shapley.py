@@ -32,12 +32,6 @@ BACKGROUND_ROWS = 100
 Leaf = tuple[float, Mapping[str, tuple[float, float]]]
 
 
-def split_intervals(intervals: Mapping[str, tuple[float, float]], feature: str, cut: float) -> tuple[dict, dict]:
-    """The intervals of a node's two children: for values up to ``cut``, and for those above it."""
-    low, high = intervals.get(feature, (-math.inf, math.inf))
-    return {**intervals, feature: (low, min(high, cut))}, {**intervals, feature: (max(low, cut), high)}
-
-
 @dataclass(frozen=True)
 class _LeafSet:
     """Leaves with equally many conditions, each an inclusive range of positions among a feature's cuts."""

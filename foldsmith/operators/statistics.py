@@ -38,6 +38,8 @@ _SUMMARY = (
     "IF(low = high, low, mean)",
     "IF(low = high, 0D, sqrt(m2))",
     "CASE WHEN n < 2 THEN NULL WHEN low = high THEN 0D ELSE m2 * n / (n - 1) END",
+)
+_SHAPE = (
     "CASE WHEN n < 3 THEN NULL WHEN low = high THEN 0D ELSE g1 * sqrt(n * (n - 1D)) / (n - 2) END",
     "CASE WHEN n < 4 THEN NULL WHEN low = high THEN 0D ELSE ((n + 1) * g2 + 6) * (n - 1) / (n - 2) / (n - 3) END",
 )
@@ -52,10 +54,11 @@ _AGGREGATES = {
 }
 
 
-def summarise_columns(frame: DataFrame, names: Sequence[str]) -> dict[str, Summary]:
-    """Moments and ranges of all named columns in one scan."""
+def summarise_columns(frame: DataFrame, names: Sequence[str], shape: bool = True) -> dict[str, Summary]:
+    """Moments and ranges of all named columns in one scan; skewness and kurtosis only with ``shape``."""
     moments = melt(frame, names).groupBy("position").agg(*(f("value").alias(a) for a, f in _AGGREGATES.items()))
-    found = {row[0]: Summary(*row[1:]) for row in moments.selectExpr("position", *_SUMMARY).collect()}
+    figures = moments.selectExpr("position", *_SUMMARY, *(_SHAPE if shape else ()))
+    found = {row[0]: Summary(*row[1:]) for row in figures.collect()}
     return {name: found.get(position, Summary()) for position, name in enumerate(names)}
 
 
@@ -69,8 +72,9 @@ def count_missing(frame: DataFrame, names: Sequence[str]) -> tuple[int, dict[str
 class Statistics:
     """A table's numeric columns, with the figures that describe them kept for reuse."""
 
-    def __init__(self, frame: DataFrame, names: Sequence[str]):
+    def __init__(self, frame: DataFrame, names: Sequence[str], shape: bool = True):
         self.frame = frame
+        self.shape = shape
         self.names = list(names)
 
     @cached_property
@@ -79,7 +83,7 @@ class Statistics:
 
     @cached_property
     def summaries(self) -> dict[str, Summary]:
-        return summarise_columns(self.frame, self.names)
+        return summarise_columns(self.frame, self.names, self.shape)
 
     @cached_property
     def quartiles(self) -> Quantiles:

@@ -72,7 +72,7 @@ def prepare_table(
     table, rows = clean.table, clean.cleaner.gaps.rows
     remaining = None if remove_outliers else rows
     if remove_outliers:
-        table = outliers.remove_outliers(Statistics(table, clean.features), z_threshold)
+        table = outliers.remove_outliers(Statistics(table, clean.features, shape=False), z_threshold)
     if scale and clean.features:
         scaler = Standardiser(roles).fit(table)
         table, remaining = scaler.transform(table), scaler.summaries[clean.features[0]].n

@@ -86,9 +86,9 @@ class Dataset:
     def read_arrivals(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, self.arrivals.table).select(self.arrivals.id, *self.features)
 
-    def statistics(self, spark: SparkSession, data_dir: str) -> Statistics:
+    def statistics(self, spark: SparkSession, data_dir: str, shape: bool = False) -> Statistics:
         frame = self.read(spark, data_dir)
-        return Statistics(frame, self.roles.numeric(frame))
+        return Statistics(frame, self.roles.numeric(frame), shape)
 
     def cleaned(self, spark: SparkSession, data_dir: str, log_target: bool = False) -> DataFrame:
         return clean_table(spark, self.read(spark, data_dir), self.roles, self.drop, log_target).table

@@ -6,8 +6,8 @@ from foldsmith.evaluation.classification import headline_metrics
 from foldsmith.functions.columns import unpack
 from foldsmith.learning.base import Learner
 from foldsmith.learning.boosting import BoostedRegressor
+from foldsmith.learning.forest import ForestRegressor
 from foldsmith.learning.linear import LeastSquares, LinearDiscriminant
-from foldsmith.learning.mllib import ForestRegressor
 from foldsmith.learning.network import NeuralClassifier
 from foldsmith.learning.svm import SupportVectorClassifier
 from foldsmith.operators.profile import class_sizes

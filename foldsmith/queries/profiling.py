@@ -60,7 +60,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str, output: str | None = None
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every firm feature, ranked by skewness."""
-    return profile.describe(FIRMS.statistics(spark, data_dir))
+    return profile.describe(FIRMS.statistics(spark, data_dir, shape=True))
 
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,6 @@ def inferred_records(lines: DataFrame, id_column: str) -> DataFrame:
     Unless the files have a column ``id_column``, it is added and keeps the order of the lines.
     """
     types = infer_types(lines)
-    values = [f"CAST(get(fields, {c.position - 1}) AS {c.inferred_type}) AS {quoted(c.column_name)}" for c in types]
+    values = [f"try_cast(get(fields, {c.position - 1}) AS {c.inferred_type}) AS {quoted(c.column_name)}" for c in types]
     ids = [] if any(c.column_name == id_column for c in types) else [f"line_id AS {quoted(id_column)}"]
     return _well_formed(lines, len(types)).selectExpr(*ids, *values)

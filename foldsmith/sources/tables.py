@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.errors import InvalidDataError
-from foldsmith.runtime import materialise
+from foldsmith.runtime import stored
 from foldsmith.sources.csv_lines import read_lines
 from foldsmith.sources.csv_tables import inferred_records
 from foldsmith.stage import Roles
@@ -20,7 +20,8 @@ _CSV_FILE = re.compile(r"\.csv(\.\w+)?$", re.IGNORECASE)
 def load(spark: SparkSession, source: Source, roles: Roles, drop: Sequence[str] = ()) -> DataFrame:
     """The table behind ``source``, without those of the ``drop`` columns that it has.
 
-    A table without an id column gets one. It is then stored once, so that the ids survive a retry.
+    CSV files are parsed once into the shared folder. A table without an id column gets one and is stored
+    there too, so that the ids survive a retry.
     """
     frame = source if isinstance(source, DataFrame) else _read(spark, source, roles.id)
     if roles.target not in frame.columns:
@@ -28,12 +29,12 @@ def load(spark: SparkSession, source: Source, roles: Roles, drop: Sequence[str]
     frame = frame.drop(*drop)
     if roles.id in frame.columns:
         return frame
-    return materialise(frame.select(F.monotonically_increasing_id().alias(roles.id), "*"))
+    return stored(frame.select(F.monotonically_increasing_id().alias(roles.id), "*"))
 
 
 def _read(spark: SparkSession, source: str, id_column: str) -> DataFrame:
     if "/" not in source and not _CSV_FILE.search(source) and not source.endswith(".parquet"):
         return spark.table(source)
     if any(_CSV_FILE.search(name) for name in spark.read.text(source).inputFiles()):
-        return inferred_records(read_lines(spark, source), id_column)
+        return stored(inferred_records(read_lines(spark, source), id_column))
     return spark.read.parquet(source)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.helpers import session_settings
 from tests.rough_tables import write_rough_copy
 
 
@@ -23,6 +24,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def without_automatic_broadcast(spark):
+    """Plan joins as for tables that are too large to broadcast or to fit one partition."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

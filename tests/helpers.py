@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -29,10 +30,33 @@ def written_table(output: Path, name: str) -> pd.DataFrame:
     return pd.read_parquet(folder)
 
 
+def table_of(spark: SparkSession, **columns) -> DataFrame:
+    """The given columns after a ``row_id`` that counts from 0."""
+    rows = len(next(iter(columns.values())))
+    return spark.createDataFrame(pa.table({"row_id": np.arange(rows), **columns}))
+
+
+def values_of(frame: DataFrame, name: str) -> list:
+    """One column in ``row_id`` order."""
+    return frame.toArrow().sort_by("row_id")[name].to_pylist()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict):
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def matrix_table(spark: SparkSession, x: np.ndarray, y: np.ndarray, partitions: int = 3) -> DataFrame:
     """Columns ``row_id``, ``label`` and ``x0``, ``x1``, and so on."""
-    columns = {"row_id": np.arange(len(x)), "label": y} | {f"x{index}": values for index, values in enumerate(x.T)}
-    return spark.createDataFrame(pa.table(columns)).repartition(partitions)
+    features = {f"x{index}": values for index, values in enumerate(x.T)}
+    return table_of(spark, label=y, **features).repartition(partitions)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
