@@ -84,7 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options, experiment = parser.parse_args(arguments), None
     if options.job == "experiment":
-        settings = {name: getattr(options, name) for name in ("task", "model", "selector", "log_target", "folds", "seed")}
+        names = ("task", "model", "selector", "log_target", "folds", "seed")
+        settings = {name: getattr(options, name) for name in names}
         try:
             experiment = Experiment(**settings)
         except ValueError as error:

@@ -148,10 +148,9 @@ def error_breakdown(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def score_histograms(predictions: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """Score histograms of right and wrong predictions and of each error type, each over its own range."""
-    memberships = (
-        "IF(label = prediction, array('correct'), array('incorrect', IF(label = 0, 'false_positive', 'false_negative')))"
-    )
-    values = with_scores(predictions).selectExpr(*keys, id_column, "score AS value", f"explode({memberships}) AS series")
+    error_type = "IF(label = 0, 'false_positive', 'false_negative')"
+    memberships = f"explode(IF(label = prediction, array('correct'), array('incorrect', {error_type}))) AS series"
+    values = with_scores(predictions).selectExpr(*keys, id_column, "score AS value", memberships)
     series = [*keys, "series"]
     ranged = with_group_values(values, series, id_column, {"low": (F.min, "value"), "high": (F.max, "value")})
     bins = F.when(F.col("series").isin("correct", "incorrect"), OUTCOME_BINS).otherwise(ERROR_TYPE_BINS)
@@ -162,7 +161,8 @@ def rescaled_margins(predictions: DataFrame, keys: Sequence[str], id_column: str
     """For groups without any probability, each ``margin`` rescaled to run from 0 to 1 within its group."""
     margins = predictions.withColumn("margin", F.expr(number_sql("margin")))
     figures = {"low": (F.min, "margin"), "high": (F.max, "margin"), "any_score": (F.max, "score")}
-    unscored = with_group_values(margins, keys, id_column, figures).where(
-        "any_score IS NULL AND score IS NULL AND margin IS NOT NULL"
+    return (
+        with_group_values(margins, keys, id_column, figures, having="any_score IS NULL")
+        .where("score IS NULL AND margin IS NOT NULL")
+        .selectExpr(id_column, *keys, "try_divide(margin - low, high - low) AS scaled_score")
     )
-    return unscored.selectExpr(id_column, *keys, "try_divide(margin - low, high - low) AS scaled_score")

@@ -11,11 +11,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.evaluation.classification import CELLS, cell_counts, rates, with_scores
+from foldsmith.evaluation.classification import CELLS, RATES, cell_counts, rates, with_scores
 from foldsmith.functions.columns import number_sql, spread_of
 from foldsmith.operators.ordering import running_totals, with_value_ranges
+from foldsmith.operators.profile import fold_boxes
 
 GRID_POINTS = 100
+FOLD_MEASURES = (*RATES, "roc_auc")
 
 # Sorts below every probability, so rows without one never affect the counts above a real threshold.
 _NO_SCORE = -1.0
@@ -51,7 +53,8 @@ def _curve(thresholds: DataFrame, keys: Sequence[str], start: str, point: str) -
 
 def roc_points(thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The full ROC curve: the origin, then a point at every distinct score."""
-    return _curve(thresholds, keys, "0D AS fpr, 0D AS tpr", "neg_running / neg_total AS fpr, pos_running / pos_total AS tpr")
+    point = "neg_running / neg_total AS fpr, pos_running / pos_total AS tpr"
+    return _curve(thresholds, keys, "0D AS fpr, 0D AS tpr", point)
 
 
 def precision_recall_points(thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +65,8 @@ def precision_recall_points(thresholds: DataFrame, keys: Sequence[str]) -> DataF
 
 def mean_areas(thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mean and deviation over folds of the ROC area and the average precision, from counts by ``keys`` and fold."""
-    per_fold = thresholds.groupBy(*keys, "fold").agg(F.expr(f"{_ROC_AREA} AS auc"), F.expr(f"{_AVERAGE_PRECISION} AS ap"))
+    areas = (F.expr(f"{_ROC_AREA} AS auc"), F.expr(f"{_AVERAGE_PRECISION} AS ap"))
+    per_fold = thresholds.groupBy(*keys, "fold").agg(*areas)
     return per_fold.groupBy(*keys).agg(
         F.count("*").cast("int").alias("n_folds"),
         F.avg("auc").alias("mean_auc"),
@@ -90,11 +94,8 @@ def _on_grid(thresholds: DataFrame, axis: str, before: str, after: str, points:
             f"{after} AS after",
         )
         .selectExpr("*", "explode(IF(first_no <= last_no, sequence(first_no, last_no), NULL)) AS grid_no")
-        .selectExpr(
-            "*",
-            f"IF(grid_no = {last}, after, before + (after - before) * (grid_no * {total} - {start}) / ({last} * {axis}))"
-            " AS height",
-        )
+        .withColumn("progress", F.expr(f"try_divide(grid_no * {total} - {start}, {last} * {axis})"))
+        .withColumn("height", F.expr(f"IF(grid_no = {last}, after, before + (after - before) * progress)"))
     )
 
 
@@ -138,6 +139,12 @@ def metrics_with_area(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def metric_boxes(fold_metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Box-plot figures over folds of each measure of :func:`metrics_with_area`."""
+    values = fold_metrics.unpivot(list(keys), FOLD_MEASURES, "metric", "value").where("value IS NOT NULL")
+    return fold_boxes(values, [*keys, "metric"])
+
+
 def sketched_roc_area(predictions: DataFrame, keys: Sequence[str], max_error: float = 0.002) -> DataFrame:
     """The ROC area within ``max_error``, from one quantile sketch per class; no scores are shuffled.
 

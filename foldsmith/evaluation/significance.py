@@ -74,7 +74,11 @@ def large_signed_rank(differences: DataFrame, keys: Sequence[str] = ()) -> DataF
     ties = (
         differences.withColumn("difference", F.round("difference", DECIMALS))
         .groupBy(*pair, F.abs("difference").alias("size"))
-        .agg(F.count("*").alias("n"), F.expr("count_if(difference > 0) AS up"), F.expr("count_if(difference < 0) AS down"))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("count_if(difference > 0) AS up"),
+            F.expr("count_if(difference < 0) AS down"),
+        )
         .selectExpr("*", "up + down AS t")
     )
     totals = (

@@ -5,7 +5,7 @@ import pickle
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import groupby
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -25,6 +25,9 @@ from foldsmith.stage import Roles
 PARTITION_BYTES = 96 * 1024 * 1024
 MIN_PARTITION_ROWS = 500
 
+# The folds within a training set by which selectors tune themselves.
+INNER_FOLDS = 5
+
 _UNUSABLE = "unusable rows"
 
 
@@ -71,19 +74,24 @@ WHOLE: Views = {"whole": View()}
 
 
 def _viewed(block: Rows, views: Views, test: bool) -> Iterator[tuple[Hashable, Rows]]:
-    """Each view's training or test rows. Neighbouring views that differ only in ``inner`` share their steps."""
-    for (fold, outer_test, steps), alike in groupby(views.items(), lambda v: (v[1].fold, test and not v[1].inner, v[1].steps)):
-        rows = block
-        if outer_test:
-            rows = block.where(block.fold == fold)
-        elif fold:
-            rows = block.where((block.fold > 0) & (block.fold != fold) | (block.fold == -fold))
-        for step in steps:
-            rows = replace(rows, x=step(rows.x))
-        for name, view in alike:
-            own = rows.where((rows.inner == view.inner) == test) if view.inner else rows
-            if len(own):
-                yield name, own
+    """Each view's training or test rows. Neighbouring views share the steps they have in common."""
+
+    @lru_cache(maxsize=4)
+    def prepared(fold: int, left_out: bool, steps: tuple) -> Rows:
+        if steps:
+            rows = prepared(fold, left_out, steps[:-1])
+            return replace(rows, x=steps[-1](rows.x))
+        if left_out:
+            return block.where(block.fold == fold)
+        return block.where((block.fold > 0) & (block.fold != fold) | (block.fold == -fold)) if fold else block
+
+    for name, view in views.items():
+        rows = prepared(view.fold, test and not view.inner, view.steps)
+        if view.inner:
+            rows = rows.where((rows.inner == view.inner) == test)
+        if len(rows):
+            yield name, rows
+    prepared.cache_clear()
 
 
 def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
@@ -128,9 +136,10 @@ class Blocks:
         )
         return cls(rows, len(features))
 
-    def with_inner_folds(self, folds: int, stratified: bool) -> "Blocks":
+    def with_inner_folds(self, stratified: bool) -> "Blocks":
         """Cut the rows, or each class's rows, into equal inner folds in id order."""
-        return replace(self, frame=consecutive_folds(self.frame, "id", folds, "y" if stratified else None, "inner"))
+        dealt = consecutive_folds(self.frame, "id", INNER_FOLDS, "y" if stratified else None, name="inner")
+        return replace(self, frame=dealt)
 
     @contextmanager
     def packed(self) -> Iterator["Blocks"]:

@@ -1,6 +1,7 @@
 """Means and centred cross-products: all that the linear models and most selectors need of the rows."""
 
 from collections.abc import Hashable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,11 @@ def merge_moments(left: tuple, right: tuple) -> tuple:
     return n_left + n_right, mean + gap * share, scatter + scatter_right + np.outer(gap, gap) * n_left * share
 
 
+def pooled(classes: dict[int, Moments]) -> Moments:
+    """The moments of all classes together."""
+    return Moments(*reduce(merge_moments, classes.values()))
+
+
 def feature_moments(blocks: Blocks, views: Views) -> dict[Hashable, Moments]:
     merged = blocks.aggregate(views, lambda _, rows: _of(rows.x), merge_moments)
     return {name: Moments(*own) for name, own in merged.items()}

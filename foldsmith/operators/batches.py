@@ -15,7 +15,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Partial results from more tasks than this are merged in two steps.
 FAN_IN = 64
@@ -58,22 +59,28 @@ def aggregate_batches(
     keys: int = 1,
     colocated: bool = False,
 ) -> dict:
-    """Merge by key what ``summarise`` yields for each batch. Values must not grow with the rows.
+    """Merge by key what ``summarise`` yields for each batch.
+
+    Values are plain tuples, dicts and arrays that do not grow with the rows.
 
     Partial results are merged in one or two shuffles, unless the ``keys`` and the ``partitions`` that feed
     each are known to be few. ``finish`` shrinks each merged value on the executors. If the rows behind every
     value that it changes are ``colocated`` in one partition, it runs right there, before any shuffle.
     """
     at_once, finish = (finish, None) if colocated else (None, finish)
-    partials = frame.mapInArrow(partial(_summarise_partition, summarise, merge, at_once), _PARTIALS)
     cores = frame.sparkSession.sparkContext.defaultParallelism
     sources = partitions or cores
+
+    def merged_by(partials: DataFrame, lane: Column, finish: Callable | None) -> DataFrame:
+        gathered = partials.repartition(cores, "key", lane).sortWithinPartitions("key", "source")
+        return gathered.mapInArrow(partial(_merge_sorted, merge, finish), _PARTIALS)
+
+    partials = frame.mapInArrow(partial(_summarise_partition, summarise, merge, at_once), _PARTIALS)
     if sources > FAN_IN:
-        lanes = partials.repartition(cores, "key", partials["source"] % math.isqrt(sources))
-        partials = lanes.sortWithinPartitions("key", "source").mapInArrow(partial(_merge_sorted, merge, None), _PARTIALS)
-    if sources > FAN_IN or partitions is None or partitions * keys > DIRECT_PARTIALS or finish:
-        by_key = partials.repartition(cores, "key").sortWithinPartitions("key", "source")
-        partials = by_key.mapInArrow(partial(_merge_sorted, merge, finish), _PARTIALS)
+        partials = merged_by(partials, F.col("source") % math.isqrt(sources), None)
+    few = partitions is not None and partitions <= min(FAN_IN, DIRECT_PARTIALS // keys)
+    if finish or not few:
+        partials = merged_by(partials, F.lit(0), finish)
     return _merged((pickle.loads(value.as_buffer()) for value in partials.toArrow()["value"]), merge)
 
 

@@ -55,7 +55,8 @@ class _PairMoments(NamedTuple):
         shifted, mask = np.where(present, x - middle, 0.0), present.astype(float)
         n, sums, raw = mask.T @ mask, shifted.T @ mask, np.square(shifted).T @ mask
         offset = sums / np.maximum(n, 1)
-        moments = cls(n, np.nan_to_num(middle)[:, None] + offset, raw - sums * offset, shifted.T @ shifted - sums * offset.T)
+        mean = np.nan_to_num(middle)[:, None] + offset
+        moments = cls(n, mean, raw - sums * offset, shifted.T @ shifted - sums * offset.T)
         # Where a pair's rows sit far from the column's middle, the sums above cancel; redo those directly.
         for i, j in np.argwhere(moments.squares < 1e-4 * raw):
             pair = x[present[:, i] & present[:, j]][:, [i, j]]
@@ -95,7 +96,7 @@ def pair_correlations(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     partition; r is null if the pair has under two rows or either feature is constant on them.
     """
     schema = "i bigint, j bigint, n double, x double, y double, xx double, yy double, xy double"
-    partials = frame.select(vector(names)).mapInArrow(_partition_pairs, schema)
+    partials = frame.select(vector(names).alias("x")).mapInArrow(_partition_pairs, schema)
     every_pair = frame.sparkSession.range(0, len(names), numPartitions=1).selectExpr(
         "id AS i", f"explode(sequence(id, {len(names) - 1})) AS j", "0D AS n"
     )
@@ -151,7 +152,7 @@ def variance_inflation(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     residuals as the table itself without squaring its condition number. A factor is null for a feature that
     is constant or exactly collinear with others.
     """
-    origin = np.array([row[0] for row in frame.select(vector(names)).head(1)], dtype=float)
+    origin = np.array([row[0] for row in frame.select(vector(names).alias("x")).head(1)], dtype=float)
     if not origin.size:
         raise InvalidDataError("Variance inflation needs rows and features")
 
@@ -162,7 +163,7 @@ def variance_inflation(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     def merge(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
         return np.linalg.qr(np.vstack([upper, lower]), mode="r")
 
-    triangle = aggregate_batches(frame.select(vector(names)), factor, merge)["r"]
+    triangle = aggregate_batches(frame.select(vector(names).alias("x")), factor, merge)["r"]
     if not np.isfinite(triangle).all():
         raise InvalidDataError("Variance inflation needs features without missing or infinite values")
     plain, centred = triangle[:, 1:] + triangle[:, :1] * origin, triangle[1:, 1:]

@@ -63,7 +63,8 @@ def _automatic_bins(statistics: Statistics, name: str) -> int:
     if not summary.varies:
         return 1
     q1, _, q3 = statistics.quartiles[name]
-    by_spread = (summary.max_value - summary.min_value) * summary.n ** (1 / 3) / (2 * (q3 - q1)) if q3 > q1 else math.inf
+    width = 2 * (q3 - q1) / summary.n ** (1 / 3)
+    by_spread = (summary.max_value - summary.min_value) / width if width else math.inf
     return math.ceil(max(math.log2(summary.n) + 1, min(by_spread, 2 * math.sqrt(summary.n))))
 
 
@@ -143,5 +144,6 @@ def _smooth(masses: DataFrame, statistics: Statistics, points: int, margin: floa
         .groupBy("position", "grid_no")
         .agg(F.sum("height").alias("height"))
         .withColumns(layout | {"feature": name_at(statistics.names)})
-        .selectExpr("feature", "grid_no", f"{x} AS x", "bandwidth", "height / (n * bandwidth * sqrt(2 * pi())) AS density")
+        .withColumn("density", F.expr("height / (n * bandwidth * sqrt(2 * pi()))"))
+        .selectExpr("feature", "grid_no", f"{x} AS x", "bandwidth", "density")
     )

@@ -52,8 +52,8 @@ class Duplicates:
         """Every row that equals one with a lower id, with its group's ``first_id`` and ``group_size``."""
         own_id = column(self.id_column)
         figures = {"first_id": (F.min, own_id), "group_size": (F.sum, F.lit(1))}
-        grouped = with_group_values(self.digests, ["digest"], self.id_column, figures)
-        return grouped.where((F.col("group_size") > 1) & (own_id != F.col("first_id"))).drop("digest")
+        grouped = with_group_values(self.digests, ["digest"], self.id_column, figures, having="group_size > 1")
+        return grouped.where(own_id != F.col("first_id")).drop("digest")
 
     def summary(self) -> DataFrame:
         return _summary(self.digests)

@@ -3,11 +3,13 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.columns import column
+from foldsmith.runtime import materialise
 
+BROADCAST_GROUPS = 500_000
 SALTS = 4096
 IDS_PER_SALT_BITS = 14
 
@@ -15,26 +17,35 @@ Reducer = Callable[[Column | str], Column]
 
 
 def with_group_values(
-    frame: DataFrame, keys: Sequence[str], id_column: str, values: Mapping[str, tuple[Reducer, Column]]
+    frame: DataFrame,
+    keys: Sequence[str],
+    id_column: str,
+    values: Mapping[str, tuple[Reducer, Column | str]],
+    having: str = "true",
 ) -> DataFrame:
     """Give every row figures of its whole group; ``values`` maps a name to ``(F.min | F.max | F.sum, input)``.
 
-    Groups are salted by runs of consecutive ids. A small group thus stays in one piece, while a hot one is
-    aggregated and joined back in up to ``SALTS`` pieces. Keys may be null.
+    Only groups whose figures satisfy ``having`` are kept, and keys may be null. If those groups turn out to be
+    few, their figures are broadcast and the rows stay where they are. Otherwise groups are salted by runs of
+    consecutive ids: a small group stays in one piece, and a hot one is joined in up to ``SALTS`` pieces.
     """
+    aggregates = [reducer(value).alias(name) for name, (reducer, value) in values.items()]
+    group = [column(key) for key in keys]
+    figures = materialise(frame.groupBy(*group).agg(*aggregates).where(having))
+    if figures.count() <= BROADCAST_GROUPS:
+        return _joined(frame, F.broadcast(figures), keys)
+
     salt = F.pmod(F.xxhash64(F.shiftright(column(id_column), IDS_PER_SALT_BITS)), F.lit(SALTS))
     salted = frame.withColumn("_salt", salt)
-    pieces = salted.groupBy(*map(column, keys), "_salt").agg(
-        *(reducer(value).alias(name) for name, (reducer, value) in values.items())
-    )
-    group = Window.partitionBy(*map(column, keys))
-    aliases = {key: f"_piece_{index}" for index, key in enumerate([*keys, "_salt"])}
-    figures = pieces.select(
-        *(column(key).alias(alias) for key, alias in aliases.items()),
-        *(reducer(name).over(group).alias(name) for name, (reducer, _) in values.items()),
-    )
-    same_piece = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return salted.join(figures, same_piece).drop("_salt", *aliases.values())
+    pieces = _joined(salted.select(*group, "_salt").distinct(), figures, keys)
+    return _joined(salted, pieces, [*keys, "_salt"]).drop("_salt")
+
+
+def _joined(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which null keys match."""
+    aliases = {key: f"_right_{index}" for index, key in enumerate(keys)}
+    same = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same or F.lit(True)).drop(*aliases.values())
 
 
 def latest(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -38,9 +38,9 @@ def number_fills(frame: DataFrame, names: Sequence[str], strategy: str) -> dict[
 
 def fill_numbers(frame: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Turn the named columns into doubles and put their fill in place of null and NaN."""
-    return replace_columns(
-        frame, {name: "nanvl(coalesce(double({0}), {1}), {1})".format(quoted(name), double_sql(fill)) for name, fill in fills.items()}
-    )
+    literals = {name: double_sql(fill) for name, fill in fills.items()}
+    filled = {name: f"nanvl(coalesce(double({quoted(name)}), {fill}), {fill})" for name, fill in literals.items()}
+    return replace_columns(frame, filled)
 
 
 @dataclass(frozen=True)

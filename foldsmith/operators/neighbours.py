@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from foldsmith.operators.batches import aggregate_batches, to_arrow, to_matrix
@@ -25,12 +25,17 @@ TILE_ROWS = 4096
 CELL_ROWS = 1024
 MAX_CELLS = 65_536
 VISITORS_PER_TASK = 32_768
+GROUPS_PER_TASK = 32
 CENTRE_REFINEMENTS = 2
 DISTANCES_AT_ONCE = 1 << 20
 
 # A route packs a tile's number above the number of the lane in which a share of its visitors meet it.
 _LANE_BITS = 32
 
+_POINT = "group int, number bigint, position array<double>"
+_FOUND = "neighbours array<bigint>, distances array<double>"
+_ROUTES = "radius double, visits array<bigint>, first_route bigint, last_route bigint"
+
 
 def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], k: int, probes: int | None = None) -> DataFrame:
     """``(group, number, slot, neighbour)``: each point's k nearest others, with ``slot`` 0 the nearest.
@@ -39,27 +44,18 @@ def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], k: int, prob
     in random order. It is read several times. ``sizes`` gives the groups' sizes, all above k.
     """
     points = points.select("group", "number", "position")
-    cores = points.sparkSession.sparkContext.defaultParallelism
     if max(sizes.values()) <= TILE_ROWS:
-        groups = points.repartition(cores, "group").groupBy("group")
-        found = groups.applyInArrow(lambda group: _search_group(k, group), "group int, number bigint, neighbours array<bigint>")
+        schema = "group int, number bigint, neighbours array<bigint>"
+        found = _grouped(points, 0, "group").applyInArrow(lambda group: _search_group(k, group), schema)
         return found.selectExpr("group", "number", "posexplode(neighbours) AS (slot, neighbour)")
 
     cells = _divide(points, sizes, probes)
     tiled = points.mapInArrow(partial(_assign, cells), f"{_POINT}, cell bigint, tile bigint")
+    tiles = _grouped(tiled, sum(int(own.tiles.sum()) for own in cells.values()), "group", "tile")
     searched = materialise(
-        tiled.repartition(max(cores, sum(sizes.values()) // (64 * TILE_ROWS)), "group", "tile")
-        .groupBy("group", "tile")
-        .applyInArrow(lambda tile: _search_own_tile(cells, k, probes, tile), f"{_POINT}, {_FOUND}, {_ROUTES}")
-    )
-    lanes = max(cores, sum(int(own.tiles @ own.lanes) for own in cells.values()) // 16)
-    visitors, hosts = (
-        searched.selectExpr("group", "number", "position", "radius", f"explode({routes}) AS route")
-        .repartition(lanes, "group", "route")
-        .groupBy("group", "route")
-        for routes in ("visits", "sequence(first_route, last_route)")
+        tiles.applyInArrow(lambda tile: _search_own_tile(cells, k, probes, tile), f"{_POINT}, {_FOUND}, {_ROUTES}")
     )
-    visited = visitors.cogroup(hosts).applyInArrow(lambda guests, tile: _search_other_tile(k, guests, tile), f"group int, number bigint, {_FOUND}")
+    visited = _visit(searched, sum(int(own.tiles @ own.lanes) for own in cells.values()), k)
     nearest_first = Window.partitionBy("group", "number").orderBy("distance", "neighbour")
     return (
         visited.unionByName(searched.select(visited.columns))
@@ -70,9 +66,22 @@ def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], k: int, prob
     )
 
 
-_POINT = "group int, number bigint, position array<double>"
-_FOUND = "neighbours array<bigint>, distances array<double>"
-_ROUTES = "radius double, visits array<bigint>, first_route bigint, last_route bigint"
+def _grouped(frame: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """Partitioned by the work in the groups; going by their bytes, Spark would use too few tasks."""
+    tasks = max(frame.sparkSession.sparkContext.defaultParallelism, groups // GROUPS_PER_TASK)
+    return frame.repartition(tasks, *keys).groupBy(*keys)
+
+
+def _visit(searched: DataFrame, routes: int, k: int) -> DataFrame:
+    """Bring each lane's visitors together with their tile, which is copied once per lane."""
+
+    def along(own_routes: str) -> GroupedData:
+        copies = searched.selectExpr("group", "number", "position", "radius", f"explode({own_routes}) AS route")
+        return _grouped(copies, routes, "group", "route")
+
+    meetings = along("visits").cogroup(along("sequence(first_route, last_route)"))
+    schema = f"group int, number bigint, {_FOUND}"
+    return meetings.applyInArrow(lambda visitors, hosts: _search_other_tile(k, visitors, hosts), schema)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldsmith.functions.columns import column, double_sql, keep_rows, numbers_sql, place, vector_sql
+from foldsmith.functions.columns import double_sql, keep_rows, numbers_sql, place, quoted, vector_sql
 from foldsmith.operators.statistics import Statistics
 from foldsmith.runtime import concurrently, small_table
 
@@ -76,7 +76,9 @@ def remove_outliers(statistics: Statistics, threshold: float = Z_THRESHOLD) -> D
 def outlier_counts(statistics: Statistics, fences: Fences) -> DataFrame:
     """Features ranked by their outliers, with a warning if removing them would cost over 5% of the rows."""
     flags = statistics.frame.select(fences.crossed().alias("flags"))
-    cells = flags.selectExpr("array_position(flags, true) - 1 AS first_position", "posexplode(flags) AS (position, flag)")
+    cells = flags.selectExpr(
+        "array_position(flags, true) - 1 AS first_position", "posexplode(flags) AS (position, flag)"
+    )
     tallies = cells.where("flag").groupBy("position").agg(F.count("*"), F.expr("count_if(position = first_position)"))
     found, rows = concurrently(flags.sparkSession, [tallies.collect, lambda: statistics.rows])
     fenced, flagged_rows = list(fences.limits), sum(first for _, _, first in found)
@@ -109,7 +111,7 @@ def rule_agreement(statistics: Statistics, label: str) -> DataFrame:
     )
     return (
         flag_outliers(statistics)
-        .select(F.col("z_outlier").alias("z"), F.col("iqr_outlier").alias("iqr"), (column(label) == 1).alias("positive"))
+        .selectExpr("z_outlier AS z", "iqr_outlier AS iqr", f"{quoted(label)} = 1 AS positive")
         .selectExpr(f"array({counts}) AS cells", f"{informative} AS informative")
         .selectExpr("inline(cells)", "informative")
         .selectExpr("* EXCEPT (informative)", "try_divide(n_positive, n_rows) AS positive_rate", "informative")

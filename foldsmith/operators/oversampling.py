@@ -80,13 +80,13 @@ class Smote:
         spark, ends = rows.sparkSession, list(accumulate(plan.needed for plan in plans))
         partitions = max(spark.sparkContext.defaultParallelism, ends[-1] * width * 8 // PARTITION_BYTES)
         group = " + ".join(f"int(id > {end})" for end in ends)
-        sample = F.col("sample_id")
+        sample, group_size = F.col("sample_id"), number_at((plan.size for plan in plans), "group")
         return (
             spark.range(1, ends[-1] + 1, numPartitions=partitions)
             .selectExpr("id AS sample_id", f"{group} AS group")
             .withColumns(
                 {
-                    "number": F.floor(uniform(self.seed, "source", sample) * number_at((p.size for p in plans), "group")),
+                    "number": F.floor(uniform(self.seed, "source", sample) * group_size),
                     "slot": F.floor(uniform(self.seed, "slot", sample) * self.neighbours).cast("int"),
                     "gap": uniform(self.seed, "gap", sample),
                 }

@@ -20,7 +20,8 @@ class StandardiserModel(Fitted):
             value = number_sql(name) if frame.schema[name].nullable else quoted(name)
             return f"({value} - {double_sql(summary.mean)}) * {double_sql(1 / (summary.population_std or 1))}"
 
-        return replace_columns(evaluated(frame), {name: scaled(name, summary) for name, summary in self.summaries.items()})
+        expressions = {name: scaled(name, summary) for name, summary in self.summaries.items()}
+        return replace_columns(evaluated(frame), expressions)
 
 
 @dataclass(eq=False)

@@ -9,6 +9,7 @@ with the background. The values are the interventional ones of Lundberg et al. 2
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,28 @@ Leaf = tuple[float, Mapping[str, tuple[float, float]]]
 
 @dataclass(frozen=True)
 class _LeafSet:
-    """Leaves with equally many conditions, each an inclusive range of positions among a feature's cuts."""
+    """Leaves with equally many conditions.
+
+    A value's code is the number of its feature's cuts below it. A condition holds for the ``span`` codes that
+    begin at ``first``.
+    """
 
     values: np.ndarray
     feature: np.ndarray
     first: np.ndarray
-    last: np.ndarray
+    span: np.ndarray
+
+    @classmethod
+    def of(cls, leaves: Sequence[Leaf], ranks: Mapping[str, Mapping[float, int]]) -> "_LeafSet":
+        """``ranks`` numbers the cuts of every feature, in the order of the features."""
+        index = {name: position for position, name in enumerate(ranks)}
+
+        def coded(name: str, low: float, high: float) -> tuple[int, int, int]:
+            return index[name], ranks[name][low] + 1, max(ranks[name][high] - ranks[name][low], 0)
+
+        tests = [[coded(name, *interval) for name, interval in intervals.items()] for _, intervals in leaves]
+        kind = np.min_scalar_type(max(len(ranks), *map(len, ranks.values())))
+        return cls(np.array([value for value, _ in leaves]), *np.array(tests, dtype=kind).transpose(2, 0, 1))
 
     @property
     def conditions(self) -> int:
@@ -49,8 +66,10 @@ class _LeafSet:
         """For each leaf and row, the bit set of the conditions that hold."""
         bits = np.zeros((len(self.values), codes.shape[1]), np.min_scalar_type((1 << self.conditions) - 1))
         for slot in reversed(range(self.conditions)):
-            code = codes[self.feature[:, slot]]
-            bits += bits + ((code >= self.first[:, [slot]]) & (code <= self.last[:, [slot]]))
+            # Codes are unsigned, so one below ``first`` wraps around and fails the comparison too.
+            offsets = codes[self.feature[:, slot]] - self.first[:, slot, None]
+            bits += bits
+            bits += (offsets < self.span[:, slot, None]).view(np.uint8)
         return bits
 
 
@@ -65,23 +84,16 @@ class Ensemble:
 
     @classmethod
     def of(cls, features: Sequence[str], leaves: Iterable[Leaf], offset: float = 0.0) -> "Ensemble":
-        by_size: dict[int, list] = {}
-        bounds: dict[str, set] = {name: {-math.inf, math.inf} for name in features}
+        by_size: dict[int, list[Leaf]] = {}
+        bounds = {name: {-math.inf, math.inf} for name in features}
         for value, intervals in leaves:
             by_size.setdefault(len(intervals), []).append((value, intervals))
             for name, interval in intervals.items():
                 bounds[name].update(interval)
         offset += sum(value for value, _ in by_size.pop(0, []))
-        rank = {name: {cut: position for position, cut in enumerate(sorted(own))} for name, own in bounds.items()}
-        index = {name: position for position, name in enumerate(features)}
-        kind = np.min_scalar_type(max(len(features), *map(len, rank.values()), 0))
-        sets = []
-        for alike in by_size.values():
-            for start in range(0, len(alike), LEAVES_AT_ONCE):
-                values, tests = zip(*alike[start : start + LEAVES_AT_ONCE])
-                coded = [[(index[f], rank[f][low] + 1, rank[f][high]) for f, (low, high) in own.items()] for own in tests]
-                sets.append(_LeafSet(np.array(values), *np.array(coded, dtype=kind).transpose(2, 0, 1)))
-        return cls(list(features), offset, [np.array(list(rank[name])) for name in features], sets)
+        ranks = {name: {cut: rank for rank, cut in enumerate(sorted(own))} for name, own in bounds.items()}
+        sets = [_LeafSet.of(some, ranks) for alike in by_size.values() for some in batched(alike, LEAVES_AT_ONCE)]
+        return cls(list(features), offset, [np.array(list(own)) for own in ranks.values()], sets)
 
     @classmethod
     def from_table(cls, leaves: DataFrame) -> "Ensemble":
@@ -97,7 +109,8 @@ class Ensemble:
         parsed = [(row["leaf_value"] / trees, dict(map(_interval, row["conditions"]))) for row in rows]
         return cls.of(sorted({name for _, intervals in parsed for name in intervals}), parsed)
 
-    def _patterns(self, vectors: pa.Array) -> Iterator[tuple[_LeafSet, np.ndarray]]:
+    def patterns(self, vectors: pa.Array) -> Iterator[tuple[_LeafSet, np.ndarray]]:
+        """Each set of leaves with the patterns that a batch of rows shows in it."""
         if not self.leaf_sets:
             return
         x = to_matrix(vectors)
@@ -113,7 +126,7 @@ class Ensemble:
 
         def predict(vectors: pa.Array) -> pa.Array:
             total = np.full(len(vectors), self.offset)
-            for leaf_set, patterns in self._patterns(vectors):
+            for leaf_set, patterns in self.patterns(vectors):
                 total += _reached(leaf_set, patterns)
             return pa.array(total)
 
@@ -127,10 +140,10 @@ class Ensemble:
             raise InvalidDataError(f"Too large to explain: {n_patterns} patterns, up to {deepest} features per leaf")
 
         def count(batch: pa.RecordBatch) -> Iterator:
-            for number, (leaf_set, patterns) in enumerate(self._patterns(batch.column(0))):
+            for number, (leaf_set, patterns) in enumerate(self.patterns(batch.column(0))):
                 yield number, np.array([np.bincount(own, minlength=1 << leaf_set.conditions) for own in patterns])
 
-        counts = aggregate_batches(background.select(vector(self.features)), count)
+        counts = aggregate_batches(background.select(vector(self.features).alias("x")), count)
         if len(counts) < len(self.leaf_sets):
             raise InvalidDataError("Shapley values need at least one background row")
         return Explainer(self, [counts[number] / counts[number][0].sum() for number in range(len(counts))])
@@ -180,13 +193,13 @@ class Explainer:
         credits = {size: _credit_table(size) for size in {leaves.conditions for leaves in ensemble.leaf_sets}}
         totals = np.zeros((len(ensemble.features), len(vectors)))
         prediction = np.full(len(vectors), ensemble.offset)
-        for (leaves, patterns), shares in zip(ensemble._patterns(vectors), self.shares):
+        for (leaves, patterns), shares in zip(ensemble.patterns(vectors), self.shares):
             prediction += _reached(leaves, patterns)
             tables = np.tensordot(shares * leaves.values[:, None], credits[leaves.conditions], 1)
             for features, table, pattern in zip(leaves.feature.tolist(), tables, patterns):
                 rows = pattern.astype(np.intp)
                 for feature, by_pattern in zip(features, table):
-                    totals[feature] += by_pattern[rows]
+                    totals[feature] += by_pattern.take(rows, mode="wrap")
         return pa.StructArray.from_arrays([to_arrow(totals.T), pa.array(prediction)], ["contributions", "prediction"])
 
     def contributions(self, frame: DataFrame, id_column: str) -> DataFrame:
@@ -200,7 +213,8 @@ class Explainer:
         return (
             frame.select(column(id_column).alias("id"), vector(features).alias("x"))
             .withColumn("explained", explained)
-            .selectExpr("id", "x", "explained.prediction", "posexplode(explained.contributions) AS (position, contribution)")
+            .selectExpr("id", "x", "explained.*")
+            .selectExpr("*", "posexplode(contributions) AS (position, contribution)")
             .select(
                 F.col("id").alias(id_column),
                 name_at(features).alias("feature"),

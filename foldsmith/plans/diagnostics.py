@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.evaluation import classification, curves, significance
-from foldsmith.evaluation.run_log import long_metrics
 from foldsmith.functions.columns import name_at, number_at, spread_of
 from foldsmith.functions.draws import TRAINING_SEED
 from foldsmith.learning.base import Learner
@@ -21,7 +20,6 @@ from foldsmith.operators.folds import FOLDS
 from foldsmith.operators.grouping import stacked
 from foldsmith.operators.imputation import ONLY_EMPTY
 from foldsmith.operators.outliers import remove_outliers
-from foldsmith.operators.profile import fold_boxes
 from foldsmith.operators.scaling import StandardiserModel
 from foldsmith.operators.statistics import Statistics, count_missing
 from foldsmith.runtime import concurrently, materialise, settled
@@ -30,7 +28,6 @@ from foldsmith.sources.tables import Source, load
 from foldsmith.stage import Roles
 from foldsmith.tasks import CLASSIFICATION
 
-DIAGNOSED_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "type1_error", "type2_error")
 DIAGNOSED_SVM_C = 75.0
 
 
@@ -59,7 +56,9 @@ def fold_predictions(
         return materialise(stacked(phases))
 
 
-def out_of_fold(frame: DataFrame, roles: Roles, learner: Learner, folds: int = FOLDS, seed: int = TRAINING_SEED) -> DataFrame:
+def out_of_fold(
+    frame: DataFrame, roles: Roles, learner: Learner, folds: int = FOLDS, seed: int = TRAINING_SEED
+) -> DataFrame:
     """Score each row of a numeric table with gaps; fills, scaling and model all come from the other folds."""
     _, missing = count_missing(frame, roles.features(frame))
     folding = Folding(learner.task == CLASSIFICATION, folds, seed, refill=[name for name, n in missing.items() if n])
@@ -105,9 +104,8 @@ def diagnose(
 def _write_comparison(report: Report, predictions: DataFrame) -> None:
     scores = settled(curves.metrics_with_area(predictions, ["model", "fold", "phase"]))
     test_scores = scores.where("phase = 'test'")
-    values = scores.unpivot(["model", "fold", "phase", "n"], DIAGNOSED_METRICS, "metric", "value")
+    values = scores.unpivot(["model", "fold", "phase", "n"], curves.FOLD_MEASURES, "metric", "value")
     tested = F.expr("IF(phase = 'test', value, NULL)")
-    test_values = long_metrics(test_scores, ["model"], DIAGNOSED_METRICS).withColumnRenamed("metric_value", "value")
     report.write(
         {
             "fold_scores": scores,
@@ -117,7 +115,7 @@ def _write_comparison(report: Report, predictions: DataFrame) -> None:
                 F.avg(tested).alias("test_mean"),
                 spread_of(tested).alias("test_std"),
             ),
-            "score_boxes": fold_boxes(test_values, ["model", "metric"]),
+            "score_boxes": curves.metric_boxes(test_scores, ["model"]),
             "overfitting": classification.overfitting(scores, ["model"]),
             "signed_rank_tests": significance.exact_signed_rank(
                 significance.paired_differences(test_scores, [], ["fold"], "accuracy"), []

@@ -18,7 +18,9 @@ def ingest_csv(spark: SparkSession, source: Source, layout: Layout, output: str)
     lines = source if isinstance(source, DataFrame) else read_lines(spark, source)
     report = Report(spark, output, "ingest")
     checked = checked_records(lines, layout).selectExpr(
-        "line_id", "file_name", "line_no", "status AS reason", "IF(status = 'ok', NULL, line_text) AS line_text", "record"
+        *("line_id", "file_name", "line_no", "record"),
+        "status AS reason",
+        "IF(status = 'ok', NULL, line_text) AS line_text",
     )
     with cached(checked):
         report.write(
@@ -33,4 +35,5 @@ def ingest_csv(spark: SparkSession, source: Source, layout: Layout, output: str)
 def line_outcomes(report: Report) -> DataFrame:
     """Every ingested line with its ``status``, and its values if it was accepted."""
     accepted = report["accepted"].selectExpr("line_id", "'ok' AS status", "* EXCEPT (line_id)")
-    return accepted.unionByName(report["quarantine"].selectExpr("line_id", "reason AS status"), allowMissingColumns=True)
+    rejected = report["quarantine"].selectExpr("line_id", "reason AS status")
+    return accepted.unionByName(rejected, allowMissingColumns=True)

@@ -33,7 +33,8 @@ class Prepared:
 
     def report(self) -> DataFrame:
         """One row: the input's shape and gaps, the dropped and encoded columns, and the rows removed."""
-        return self.cleaner.report(self.table.sparkSession).withColumn("rows_removed", F.lit(self.rows_removed).cast("bigint"))
+        cleaning_report = self.cleaner.report(self.table.sparkSession)
+        return cleaning_report.withColumn("rows_removed", F.lit(self.rows_removed).cast("bigint"))
 
 
 def clean_table(

@@ -113,9 +113,10 @@ def _regression_findings(statistics: Statistics, target: str, columns: DataFrame
         "n_with_missing int": sum(row.n_missing > 0 for row in profiled),
         "n_high_cardinality int": sum(bool(row.high_cardinality) for row in profiled),
     }
+    largest_first = columns.where("high_cardinality").orderBy(F.desc("n_distinct"), "column_name")
     tables = {
         "missing_values": columns.where(f"missing_place <= {LONG_LIST}"),
-        "high_cardinality": columns.where("high_cardinality").orderBy(F.desc("n_distinct"), "column_name").limit(SHORT_LIST),
+        "high_cardinality": largest_first.limit(SHORT_LIST),
         "target_histogram": partial(histograms, own, TARGET_BINS),
     }
     return findings, tables
@@ -160,13 +161,14 @@ def _write_distributions(report: Report, statistics: Statistics, target: str) ->
     """Write everything that builds on the per-feature statistics, and return the outlier agreement."""
     statistics.complete()
     medians = {name: q[1] for name, q in statistics.quartiles.items() if statistics.summaries[name].varies}
+    filled = fill_numbers(statistics.frame, medians)
     report.write(
         {
             "feature_statistics": partial(profile.describe, statistics),
             "variability": partial(profile.variability, statistics),
             "histograms": partial(histograms, statistics),
             "densities": partial(binned_densities, statistics),
-            "variance_inflation": lambda: correlation.variance_inflation(fill_numbers(statistics.frame, medians), list(medians)),
+            "variance_inflation": partial(correlation.variance_inflation, filled, list(medians)),
             "z_outliers": partial(outliers.outlier_counts, statistics, outliers.z_fences(statistics)),
             "iqr_outliers": partial(profile.feature_boxes, statistics),
             "outlier_agreement": partial(outliers.rule_agreement, statistics, target),

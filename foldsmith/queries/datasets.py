@@ -117,5 +117,6 @@ HOMES = Dataset(
 
 def with_fixed_columns(frame: DataFrame, leading: list[str], types: Mapping[str, str]) -> DataFrame:
     """Give a result the same columns for any data: features that preparation dropped come back as nulls."""
-    features = (f"CAST({name if name in frame.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
+    sources = {name: name if name in frame.columns else "NULL" for name in types}
+    features = (f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in types.items())
     return frame.selectExpr(*leading, *features)

@@ -12,7 +12,7 @@ from foldsmith.runtime import concurrently, shared_folder, spread
 from foldsmith.sources import csv_tables
 from foldsmith.sources.csv_tables import Layout
 
-_FIELDS = {"double": csv_tables.DECIMAL, "bigint": csv_tables.INTEGER, "int": csv_tables.FLAG, "string": csv_tables.TEXT}
+_FIELDS = {field.type: field for field in (csv_tables.DECIMAL, csv_tables.INTEGER, csv_tables.FLAG, csv_tables.TEXT)}
 
 FIRM_EXPORT = Layout(
     fields={"bankrupt": csv_tables.BINARY_LABEL} | {name: _FIELDS[kind] for name, kind in FIRMS.types.items()},
@@ -51,3 +51,8 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         return csv_tables.type_report(_lines(spark, data_dir, source)).select(F.lit(source).alias("source"), "*")
 
     return stacked(concurrently(spark, [partial(types, source) for source in ("firm_csv", "home_csv")]))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed house-sale records under their inferred types and the names in the header."""
+    return csv_tables.inferred_records(_lines(spark, data_dir, "home_csv"), "line_id")

@@ -31,7 +31,8 @@ def price_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every new listing, with model and preparation learned from past sales alone."""
     trained = train(spark, HOMES.read(spark, data_dir), HOMES.roles, LeastSquares(), drop=HOMES.drop, log_target=True)
     priced = trained.predict(HOMES.read_arrivals(spark, data_dir))
-    return priced.selectExpr("listing_id", "log_prediction", "prediction AS predicted_price").dropDuplicates(["listing_id"])
+    prices = priced.selectExpr("listing_id", "log_prediction", "prediction AS predicted_price")
+    return prices.dropDuplicates(["listing_id"])
 
 
 def _log_price_holdout(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
@@ -83,6 +84,7 @@ def multiclass_lda(spark: SparkSession, data_dir: str, output: str | None = None
     table = Standardiser(roles).fit(vectors).transform(vectors)
     scored = LinearDiscriminant(roles).fit(table).transform(table)
     report = Report(spark, output or shared_folder(spark), "multiclass")
-    report.write({"predictions": scored.selectExpr("vec_id", "label", "prediction", "array_max(posteriors) AS probability")})
+    predictions = scored.selectExpr("vec_id", "label", "prediction", "array_max(posteriors) AS probability")
+    report.write({"predictions": predictions})
     report.write({"metrics": headline_metrics(report["predictions"], []).drop("tn", "fp", "fn", "tp")})
     return report["predictions"]

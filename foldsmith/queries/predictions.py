@@ -50,6 +50,11 @@ def cv_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.metrics_with_area(read_table(spark, data_dir, "class_scores"), [*FOLD, "phase"])
 
 
+def fold_score_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of each model's seven held-out measures over its folds."""
+    return curves.metric_boxes(curves.metrics_with_area(_held_out(spark, data_dir), FOLD), MODEL)
+
+
 def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more accurate each model is on its training rows than on held-out ones."""
     by_fold = classification.accuracies(read_table(spark, data_dir, "class_scores"), [*FOLD, "phase"])

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from foldsmith.operators.encoding import Categories, Encoder
 from foldsmith.operators.folds import shuffled_folds
 from foldsmith.operators.imputation import Imputer, fill_rules
-from foldsmith.operators.outliers import flag_outliers
+from foldsmith.operators.outliers import flag_outliers, remove_outliers
 from foldsmith.operators.oversampling import PROVENANCE, Smote
+from foldsmith.operators.profile import with_class_weights
 from foldsmith.operators.scaling import Standardiser
 from foldsmith.operators.validation import has_infinity, null_report, unusable_rows
 from foldsmith.plans.prepare import prepare_table
@@ -95,6 +96,16 @@ def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_outliers(FIRMS.statistics(spark, data_dir)).select("row_id", "z_outlier", "iqr_outlier")
 
 
+def outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that have no z-score outlier, unchanged."""
+    return remove_outliers(FIRMS.statistics(spark, data_dir))
+
+
+def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's training weight, under which both classes count equally."""
+    return with_class_weights(FIRMS.read(spark, data_dir).select("row_id", "bankrupt"), "bankrupt")
+
+
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """House sales dealt into five shuffled folds of equal size."""
     return shuffled_folds(HOMES.read(spark, data_dir).select("row_id"), "row_id")

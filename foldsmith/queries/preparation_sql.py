@@ -100,3 +100,13 @@ SCALED_FILINGS = f"""
 """
 
 OUTLIER_FLAGS = f"WITH {FIRM_STATISTICS} SELECT row_id, z_outlier, iqr_outlier FROM firm_flags"
+
+FIRMS_WITHOUT_OUTLIERS = f"""
+    WITH {FIRM_STATISTICS} SELECT * FROM firms WHERE row_id IN (SELECT row_id FROM firm_flags WHERE NOT z_outlier)
+"""
+
+CLASS_WEIGHTS = """
+    SELECT row_id, bankrupt,
+           count(*) OVER () / count(DISTINCT bankrupt) OVER () / count(*) OVER (PARTITION BY bankrupt) AS weight
+    FROM firms
+"""

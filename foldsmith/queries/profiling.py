@@ -16,7 +16,8 @@ from foldsmith.tasks import CLASSIFICATION, REGRESSION
 
 def quick_profile_firms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row on the companies: size, class balance, gaps, duplicates, flat columns and outliers."""
-    report = quick_profile(spark, FIRMS.read(spark, data_dir), FIRMS.roles, CLASSIFICATION, output or shared_folder(spark))
+    firms = FIRMS.read(spark, data_dir)
+    report = quick_profile(spark, firms, FIRMS.roles, CLASSIFICATION, output or shared_folder(spark))
     return report["findings"].select(
         *("n_rows", "n_numeric", "n_string", "n_class_0", "n_class_1", "positive_ratio", "n_missing"),
         *("n_duplicates", "n_zero_variance", "n_low_variance", "n_with_outliers"),

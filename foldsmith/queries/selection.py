@@ -44,10 +44,14 @@ def pca_select(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """
     firms = FIRMS.standardised(spark, data_dir)
     model = PrincipalComponents(FIRMS.roles).fit(firms)
-    Report(spark, output or shared_folder(spark), "pca").write({"components": model.scores, "reduction": model.reduction()})
+    report = Report(spark, output or shared_folder(spark), "pca")
+    report.write({"components": model.scores, "reduction": model.reduction()})
     coordinates = F.posexplode(model.mapping.coordinates(model.features)).alias("position", "coordinate")
     return firms.select("row_id", coordinates).select(
-        "row_id", F.expr("position + 1 AS component"), "coordinate", number_at(model.mapping.shares).alias("explained_share")
+        "row_id",
+        F.expr("position + 1 AS component"),
+        "coordinate",
+        number_at(model.mapping.shares).alias("explained_share"),
     )
 
 
@@ -56,7 +60,8 @@ def kmeans_distance_features(spark: SparkSession, data_dir: str, k: int = 2) ->
     firms = FIRMS.standardised(spark, data_dir)
     model = ClusterDistances(FIRMS.roles, counts=[k]).fit(firms)
     measured = firms.select("row_id", model.mapping.distances(vector(model.features)).alias("distances"))
-    return measured.selectExpr("row_id", "int(array_position(distances, array_min(distances))) - 1 AS cluster", "distances")
+    nearest = "int(array_position(distances, array_min(distances))) - 1"
+    return measured.selectExpr("row_id", f"{nearest} AS cluster", "distances")
 
 
 def kmeans_k_search(spark: SparkSession, data_dir: str) -> DataFrame:

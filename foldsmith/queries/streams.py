@@ -17,20 +17,24 @@ def stream_price_listings(spark: SparkSession, data_dir: str, folder: str | None
     listings = parquet_stream(spark, table_path(data_dir, "home_listings"), HOMES.arrivals_schema)
     folder = folder or scratch_folder(spark, "listing-prices")
     priced = jobs.score_arrivals(listings, forest, fills, "listing_id", "listed_at", folder)
-    return priced.selectExpr("listing_id", "listed_at", "prediction AS log_prediction", "exp(prediction) AS predicted_price")
+    return priced.selectExpr(
+        "listing_id", "listed_at", "prediction AS log_prediction", "exp(prediction) AS predicted_price"
+    )
 
 
 def stream_filing_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily counts of the missing and infinite values in each feature of the arriving filings."""
     filings = parquet_stream(spark, table_path(data_dir, "firm_filings"), FIRMS.arrivals_schema)
     folder = folder or scratch_folder(spark, "filing-quality")
-    return jobs.track_quality(filings, FIRMS.features, "filing_id", "filed_at", folder).withColumnRenamed("n_rows", "n_filings")
+    daily = jobs.track_quality(filings, FIRMS.features, "filing_id", "filed_at", folder)
+    return daily.withColumnRenamed("n_rows", "n_filings")
 
 
 def stream_error_rates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each classifier's daily accuracy and error rates on its arriving held-out predictions."""
     scores = parquet_stream(spark, table_path(data_dir, "class_scores"), CLASS_SCORES_SCHEMA).where("phase = 'test'")
-    return jobs.track_error_rates(scores, ["study_id", "model"], "scored_at", folder or scratch_folder(spark, "error-rates"))
+    folder = folder or scratch_folder(spark, "error-rates")
+    return jobs.track_error_rates(scores, ["study_id", "model"], "scored_at", folder)
 
 
 def store_fold_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

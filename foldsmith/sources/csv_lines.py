@@ -49,7 +49,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     numbered = text.mapInArrow(_number_within_splits, "file_name string, split bigint, line_text string, place bigint")
     offsets = F.broadcast(splits) if splits.count() <= BROADCAST_SPLITS else splits
     return numbered.join(offsets, ["file_name", "split"]).selectExpr(
-        "coalesce(before, 0) + place AS line_id", "file_name", "coalesce(before_in_file, 0) + place AS line_no", "line_text"
+        "coalesce(before, 0) + place AS line_id",
+        "file_name",
+        "coalesce(before_in_file, 0) + place AS line_no",
+        "line_text",
     )
 
 

@@ -62,8 +62,8 @@ def checked_records(lines: DataFrame, layout: Layout) -> DataFrame:
     slots = {name: index for index, name in enumerate(layout.fields)}
     values = [f"{layout.fields[name].value_sql(f'get(fields, {index})')} AS v{index}" for name, index in slots.items()]
     parsed = f"array({', '.join(f'v{index} IS NOT NULL' for index in slots.values())})"
-    decimals = ", ".join(["0D", "0D", *(f"abs(v{slots[name]})" for name, kind in layout.fields.items() if kind == DECIMAL)])
-    overflows = f"greatest({decimals}) = double('inf')"
+    sizes = [f"abs(v{slots[name]})" for name, field in layout.fields.items() if field == DECIMAL]
+    overflows = f"greatest({', '.join(['0D', '0D', *sizes])}) = double('inf')"
     infinite = f"{overflows} OR exists(fields, field -> {INFINITY.matches_sql('field')})"
     status = f"""
         CASE WHEN size(fields) > {len(slots)} OR ({layout.strict_quotes} AND open_quote) THEN 'malformed'

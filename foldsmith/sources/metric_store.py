@@ -23,7 +23,8 @@ class MetricStore:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         self.buckets = buckets
-        self.table = KeyedTable(spark, folder, StructType.fromDDL(_SCHEMA), ("run_bucket", *FOLD), VERSION, ["run_bucket"])
+        keys = ("run_bucket", *FOLD)
+        self.table = KeyedTable(spark, folder, StructType.fromDDL(_SCHEMA), keys, VERSION, partition_by=["run_bucket"])
 
     def _bucket(self, run_id: Column) -> Column:
         return F.pmod(F.xxhash64(run_id.cast("bigint")), F.lit(self.buckets)).cast("int")
@@ -47,4 +48,5 @@ class MetricStore:
         own = None
         if run_id is not None:
             own = (F.col("run_bucket") == self._bucket(F.lit(run_id))) & (F.col("run_id") == run_id)
-        return self.table.read(own).selectExpr(*FOLD, "explode(metrics) AS (metric, metric_value)", "entry_id", "logged_at")
+        metrics = "explode(metrics) AS (metric, metric_value)"
+        return self.table.read(own).selectExpr(*FOLD, metrics, "entry_id", "logged_at")

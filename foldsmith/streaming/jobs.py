@@ -31,7 +31,12 @@ def score_arrivals(
 
 
 def track_quality(
-    stream: DataFrame, features: Sequence[str], id_column: str, time_column: str, folder: str, horizon: str | None = None
+    stream: DataFrame,
+    features: Sequence[str],
+    id_column: str,
+    time_column: str,
+    folder: str,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Per UTC day and feature: the rows, the missing and the infinite values, and the range of the finite ones."""
     finite = "IF(abs(value) < double('inf'), value, NULL)"

@@ -58,9 +58,8 @@ def discriminant_posteriors(x: np.ndarray, y: np.ndarray, new: np.ndarray) -> np
     residuals = x - means[np.searchsorted(classes, y)]
     _, singular, directions = np.linalg.svd(residuals / math.sqrt(len(x) - len(classes)), full_matrices=False)
     whiten = directions[singular**2 >= 1e-8].T / singular[singular**2 >= 1e-8]
-    scores = np.column_stack(
-        [np.log(np.mean(y == label)) - (((new - mean) @ whiten) ** 2).sum(axis=1) / 2 for label, mean in zip(classes, means)]
-    )
+    priors = np.array([np.mean(y == label) for label in classes])
+    scores = np.log(priors) - distances(new @ whiten, means @ whiten) ** 2 / 2
     return np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
 
 

@@ -79,7 +79,8 @@ def _plain_rows(table: pa.Table) -> list[tuple]:
 
 def _close(actual, expected, floor: float) -> bool:
     if isinstance(actual, float) and expected is not None:
-        return math.isclose(actual, expected, rel_tol=1e-8, abs_tol=floor)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-8, abs_tol=floor)
     return actual == expected
 
 

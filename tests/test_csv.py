@@ -10,7 +10,16 @@ from foldsmith import Roles
 from foldsmith.plans.ingest import ingest_csv, line_outcomes
 from foldsmith.queries import ingestion
 from foldsmith.sources.csv_lines import MISSING_TOKENS, read_lines
-from foldsmith.sources.csv_tables import BINARY_LABEL, DECIMAL, FLAG, INTEGER, POSITIVE_INTEGER, TEXT, Layout, infer_types
+from foldsmith.sources.csv_tables import (
+    BINARY_LABEL,
+    DECIMAL,
+    FLAG,
+    INTEGER,
+    POSITIVE_INTEGER,
+    TEXT,
+    Layout,
+    infer_types,
+)
 from foldsmith.sources.tables import load
 from tests.helpers import read_pandas, session_settings, to_pandas
 
@@ -35,7 +44,9 @@ SALE_LINES = {
     "5,2,1d,y": ("bad_number",),
     "5, NA,1,y": ("bad_number",),
 }
-FILINGS = Layout({"y": BINARY_LABEL, "a": DECIMAL, "flag": FLAG}, "y", ["flag"], name_infinities=True, strict_quotes=False)
+FILINGS = Layout(
+    {"y": BINARY_LABEL, "a": DECIMAL, "flag": FLAG}, "y", drop=["flag"], name_infinities=True, strict_quotes=False
+)
 FILING_LINES = {
     "1,-1e-3,0": ("ok", 1, -0.001),
     "2,inf,0": ("bad_target",),
@@ -69,7 +80,8 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     files = {name: [f"{name} line {number}" for number in range(1, size + 1)] for name, size in (("a", 30), ("b", 900))}
     for name, lines in files.items():
         folder = write_lines(tmp_path / "in", f"{name}.csv", lines)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+    small_pieces = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with session_settings(spark, small_pieces):
         rows = sorted(read_lines(spark, folder).collect())
     assert [row.line_text for row in rows] == files["a"] + files["b"]
     assert [(row.line_id, row.line_no) for row in rows] == list(enumerate([*range(1, 31), *range(1, 901)], 1))
@@ -105,13 +117,17 @@ def parsed_records(data_dir: str, table: str) -> tuple[list[str], pd.DataFrame]:
 
 @pytest.mark.parametrize(
     ("query", "table", "layout"),
-    [(ingestion.ingest_firm_csv, "firm_csv", ingestion.FIRM_EXPORT), (ingestion.ingest_home_csv, "home_csv", ingestion.HOME_EXPORT)],
+    [
+        (ingestion.ingest_firm_csv, "firm_csv", ingestion.FIRM_EXPORT),
+        (ingestion.ingest_home_csv, "home_csv", ingestion.HOME_EXPORT),
+    ],
     ids=["firms", "homes"],
 )
 def test_exports_match_the_standard_parser(spark, data_dir, query, table, layout):
     names, records = parsed_records(data_dir, table)
     text = records[names].set_axis(list(layout.fields), axis=1)
-    numbers = text[[name for name, field in layout.fields.items() if field != TEXT]].apply(pd.to_numeric, errors="coerce")
+    numeric = [name for name, field in layout.fields.items() if field != TEXT]
+    numbers = text[numeric].apply(pd.to_numeric, errors="coerce")
     target = numbers[layout.target]
     faults = {
         "malformed": records.too_long,
@@ -138,3 +154,11 @@ def test_inferred_schema_matches_the_standard_parser(spark, data_dir):
         kinds = ["string" if n_text[name] else "bigint" if numbers[name].dtype == int else "double" for name in names]
         assert list(own.column_name) == names and list(own.inferred_type) == kinds
         assert list(own.n_missing) == list(text.isna().sum()) and list(own.n_text) == list(n_text)
+
+
+def test_inferred_records_match_the_standard_parser(spark, small_dir):
+    names, records = parsed_records(small_dir, "home_csv")
+    text = records[~records.too_long][names]
+    result = to_pandas(ingestion.csv_scan(spark, small_dir), "line_id").set_index("line_id")
+    numbers = text[result.select_dtypes("number").columns].apply(pd.to_numeric)
+    pd.testing.assert_frame_equal(result, text.assign(**numbers), check_names=False)

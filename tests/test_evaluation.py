@@ -7,8 +7,9 @@ import pytest
 
 from foldsmith.evaluation import classification, curves, regression, significance
 from foldsmith.functions import tails
+from foldsmith.queries import predictions
 from tests import brute_force
-from tests.helpers import table_of
+from tests.helpers import table_of, to_pandas
 
 
 def test_rates_of_a_known_confusion_matrix(spark):
@@ -56,7 +57,8 @@ def model_scores(spark, by_model: dict):
 @pytest.mark.parametrize(("folds", "p_value", "winner"), [(5, 1 / 16, None), (12, 1 / 2048, "a")])
 def test_exact_signed_rank(spark, folds, p_value, winner):
     scores = model_scores(spark, {"a": range(1, folds + 1), "b": [0] * folds})
-    row = significance.exact_signed_rank(significance.paired_differences(scores, [], ["fold"], "value"), []).collect()[0]
+    differences = significance.paired_differences(scores, [], ["fold"], "value")
+    row = significance.exact_signed_rank(differences, []).collect()[0]
     assert (row.statistic, row.p_value, row.winner) == (0, p_value, winner)
 
 
@@ -64,7 +66,8 @@ def test_identical_models_do_not_differ(spark):
     scores = model_scores(spark, dict.fromkeys("abc", [1, 2]))
     differences = significance.paired_differences(scores, [], ["fold"], "value")
     assert {row[2:] for row in significance.exact_signed_rank(differences, []).collect()} == {(2, 0, 0, 1, None)}
-    assert {row[2:] for row in significance.large_signed_rank(differences).collect()} == {(2, 0, None, None, None, None)}
+    untestable = (2, 0, None, None, None, None)
+    assert {row[2:] for row in significance.large_signed_rank(differences).collect()} == {untestable}
     assert significance.friedman(scores, [], ["fold"], "value").collect() == [(3, 2, None, None, False)]
 
 
@@ -84,3 +87,13 @@ def test_tails_against_closed_forms(statistic):
     normal = tails.normal_two_sided(statistic**0.5)
     assert tails.chi_square_upper(statistic, 1) == pytest.approx(normal, rel=1e-11, abs=0)
     assert tails.f_upper(statistic, 1, 1e10) == pytest.approx(normal, rel=1e-3, abs=0)
+
+
+def test_fold_boxes_describe_the_held_out_fold_metrics(spark, rough_dir):
+    folds = to_pandas(predictions.cv_fold_metrics(spark, rough_dir)).query("phase == 'test'")
+    values = folds.melt(["study_id", "model"], curves.FOLD_MEASURES, "metric").dropna()
+    groups = values.groupby(["study_id", "model", "metric"]).value
+    result = to_pandas(predictions.fold_score_boxes(spark, rough_dir), "study_id", "model", "metric")
+    np.testing.assert_allclose(result[["q1", "median", "q3"]], groups.quantile([0.25, 0.5, 0.75]).unstack())
+    plain = (result.n_outliers == 0).to_numpy()
+    np.testing.assert_allclose(result[["whisker_low", "whisker_high"]][plain], groups.agg(["min", "max"])[plain])

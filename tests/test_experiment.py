@@ -61,10 +61,13 @@ class FailsOnComponents(LeastSquares):
 
 
 def test_the_grid_isolates_failures_and_takes_custom_models(spark, table, tmp_path):
-    models = {"linear": FailsOnComponents(), "rf": ForestRegressor(trees=3, depth=2), "xgb": BoostedRegressor(trees=10, depth=2)}
-    experiment = Experiment(
-        "regression", folds=3, explain=False, custom_models=models, custom_selectors={"kmeans": ClusterDistances(counts=[2, 3])}
-    )
+    models = {
+        "linear": FailsOnComponents(),
+        "rf": ForestRegressor(trees=3, depth=2),
+        "xgb": BoostedRegressor(trees=10, depth=2),
+    }
+    selectors = {"kmeans": ClusterDistances(counts=[2, 3])}
+    experiment = Experiment("regression", folds=3, explain=False, custom_models=models, custom_selectors=selectors)
     report = run_experiment(spark, table, Roles(), experiment, str(tmp_path))
     failed = {(row.model, row.selector): row.error for row in report["cells"].where("status = 'failed'").collect()}
     assert set(failed) == {("linear", "pca"), *((model, "lasso") for model in models)}

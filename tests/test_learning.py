@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foldsmith import Roles
 from foldsmith.errors import EmptySelectionError, InvalidDataError, NotFittedError
 from foldsmith.learning import boosting
+from foldsmith.learning.blocks import WHOLE, Blocks
 from foldsmith.learning.boosting import BoostedRegressor
 from foldsmith.learning.clusters import ClusterDistances
 from foldsmith.learning.folding import Folding
@@ -19,13 +20,15 @@ from foldsmith.learning.network import NeuralClassifier
 from foldsmith.learning.selectors import AnovaSelector, CorrelationSelector, LassoSelector, PrincipalComponents
 from foldsmith.learning.stepwise import StepwiseSelector
 from foldsmith.learning.svm import SupportVectorClassifier
-from foldsmith.learning.blocks import WHOLE, Blocks
 from foldsmith.operators.oversampling import Smote
 from foldsmith.operators.scaling import Standardiser
 from tests import brute_force
 from tests.helpers import matrix_table, table_of, to_pandas, values_of
 
-LEARNERS = [LeastSquares, LinearDiscriminant, SupportVectorClassifier, NeuralClassifier, ForestRegressor, BoostedRegressor]
+LEARNERS = [
+    *(LeastSquares, ForestRegressor, BoostedRegressor),
+    *(LinearDiscriminant, SupportVectorClassifier, NeuralClassifier),
+]
 
 
 def rings(seed: int, n: int = 1500) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +170,9 @@ def planted(spark):
     return matrix_table(spark, x, (x[:, 1] - x[:, 3] + random.normal(0, 0.05, 2000) > 0.5).astype(int))
 
 
-@pytest.mark.parametrize("selector", [AnovaSelector(significance=0.001), CorrelationSelector(), LassoSelector(alpha=0.05)])
+@pytest.mark.parametrize(
+    "selector", [AnovaSelector(significance=0.001), CorrelationSelector(), LassoSelector(alpha=0.05)]
+)
 def test_selectors_keep_the_planted_features_of_tables_and_views(spark, selector):
     model = selector.fit(planted(spark))
     (subset,) = selector.fit_views(Blocks.of(planted(spark), Roles()), WHOLE).values()
@@ -192,7 +197,8 @@ def test_stages_chain_with_mllib_in_a_pipeline(spark):
 def test_a_classifier_picks_the_cluster_count_by_precision(spark):
     random = np.random.default_rng(0)
     blob = random.integers(0, 4, 800)
-    frame = matrix_table(spark, 20 * np.eye(4)[blob] * [1, 1, 2, 3] + random.normal(size=(800, 4)), (blob == 0).astype(int))
+    x = np.diag([20, 20, 40, 60])[blob] + random.normal(size=(800, 4))
+    frame = matrix_table(spark, x, (blob == 0).astype(int))
     model = ClusterDistances(counts=range(2, 7), judge=LinearDiscriminant()).fit(frame)
     assert [(row.k, row.score) for row in model.scores.where("chosen").collect()] == [(4, 1.0)]
     assert model.transform(frame).columns == ["row_id", "label", *(f"distance_{index}" for index in range(4))]

@@ -25,11 +25,13 @@ def test_least_squares_takes_the_smallest_coefficients(spark, data_dir):
 
 
 def test_listings_are_priced_with_the_preparation_of_sales(spark, data_dir):
-    homes, listings = read_pandas(data_dir, "homes"), read_pandas(data_dir, "home_listings").drop_duplicates("listing_id")
+    homes = read_pandas(data_dir, "homes")
+    listings = read_pandas(data_dir, "home_listings").drop_duplicates("listing_id")
     known, new = (brute_force.clean(homes, HOMES.modelled, rows) for rows in (homes, listings))
     x, z = (brute_force.standardise(known, rows).to_numpy() for rows in (known, new))
     result = to_pandas(models.price_listings(spark, data_dir), "listing_id")
-    np.testing.assert_allclose(result.log_prediction, brute_force.least_squares_prediction(x, np.log(homes.price), z), 1e-10)
+    expected = brute_force.least_squares_prediction(x, np.log(homes.price), z)
+    np.testing.assert_allclose(result.log_prediction, expected, rtol=1e-10)
     np.testing.assert_allclose(result.predicted_price, np.exp(result.log_prediction))
 
 
@@ -132,3 +134,10 @@ def test_trained_trees_are_explained_for_every_row(spark, tiny_dir):
         rows = own.groupby("row_id").agg({"contribution": "sum", "base_value": "first", "prediction": "first"})
         np.testing.assert_allclose(rows.contribution + rows.base_value, rows.prediction, atol=1e-9)
         assert brute_force.r_squared(np.log(homes.price.to_numpy()), rows.prediction.to_numpy()) > 0.7
+
+
+def test_both_tree_models_rank_quality_and_size_first(spark, small_dir):
+    result = to_pandas(explanation.model_importance(spark, small_dir), "place")
+    for _, own in result.groupby("model"):
+        assert own.importance.sum() == pytest.approx(1) and own.importance.is_monotonic_decreasing
+        assert set(own.feature[:2]) == {"quality_grade", "living_area"}

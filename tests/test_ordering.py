@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from foldsmith.operators import batches, ordering, quantiles
+from foldsmith.operators import batches, grouping, ordering, quantiles
 from foldsmith.operators.folds import consecutive_folds, fold_splits, shuffled_folds
 from foldsmith.operators.grouping import with_group_values
 from tests.helpers import to_pandas
@@ -83,7 +83,9 @@ def test_consecutive_folds_follow_ids_too_close_for_doubles(spark):
     assert list(to_pandas(consecutive_folds(rows, "id"), "id").fold) == [5 * i // 13 + 1 for i in range(13)]
 
 
-def test_group_values_reach_every_piece_of_a_salted_group(spark):
+@pytest.mark.parametrize("broadcast_groups", [grouping.BROADCAST_GROUPS, 0])
+def test_group_values_reach_every_row_by_broadcast_or_salted_join(spark, monkeypatch, broadcast_groups):
+    monkeypatch.setattr(grouping, "BROADCAST_GROUPS", broadcast_groups)
     rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, NULL, id % 5) AS key")
     result = to_pandas(with_group_values(rows, ["key"], "id", {"top": (F.max, "id"), "n": (F.sum, F.lit(1))}))
     groups = result.groupby("key", dropna=False).id

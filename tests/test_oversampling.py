@@ -24,9 +24,13 @@ def found_distances(spark, groups: list[np.ndarray], probes: int | None) -> list
         for group, x in enumerate(groups)
     ]
     points = spark.createDataFrame(pa.concat_tables(tables))
-    edges = to_pandas(neighbours.nearest_neighbours(points, dict(enumerate(map(len, groups))), 5, probes), "number", "slot")
+    sizes = {group: len(x) for group, x in enumerate(groups)}
+    edges = to_pandas(neighbours.nearest_neighbours(points, sizes, 5, probes), "number", "slot")
     assert (edges.number != edges.neighbour).all() and not edges.duplicated(["group", "number", "neighbour"]).any()
-    return [np.linalg.norm(groups[g][own.number] - groups[g][own.neighbour], axis=1).reshape(-1, 5) for g, own in edges.groupby("group")]
+    return [
+        np.linalg.norm(groups[group][own.number] - groups[group][own.neighbour], axis=1).reshape(-1, 5)
+        for group, own in edges.groupby("group")
+    ]
 
 
 def true_distances(x: np.ndarray) -> np.ndarray:

@@ -87,7 +87,11 @@ def test_pair_correlations_survive_offsets_strays_and_partial_constants(spark):
 def test_anova_edge_cases(spark):
     frame = table_of(spark, y=[0, 0, 1, 1], split=[1, 1, 2, 2], constant=[5] * 4, one_class=[1, 2, None, None])
     scores = anova_scores(frame, ["split", "constant", "one_class"], "y").drop("place")
-    assert sorted(scores.collect()) == [("constant", None, None, False), ("one_class", None, None, False), ("split", None, 0, True)]
+    assert sorted(scores.collect()) == [
+        ("constant", None, None, False),
+        ("one_class", None, None, False),
+        ("split", None, 0, True),
+    ]
 
 
 @pytest.mark.parametrize(("values_per_task", "error"), [(1_000_000, 1e-9), (1000, 0.003)])
@@ -95,7 +99,8 @@ def test_mutual_information_finds_a_link_without_correlation(spark, monkeypatch,
     monkeypatch.setattr(mutual_information, "VALUES_PER_TASK", values_per_task)
     x = np.random.default_rng(2).normal(size=(4000, 2))
     y = np.digitize(np.abs(x[:, 0]) + 0.3 * np.sin(np.arange(4000)), [0.5, 1.5])
-    result = to_pandas(mutual_information.information_scores(matrix_table(spark, x, y), ["x0", "x1"], "label", "row_id"))
+    frame = matrix_table(spark, x, y)
+    result = to_pandas(mutual_information.information_scores(frame, ["x0", "x1"], "label", "row_id"))
     expected = [brute_force.mutual_information(values, y) for values in x.T]
     assert list(result.feature) == ["x0", "x1"] and expected[0] > 0.4
     assert list(result.mi) == pytest.approx(expected, abs=error)

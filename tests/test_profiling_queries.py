@@ -20,7 +20,7 @@ def test_variance_inflation_matches_one_regression_per_feature(spark, data_dir):
             unexplained = np.sum((unit[name] - others @ np.linalg.lstsq(others, unit[name], rcond=1e-10)[0]) ** 2)
             expected = 1 / unexplained if unexplained > 1e-10 else np.nan
             assert result.loc[name, column] == pytest.approx(expected, rel=1e-8, nan_ok=True)
-    assert ((result.level == "severe") == ~(result.vif <= 10)).all() and ((result.level == "low") == (result.vif <= 5)).all()
+    assert list(result.level) == list(np.select([result.vif <= 5, result.vif <= 10], ["low", "moderate"], "severe"))
 
 
 def test_sketched_profile_is_within_its_error(spark, data_dir):
@@ -28,7 +28,7 @@ def test_sketched_profile_is_within_its_error(spark, data_dir):
     assert sorted(result.feature) == sorted(FIRMS.features)
     for row in result.itertuples():
         values = firms[row.feature].dropna()
-        assert (row.n, row.min_value, row.max_value) == pytest.approx((len(values), values.min(), values.max()), nan_ok=True)
+        np.testing.assert_equal((row.n, row.min_value, row.max_value), (len(values), values.min(), values.max()))
         assert abs(row.n_distinct - values.nunique()) <= 0.03 * values.nunique()
         for share, quartile in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             assert (values < quartile).sum() <= (share + 0.001) * row.n + 1
@@ -71,5 +71,5 @@ def test_audit_findings_and_reports(spark, data_dir, tmp_path):
             "n_iqr_outliers": ((x < q1 - 1.5 * (q3 - q1)) | (x > q3 + 1.5 * (q3 - q1))).any(axis=1).sum(),
         }
     )
-    for name in ("columns", "duplicates", "classes", "feature_statistics", "histograms", "variance_inflation", "z_outliers"):
+    for name in "columns duplicates classes feature_statistics histograms variance_inflation z_outliers".split():
         assert len(written_table(tmp_path, name))

@@ -29,6 +29,8 @@ STATEMENTS = {
     preparation.encode_listings: preparation_sql.ENCODED_LISTINGS,
     preparation.scale_filings: preparation_sql.SCALED_FILINGS,
     preparation.outlier_flags: preparation_sql.OUTLIER_FLAGS,
+    preparation.outlier_filter: preparation_sql.FIRMS_WITHOUT_OUTLIERS,
+    preparation.balanced_class_weights: preparation_sql.CLASS_WEIGHTS,
     profiling.quick_profile_firms: profiling_sql.FIRM_OVERVIEW,
     profiling.quick_profile_homes: profiling_sql.HOME_OVERVIEW,
     profiling.column_profile: profiling_sql.HOME_COLUMNS,

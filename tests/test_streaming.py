@@ -42,8 +42,9 @@ def test_stream_resumes_without_losing_or_repeating_rows(spark, rough_dir, tmp_p
 
 def entries(spark, *attempts):
     """Log entries from ``(entry_id, run_id, hour, accuracy, error_text)``."""
+    others = [None] * (len(METRICS) - 1)
     rows = [
-        (entry_id, run_id, "lda", "none", 1, datetime(2024, 1, 1, hour), 5, accuracy, *[None] * (len(METRICS) - 1), error)
+        (entry_id, run_id, "lda", "none", 1, datetime(2024, 1, 1, hour), 5, accuracy, *others, error)
         for entry_id, run_id, hour, accuracy, error in attempts
     ]
     return spark.createDataFrame(rows, FOLD_RESULTS_SCHEMA)
