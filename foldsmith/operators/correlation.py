@@ -12,6 +12,7 @@ from foldsmith.errors import InvalidDataError
 from foldsmith.functions.columns import melt, name_at, number_sql, place, vector
 from foldsmith.operators.batches import aggregate_batches, to_matrix
 from foldsmith.operators.distributions import bin_counts
+from foldsmith.operators.validation import require_rows
 from foldsmith.runtime import small_table
 
 HIGH_CORRELATION = 0.8
@@ -152,9 +153,21 @@ def variance_inflation(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     residuals as the table itself without squaring its condition number. A factor is null for a feature that
     is constant or exactly collinear with others.
     """
-    origin = np.array([row[0] for row in frame.select(vector(names).alias("x")).head(1)], dtype=float)
-    if not origin.size:
-        raise InvalidDataError("Variance inflation needs rows and features")
+    rows = zip(names, *map(_inflation, _triangular_factors(frame, names))) if names else ()
+    level = (
+        F.when(F.col("vif") <= MODERATE_INFLATION, "low")
+        .when(F.col("vif") <= SEVERE_INFLATION, "moderate")
+        .otherwise("severe")
+    )
+    table = small_table(frame.sparkSession, rows, "feature string, vif double, vif_centred double")
+    return table.withColumn("level", level)
+
+
+def _triangular_factors(frame: DataFrame, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Small matrices with the cross-products of the features as they are, and of the centred features."""
+    require_rows(frame)
+    vectors = frame.select(vector(names).alias("x"))
+    origin = np.array(vectors.first().x, dtype=float)
 
     def factor(batch: pa.RecordBatch) -> list:
         x = to_matrix(batch.column(0))
@@ -163,18 +176,10 @@ def variance_inflation(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     def merge(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
         return np.linalg.qr(np.vstack([upper, lower]), mode="r")
 
-    triangle = aggregate_batches(frame.select(vector(names).alias("x")), factor, merge)["r"]
+    triangle = aggregate_batches(vectors, factor, merge)["r"]
     if not np.isfinite(triangle).all():
         raise InvalidDataError("Variance inflation needs features without missing or infinite values")
-    plain, centred = triangle[:, 1:] + triangle[:, :1] * origin, triangle[1:, 1:]
-    rows = zip(names, _inflation(plain), _inflation(centred))
-    level = (
-        F.when(F.col("vif") <= MODERATE_INFLATION, "low")
-        .when(F.col("vif") <= SEVERE_INFLATION, "moderate")
-        .otherwise("severe")
-    )
-    table = small_table(frame.sparkSession, rows, "feature string, vif double, vif_centred double")
-    return table.withColumn("level", level)
+    return triangle[:, 1:] + triangle[:, :1] * origin, triangle[1:, 1:]
 
 
 def _inflation(factor: np.ndarray) -> Iterator[float | None]:

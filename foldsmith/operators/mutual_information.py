@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.columns import column, melt, place
 from foldsmith.functions.draws import ANALYSIS_SEED, random_key
+from foldsmith.operators.profile import require_classes
 from foldsmith.runtime import small_table
 
 NEIGHBOURS = 3
@@ -44,10 +45,11 @@ def information_scores(
     """``(feature, n, mi, place)`` in nats, over each feature's values in classes that have at least two."""
     row = (F.xxhash64(column(label)).alias("class"), column(id_column).alias("id"))
     values = melt(frame.where(column(label).isNotNull()), names, *row)
-    census = values.groupBy("position", "class").agg(F.count("*"), F.min("value"), F.max("value")).collect()
+    census = values.groupBy("position", "class").agg(F.count("*"), F.min("value"), F.max("value"))
+    require_classes(frame, label)
     sizes: list[dict[int, int]] = [{} for _ in names]
     extremes: list[set[float]] = [set() for _ in names]
-    for position, group, n, low, high in census:
+    for position, group, n, low, high in census.collect():
         if n > 1:
             sizes[position][group] = n
             extremes[position] |= {low, high}

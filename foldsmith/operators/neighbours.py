@@ -4,7 +4,7 @@ Space is divided into cells around k-means centres, and a cell into tiles of bou
 mass of identical points is spread out. Each point first searches its own tile, which bounds the distance to
 its k-th neighbour. It then visits only the tiles of cells that could hold something closer. The exact search
 visits all of those; in many dimensions that can be most cells. The approximate search visits just the
-``probes`` nearest, which keeps the work per point constant.
+``probes`` nearest. Cells and their size then grow together, so the work per point grows with the root of n.
 """
 
 import math
@@ -21,7 +21,7 @@ from foldsmith.operators.batches import aggregate_batches, to_arrow, to_matrix
 from foldsmith.runtime import materialise
 
 PROBES = 8
-TILE_ROWS = 4096
+TILE_ROWS, MAX_TILE_ROWS = 4096, 262_144
 CELL_ROWS = 1024
 MAX_CELLS = 65_536
 VISITORS_PER_TASK = 32_768
@@ -92,16 +92,26 @@ class _Cells:
     tiles: np.ndarray
     lanes: np.ndarray
 
+    @classmethod
+    def sized(cls, centres: np.ndarray, members: np.ndarray, visitors: np.ndarray) -> "_Cells":
+        """Tiles hold two average cells, so that a visitor is seldom copied more than once per cell."""
+        tile_rows = int(np.clip(2 * members.mean(), TILE_ROWS, MAX_TILE_ROWS))
+        return cls(centres, members // tile_rows + 1, visitors // max(VISITORS_PER_TASK, tile_rows) + 1)
+
     @property
     def first_tile(self) -> np.ndarray:
         return np.cumsum(self.tiles) - self.tiles
 
 
+def _cell_count(size: int) -> int:
+    return min(math.ceil(size / CELL_ROWS), math.isqrt(size), MAX_CELLS)
+
+
 def _squared_distances(queries: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances to all targets, less each query's own constant, for a few queries at a time."""
     origin = targets.mean(axis=0)
     centred = targets - origin
-    lengths, step = np.square(centred).sum(axis=1), max(1, DISTANCES_AT_ONCE // len(targets))
+    lengths, step = np.square(centred).sum(axis=1), max(32, DISTANCES_AT_ONCE // len(targets))
     for start in range(0, len(queries), step):
         rows = slice(start, start + step)
         yield rows, lengths + (-2 * (queries[rows] - origin)) @ centred.T
@@ -136,7 +146,7 @@ def _by_group(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.n
 
 def _divide(points: DataFrame, sizes: Mapping[int, int], probes: int | None) -> dict[int, _Cells]:
     """Place each group's centres by a few k-means steps, then count each cell's points and likely visitors."""
-    wanted = [F.when(F.col("group") == group, min(math.ceil(n / CELL_ROWS), MAX_CELLS)) for group, n in sizes.items()]
+    wanted = [F.when(F.col("group") == group, _cell_count(n)) for group, n in sizes.items()]
     first = points.where(F.col("number") < F.coalesce(*wanted)).toArrow().combine_chunks().to_batches()[0]
     centres = {group: np.unique(x, axis=0) for group, _, x in _by_group(first)}
 
@@ -155,11 +165,7 @@ def _divide(points: DataFrame, sizes: Mapping[int, int], probes: int | None) ->
         filled = {group: sums[sums[:, -1] > 0] for group, sums in aggregate_batches(points, cell_sums).items()}
         centres = {group: sums[:, :-1] / sums[:, -1:] for group, sums in filled.items()}
     return {
-        group: _Cells(
-            centres[group],
-            tiles=members // TILE_ROWS + 1,
-            lanes=(visitors if probes else np.full_like(visitors, sizes[group])) // VISITORS_PER_TASK + 1,
-        )
+        group: _Cells.sized(centres[group], members, visitors if probes else np.full_like(visitors, sizes[group]))
         for group, (members, visitors) in aggregate_batches(points, cell_loads).items()
     }
 

@@ -192,6 +192,11 @@ def class_sizes(frame: DataFrame, label: str) -> dict:
     return dict(counts)
 
 
+def require_classes(frame: DataFrame, label: str) -> None:
+    """Fail unless the target has few enough values for one figure per class to be small."""
+    class_sizes(frame, label)
+
+
 def with_class_weights(frame: DataFrame, label: str) -> DataFrame:
     """Add ``weight`` to every row: all rows divided by the number of classes times the row's class size."""
     sizes = class_sizes(frame, label)

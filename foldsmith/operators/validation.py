@@ -48,6 +48,11 @@ def require_features(features: Sequence[str]) -> None:
         raise EmptySelectionError("There are no features to work on; if a selector ran, it kept none")
 
 
+def require_rows(frame: DataFrame) -> None:
+    if frame.isEmpty():
+        raise InvalidDataError("The table has no rows")
+
+
 def has_infinity(features: Sequence[str]) -> Column:
     """True where any feature is plus or minus infinity; never null."""
     infinities = F.expr("array(double('inf'), double('-inf'))")
@@ -60,8 +65,7 @@ def unusable_rows(frame: DataFrame, features: Sequence[str], id_column: str, *,
     A table without rows or features raises; with ``strict``, so does any unusable row.
     """
     require_features(features)
-    if frame.select().isEmpty():
-        raise InvalidDataError("The table has no rows")
+    require_rows(frame)
     fault = "CASE WHEN x IS NULL OR isnan(x) THEN 1 WHEN abs(x) = double('inf') THEN 2 ELSE 0 END"
     report = (
         frame.select(column(id_column).alias("id"), vector(features).alias("values"))

@@ -41,8 +41,7 @@ def _class_counts(classes: DataFrame) -> tuple[int, int]:
 
 
 def _classes(frame: DataFrame, target: str) -> DataFrame:
-    """The class balance, once the target is known to have few enough values for it to be small."""
-    profile.class_sizes(frame, target)
+    profile.require_classes(frame, target)
     return settled(profile.class_balance(frame, target))
 
 

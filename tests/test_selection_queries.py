@@ -15,7 +15,8 @@ def two_sided_t_tail(t: float, freedom: int) -> float:
     """By integrating the density, which is a power of a cosine after substituting t = sqrt(freedom) * tan."""
     angles = np.linspace(math.atan(t / math.sqrt(freedom)), math.pi / 2, 400_001)
     scale = math.exp(math.lgamma((freedom + 1) / 2) - math.lgamma(freedom / 2)) / math.sqrt(math.pi)
-    return 2 * scale * np.trapezoid(np.cos(angles) ** (freedom - 1), angles)
+    fine, coarse = (np.trapezoid(np.cos(grid) ** (freedom - 1), grid) for grid in (angles, angles[::2]))
+    return 2 * scale * (4 * fine - coarse) / 3
 
 
 def test_anova_is_the_pooled_t_test(spark, data_dir):
@@ -30,7 +31,7 @@ def test_anova_is_the_pooled_t_test(spark, data_dir):
         pooled = (len(a) * a.var(ddof=0) + len(b) * b.var(ddof=0)) / freedom
         t = abs(a.mean() - b.mean()) / math.sqrt(pooled * (1 / len(a) + 1 / len(b)))
         assert row.f_score == pytest.approx(t * t, rel=1e-7)
-        assert row.p_value == pytest.approx(two_sided_t_tail(t, freedom), rel=1e-5, abs=0)
+        assert row.p_value == pytest.approx(two_sided_t_tail(t, freedom), rel=1e-7, abs=0)
         assert row.selected == (row.p_value < 0.05)
     assert (np.diff(result.f_score.fillna(-1)) <= 1e-6).all()
 
