@@ -15,6 +15,7 @@ from foldsmith.plans.experiment import Experiment
 from foldsmith.plans.experiment_run import run_experiment
 from foldsmith.plans.prepare import prepare_table
 from foldsmith.plans.profiling import deep_profile, quick_profile
+from foldsmith.runtime import SESSION_SETTINGS
 from foldsmith.sources.reports import Report
 from foldsmith.sources.tables import load
 from foldsmith.stage import Roles
@@ -92,6 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foldsmith").setLevel(logging.INFO)
-    report, summary = _run(SparkSession.builder.appName(f"foldsmith {options.job}").getOrCreate(), options, experiment)
+    spark = SparkSession.builder.appName(f"foldsmith {options.job}").config(map=SESSION_SETTINGS).getOrCreate()
+    report, summary = _run(spark, options, experiment)
     report[summary].show(100, truncate=60)
     print(f"Wrote {', '.join(report.names)} to {report.folder}")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.errors import InvalidDataError
-from foldsmith.functions.columns import column, vector
+from foldsmith.functions.columns import column, numeric_columns, vector
 from foldsmith.functions.draws import KEY_BITS, TRAINING_SEED, random_key, redraw
 from foldsmith.operators.batches import Merge, add, aggregate_batches, to_arrow, to_matrix
 from foldsmith.operators.folds import consecutive_folds
@@ -123,8 +123,9 @@ class Blocks:
         """A table of numeric features. Unsupervised steps may pass one without the target."""
         features = roles.features(frame)
         require_features(features)
-        if unusable := sorted(set(features) - set(roles.numeric(frame))):
-            raise InvalidDataError(f"Features {unusable} are not numeric; clean the table first")
+        needed = [name for name in frame.columns if name in features or name == roles.target]
+        if unusable := sorted(set(needed) - set(numeric_columns(frame, needed))):
+            raise InvalidDataError(f"Columns {unusable} are not numeric; encode them first")
         target = column(roles.target) if roles.target in frame.columns else F.lit(0)
         rows = frame.select(
             vector(features).alias("x"),

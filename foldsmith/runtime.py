@@ -17,6 +17,14 @@ from foldsmith.functions.columns import column
 
 CONCURRENT_JOBS = 8
 
+# Optional settings that suit jobs of many short scans over wide tables; the command line uses them.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``."""

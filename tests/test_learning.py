@@ -87,6 +87,11 @@ def test_only_nonlinear_classifiers_separate_rings(spark, learner, low, high):
     assert low <= np.mean(predictions(spark, learner, rings(0), rings(1)) == rings(1)[1]) <= high
 
 
+def test_kernel_machine_separates_three_classes(spark):
+    training, test = ((x, 2 * np.digitize(np.linalg.norm(x, axis=1), [0.8, 1.6]) - 1) for x, _ in map(rings, (0, 1)))
+    assert np.mean(predictions(spark, SupportVectorClassifier(), training, test) == test[1]) > 0.95
+
+
 def test_linear_machine_finds_the_widest_margin(spark):
     frame = table_of(spark, label=[0, 0, 0, 1, 1], a=[-9.0, -4.0, 1.0, 3.0, 20.0])
     model = SupportVectorClassifier(kernel="linear", c=1000).fit(frame)

@@ -10,6 +10,7 @@ from foldsmith.evaluation.run_log import METRICS
 from foldsmith.queries import streams, streams_sql
 from foldsmith.queries.datasets import FOLD_RESULTS_SCHEMA
 from foldsmith.sources.metric_store import MetricStore
+from foldsmith.streaming.runner import append_once, first_deliveries, parquet_stream
 from tests.helpers import assert_same_rows, physical_plan, run_sql, session_settings
 
 STREAMS = {
@@ -71,3 +72,13 @@ def test_metric_store_keeps_only_the_newest_attempt(spark, tmp_path):
     compact = store.table.compacted(str(tmp_path / "compact"))
     assert spark.read.parquet(compact.folder).count() == 3
     assert_same_rows(MetricStore(spark, compact.folder).read(), store.read())
+
+
+def test_a_horizon_drops_only_rows_that_are_later_still(spark, tmp_path):
+    schema, arrivals = "id bigint, at timestamp", str(tmp_path / "arrivals")
+    for batch in ([(1, 20)], [(2, 21)], [(1, 20), (3, 15), (4, 2)]):
+        rows = [(one, datetime(2024, 1, day)) for one, day in batch]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(arrivals)
+        fresh = first_deliveries(parquet_stream(spark, arrivals, schema), "id", "at", horizon="10 days")
+        delivered = append_once(fresh, str(tmp_path / "job"))
+    assert sorted(row.id for row in delivered.collect()) == [1, 2, 3]
