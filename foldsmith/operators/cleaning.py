@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.errors import InvalidDataError
@@ -11,7 +11,7 @@ from foldsmith.operators.encoding import EncoderModel
 from foldsmith.operators.imputation import Gaps, Imputer, ImputerModel
 from foldsmith.operators.statistics import count_missing
 from foldsmith.operators.validation import require_complete_target
-from foldsmith.runtime import small_table
+from foldsmith.runtime import small_table, stored
 from foldsmith.stage import Fitted
 
 
@@ -32,7 +32,12 @@ class CleanerModel(Fitted):
         typed = replace_columns(frame, self.casts) if self.casts else frame
         return self.encoder.transform(self.imputer.transform(typed))
 
-    def report(self, spark) -> DataFrame:
+    def transform_for_reuse(self, frame: DataFrame) -> DataFrame:
+        """For a result that is scanned several times: if coding shuffles the rows, do that once and store them."""
+        clean = self.transform(frame)
+        return stored(clean) if self.encoder.shuffles else clean
+
+    def report(self, spark: SparkSession) -> DataFrame:
         """One row: the fitted table's shape, its missing cells, and the dropped and encoded columns."""
         counts = (self.gaps.rows, len(self.gaps.missing), len(self.features), sum(self.gaps.missing.values()))
         return small_table(

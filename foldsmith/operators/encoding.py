@@ -119,6 +119,7 @@ class Codebook:
         if self.broadcast:
             joined = rows.join(F.broadcast(entries), same, "left")
         else:
+            # Rows that already have their code need no partner, so they may go to any task.
             whole_row = F.xxhash64(*map(quoted, frame.columns))
             route = F.when(F.col("_known").isNull(), F.xxhash64(column(name))).otherwise(whole_row)
             joined = rows.join(entries, same & (route == F.xxhash64("_category")), "left")
@@ -132,6 +133,11 @@ class EncoderModel(Fitted):
 
     books: dict[str, Codebook]
 
+    @property
+    def shuffles(self) -> bool:
+        """Whether a vocabulary is so large that coding moves the rows."""
+        return any(book.table is not None and not book.broadcast for book in self.books.values())
+
     def _transform(self, frame: DataFrame) -> DataFrame:
         literal = {
             name: F.coalesce(book.known_code(column(name)), F.lit(UNSEEN))

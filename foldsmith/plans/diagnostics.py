@@ -85,7 +85,7 @@ def diagnose(
     }
     frame = load(spark, source, roles)
     cleaner = Cleaner(roles, drop_above=ONLY_EMPTY, gaps_only=True).fit(frame)
-    statistics = Statistics(cleaner.transform(frame), cleaner.features, shape=False)
+    statistics = Statistics(cleaner.transform_for_reuse(frame), cleaner.features, shape=False)
     table = StandardiserModel(statistics.summaries).transform(remove_outliers(statistics))
     predictions = fold_predictions(table, roles, learners, Folding(True, folds, seed, scale=False), training_rows=True)
     report = Report(spark, output, "diagnostics")

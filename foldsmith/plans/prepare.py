@@ -53,7 +53,7 @@ def clean_table(
         cleaner.imputer.dropped,
         list(cleaner.encoder.books),
     )
-    return Prepared(cleaner.transform(frame), frame, cleaner)
+    return Prepared(cleaner.transform_for_reuse(frame), frame, cleaner)
 
 
 def prepare_table(

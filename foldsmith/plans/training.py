@@ -7,9 +7,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.functions.columns import column
 from foldsmith.learning.base import Learner, LearnerModel, Selector
 from foldsmith.operators import cleaning
-from foldsmith.operators.cleaning import Cleaner
+from foldsmith.operators.cleaning import Cleaner, CleanerModel
 from foldsmith.operators.folds import held_out
 from foldsmith.operators.scaling import Standardiser
 from foldsmith.operators.validation import has_infinity
@@ -21,22 +22,23 @@ from foldsmith.stage import Roles
 class Trained:
     """A model with the drops, fills, codes, scaling and selection of its training table."""
 
+    cleaner: CleanerModel
     preparation: PipelineModel
     model: LearnerModel
     log_target: bool
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Prepare and score raw rows. For a logged target, ``prediction`` is on the original scale."""
-        prepared = self.preparation.transform(rows)
+        prepared = self.preparation.transform(self.cleaner.transform(rows))
         return self.model.transform_from_logs(prepared) if self.log_target else self.model.transform(prepared)
 
     def predict_or_reject(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The id and outputs of every row, with ``status`` "scored", or "rejected" if a feature is infinite."""
-        infinite = has_infinity(list(self.preparation.stages[0].imputer.numbers))
+        infinite = has_infinity(list(self.cleaner.imputer.numbers))
         scored = self.predict(rows.where(~infinite))
         outputs = [name for name in ("log_prediction", *self.model.predictor.outputs) if name in scored.columns]
-        rejected = rows.where(infinite).select(id_column, F.lit("rejected").alias("status"))
-        accepted = scored.select(id_column, F.lit("scored").alias("status"), *outputs)
+        rejected = rows.where(infinite).select(column(id_column), F.lit("rejected").alias("status"))
+        accepted = scored.select(column(id_column), F.lit("scored").alias("status"), *outputs)
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -54,8 +56,10 @@ def train(
     if log_target:
         frame = cleaning.log_target(frame, roles.target)
     learned = [replace(stage, roles=roles) for stage in (selector, learner) if stage is not None]
-    *preparation, model = Pipeline(stages=[Cleaner(roles), Standardiser(roles), *learned]).fit(frame).stages
-    return Trained(PipelineModel(preparation), model, log_target)
+    cleaner = Cleaner(roles).fit(frame)
+    pipeline = Pipeline(stages=[Standardiser(roles), *learned])
+    *preparation, model = pipeline.fit(cleaner.transform_for_reuse(frame)).stages
+    return Trained(cleaner, PipelineModel(preparation), model, log_target)
 
 
 def holdout_predictions(table: DataFrame, learner: Learner, share: float = 0.2) -> DataFrame:

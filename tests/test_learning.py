@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldsmith import Roles
 from foldsmith.errors import EmptySelectionError, InvalidDataError, NotFittedError
-from foldsmith.learning import boosting
+from foldsmith.learning import boosting, forest
 from foldsmith.learning.blocks import WHOLE, Blocks
 from foldsmith.learning.boosting import BoostedRegressor
 from foldsmith.learning.clusters import ClusterDistances
@@ -141,13 +141,14 @@ def test_cohorts_fit_as_well_as_sequential_boosting_wherever_the_rows_lie(spark,
     np.testing.assert_allclose(predictions(spark, learner, data, data), found, atol=0.05)
 
 
-def test_forest_ignores_noise_and_is_repeatable(spark):
+def test_forest_ignores_noise_and_does_not_depend_on_layout(spark, monkeypatch):
     training, test = interactions(0), interactions(1)
     model = ForestRegressor(trees=20).fit(matrix_table(spark, *training, partitions=7))
     found = values_of(model.transform(matrix_table(spark, *test)), "prediction")
     importances = to_pandas(model.importances(spark), "place")
     assert brute_force.r_squared(test[1], np.array(found)) > 0.9
     assert importances.importance.sum() == pytest.approx(1) and importances.feature[3] == "x3"
+    monkeypatch.setattr(forest, "CELLS_PER_TASK", 8000)
     np.testing.assert_allclose(predictions(spark, ForestRegressor(trees=20), training, test), found)
 
 
