@@ -129,7 +129,7 @@ def metrics_with_area(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = (
         predictions.groupBy(*keys, F.expr(f"coalesce({number_sql('score')}, {_NO_SCORE}D) AS score"))
         .agg(*cell_counts())
-        .selectExpr("*", f"IF({scored}, fn + tp, 0) AS pos", f"IF({scored}, tn + fp, 0) AS neg")
+        .selectExpr("*", f"IF({scored}, tn + fp, 0) AS neg", f"IF({scored}, fn + tp, 0) AS pos")
     )
     return (
         _accumulate(counts, keys, predictions)

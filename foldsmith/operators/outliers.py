@@ -77,7 +77,7 @@ def outlier_counts(statistics: Statistics, fences: Fences) -> DataFrame:
     """Features ranked by their outliers, with a warning if removing them would cost over 5% of the rows."""
     flags = statistics.frame.select(fences.crossed().alias("flags"))
     cells = flags.selectExpr(
-        "array_position(flags, true) - 1 AS first_position", "posexplode(flags) AS (position, flag)"
+        "array_position(flags, true) - 1 AS first_position", "posexplode_outer(flags) AS (position, flag)"
     )
     tallies = cells.where("flag").groupBy("position").agg(F.count("*"), F.expr("count_if(position = first_position)"))
     found, rows = concurrently(flags.sparkSession, [tallies.collect, lambda: statistics.rows])

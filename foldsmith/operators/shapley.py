@@ -214,7 +214,8 @@ class Explainer:
             frame.select(column(id_column).alias("id"), vector(features).alias("x"))
             .withColumn("explained", explained)
             .selectExpr("id", "x", "explained.*")
-            .selectExpr("*", "posexplode(contributions) AS (position, contribution)")
+            # A plain explode would make Catalyst add a filter on the array, and compute it twice.
+            .selectExpr("*", "posexplode_outer(contributions) AS (position, contribution)")
             .select(
                 F.col("id").alias(id_column),
                 name_at(features).alias("feature"),

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldsmith.runtime import cached
 from foldsmith.sources.csv_lines import read_lines
 from foldsmith.sources.csv_tables import Layout, checked_records
 from foldsmith.sources.reports import Report
@@ -10,25 +9,27 @@ from foldsmith.sources.tables import Source
 
 
 def ingest_csv(spark: SparkSession, source: Source, layout: Layout, output: str) -> Report:
-    """Parse a folder of headed CSV files, or a table of their lines, once and write two tables.
+    """Parse a folder of headed CSV files, or a table of their lines, and write two tables in one pass.
 
     ``accepted`` holds the typed records, with the order of the lines in ``line_id``. ``quarantine`` holds
-    every other line with its file, line number, text and reason.
+    every other line with its file, line number, reason and text.
     """
     lines = source if isinstance(source, DataFrame) else read_lines(spark, source)
-    report = Report(spark, output, "ingest")
     checked = checked_records(lines, layout).selectExpr(
-        *("line_id", "file_name", "line_no", "record"),
+        "line_id",
+        "file_name",
+        "line_no",
         "status AS reason",
         "IF(status = 'ok', NULL, line_text) AS line_text",
+        "record.*",
+        "IF(status = 'ok', 'accepted', 'quarantine') AS part",
     )
-    with cached(checked):
-        report.write(
-            {
-                "accepted": checked.where("reason = 'ok'").select("line_id", "record.*"),
-                "quarantine": checked.where("reason != 'ok'").drop("record"),
-            }
-        )
+    parts = {
+        "accepted": ["line_id", *layout.kept],
+        "quarantine": ["line_id", "file_name", "line_no", "reason", "line_text"],
+    }
+    report = Report(spark, output, "ingest")
+    report.write_parts("lines", checked, "part", parts)
     return report
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldsmith.functions.columns import number_at, vector
+from foldsmith.functions.columns import number_at
 from foldsmith.learning.clusters import ClusterDistances
 from foldsmith.learning.linear import LeastSquares
 from foldsmith.learning.selectors import AnovaSelector, CorrelationSelector, LassoSelector, PrincipalComponents
@@ -59,7 +59,7 @@ def kmeans_distance_features(spark: SparkSession, data_dir: str, k: int = 2) ->
     """Every company's distances to ``k`` cluster centres, and the nearest of them."""
     firms = FIRMS.standardised(spark, data_dir)
     model = ClusterDistances(FIRMS.roles, counts=[k]).fit(firms)
-    measured = firms.select("row_id", model.mapping.distances(vector(model.features)).alias("distances"))
+    measured = model.mapping.measure(firms, model.features)
     nearest = "int(array_position(distances, array_min(distances))) - 1"
     return measured.selectExpr("row_id", f"{nearest} AS cluster", "distances")
 

@@ -73,9 +73,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans are not shuffled."""
+    """Give every core a share of a few small files; larger scans are not shuffled.
+
+    Spark cuts such files into one split per core, but only as many get rows as there are row groups.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, column(key)) if scan.rdd.getNumPartitions() < cores else scan
+    too_few = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, column(key)) if too_few else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

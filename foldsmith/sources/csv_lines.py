@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldsmith.errors import InvalidDataError
@@ -72,18 +72,21 @@ def _number_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _with_fields(lines: DataFrame, missing: tuple[str, ...]) -> DataFrame:
     """Add ``fields`` and ``open_quote``. A quote is special only at the start of a field, and only if closed."""
-    text = F.col("line_text")
-    quoted_field = f"(?s)^{_QUOTED}"
+    text, quoted_field = F.col("line_text"), f"(?s)^{_QUOTED}"
 
-    def unquote(field):
+    def unquoted(field: Column) -> Column:
         inside = F.replace(F.regexp_replace(field, quoted_field, "$1"), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inside).otherwise(field)
 
-    raw = F.when(text.contains('"'), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1))
-    return lines.withColumn("_raw", raw.otherwise(F.split(text, ","))).select(
+    def left_open(field: Column) -> Column:
+        return field.startswith('"') & ~field.rlike(quoted_field)
+
+    with_quotes = F.when(text.contains('"'), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1))
+    fields = F.coalesce(F.transform("_with_quotes", unquoted), F.split(text, ","))
+    return lines.withColumn("_with_quotes", with_quotes).select(
         *lines.columns,
-        F.transform(F.transform("_raw", unquote), lambda field: F.when(~field.isin(*missing), field)).alias("fields"),
-        F.exists("_raw", lambda field: field.startswith('"') & ~field.rlike(quoted_field)).alias("open_quote"),
+        F.transform(fields, lambda field: F.when(~field.isin(*missing), field)).alias("fields"),
+        F.exists("_with_quotes", left_open).eqNullSafe(True).alias("open_quote"),
     )
 
 

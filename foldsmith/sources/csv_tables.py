@@ -59,29 +59,38 @@ def checked_records(lines: DataFrame, layout: Layout) -> DataFrame:
 
     The status is the first that applies of ``malformed``, ``bad_target``, ``infinite`` and ``bad_number``.
     """
-    slots = {name: index for index, name in enumerate(layout.fields)}
-    values = [f"{layout.fields[name].value_sql(f'get(fields, {index})')} AS v{index}" for name, index in slots.items()]
-    parsed = f"array({', '.join(f'v{index} IS NOT NULL' for index in slots.values())})"
-    sizes = [f"abs(v{slots[name]})" for name, field in layout.fields.items() if field == DECIMAL]
-    overflows = f"greatest({', '.join(['0D', '0D', *sizes])}) = double('inf')"
+    kinds = list(layout.fields.values())
+    arrays = {kind: f"values_{number}" for number, kind in enumerate(dict.fromkeys([DECIMAL, *kinds]))}
+    values = {name: f"get({arrays[kind]}, {position})" for position, (name, kind) in enumerate(layout.fields.items())}
+    n_parsed = " + ".join(f"size(array_compact({array}))" for array in arrays.values())
+    overflows = f"exists({arrays[DECIMAL]}, value -> abs(value) <=> double('inf'))"
     infinite = f"{overflows} OR exists(fields, field -> {INFINITY.matches_sql('field')})"
     status = f"""
-        CASE WHEN size(fields) > {len(slots)} OR ({layout.strict_quotes} AND open_quote) THEN 'malformed'
-             WHEN v{slots[layout.target]} IS NULL THEN 'bad_target'
-             WHEN size(array_remove({parsed}, false)) = size(array_compact(fields)) AND NOT {overflows} THEN 'ok'
+        CASE WHEN size(fields) > {len(kinds)} OR ({layout.strict_quotes} AND open_quote) THEN 'malformed'
+             WHEN {values[layout.target]} IS NULL THEN 'bad_target'
+             WHEN {n_parsed} = size(array_compact(fields)) AND NOT {overflows} THEN 'ok'
              WHEN {layout.name_infinities} AND ({infinite}) THEN 'infinite'
              ELSE 'bad_number'
         END AS status
     """
-    record = ", ".join(f"v{slots[name]} AS {quoted(name)}" for name in layout.kept)
+    record = ", ".join(f"{values[name]} AS {quoted(name)}" for name in layout.kept)
     return (
         records(lines)
-        .selectExpr("*", *values)
+        .selectExpr("*", *(f"{_parsed_sql(kind, kinds)} AS {array}" for kind, array in arrays.items()))
         .selectExpr("*", status)
         .selectExpr(*lines.columns, "status", f"IF(status = 'ok', struct({record}), NULL) AS record")
     )
 
 
+def _parsed_sql(kind: Field, kinds: Sequence[Field]) -> str:
+    """An array with the values of all fields of one kind, and null at the other positions.
+
+    One expression per kind, not per column, keeps the generated code small for any number of columns.
+    """
+    positions = ", ".join(["-1", *(str(position) for position, own in enumerate(kinds) if own == kind)])
+    return f"transform(fields, (field, position) -> IF(position IN ({positions}), {kind.value_sql('field')}, NULL))"
+
+
 class ColumnType(NamedTuple):
     """What a scan of all values says about one CSV column."""
 

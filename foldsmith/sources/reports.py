@@ -1,12 +1,12 @@
 """The output of a job: named Parquet tables in a time-stamped folder of their own."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from foldsmith.functions.columns import column
 from foldsmith.runtime import concurrently, fresh_folder
 
 logger = logging.getLogger(__name__)
@@ -18,22 +18,35 @@ class Report:
     def __init__(self, spark: SparkSession, output: str, label: str):
         self.spark = spark
         self.folder = fresh_folder(output, label)
-        self._schemas: dict[str, StructType] = {}
+        self._readers: dict[str, Callable[[], DataFrame]] = {}
 
     @property
     def names(self) -> list[str]:
-        return sorted(self._schemas)
+        return sorted(self._readers)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        """Read a written table back."""
+        return self._readers[name]()
 
     def write(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
         """Write tables side by side. Pass a function for a table that runs jobs while it is being built."""
-        concurrently(self.spark, [partial(self._write_one, name, table) for name, table in tables.items()])
 
-    def _write_one(self, name: str, table: DataFrame | Callable[[], DataFrame]) -> None:
-        frame = table if isinstance(table, DataFrame) else table()
-        frame.write.parquet(f"{self.folder}/{name}")
-        self._schemas[name] = frame.schema
-        logger.info("Wrote %s/%s", self.folder, name)
+        def write_one(name: str, table: DataFrame | Callable[[], DataFrame]) -> None:
+            self._readers[name] = self._save(name, table if isinstance(table, DataFrame) else table())
 
-    def __getitem__(self, name: str) -> DataFrame:
-        """Read a written table back."""
-        return self.spark.read.schema(self._schemas[name]).parquet(f"{self.folder}/{name}")
+        concurrently(self.spark, [partial(write_one, name, table) for name, table in tables.items()])
+
+    def write_parts(self, name: str, frame: DataFrame, by: str, parts: Mapping[str, Sequence[str]]) -> None:
+        """In one pass, write a folder per value of column ``by``; ``parts`` gives each value's own columns."""
+        read_all = self._save(name, frame, by)
+
+        def read_part(value: str) -> DataFrame:
+            return read_all().where(column(by) == value).select(*map(column, parts[value]))
+
+        self._readers |= {value: partial(read_part, value) for value in parts}
+
+    def _save(self, name: str, frame: DataFrame, *partition_by: str) -> Callable[[], DataFrame]:
+        path, schema = f"{self.folder}/{name}", frame.schema
+        frame.write.partitionBy(*partition_by).parquet(path)
+        logger.info("Wrote %s", path)
+        return lambda: self.spark.read.schema(schema).parquet(path)
