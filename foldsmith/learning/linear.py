@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.errors import InvalidDataError
-from foldsmith.functions.columns import double_sql, place, quoted
+from foldsmith.functions.columns import double_sql, evaluated, place, quoted
 from foldsmith.learning.base import CLASS_OUTPUTS, Learner, Predictor, checked, class_outputs
 from foldsmith.learning.blocks import Blocks, Views
 from foldsmith.learning.moments import Moments, class_moments, joint_moments
@@ -35,7 +35,7 @@ class LinearFunction(Predictor):
 
     def score(self, frame: DataFrame, features: Sequence[str]) -> DataFrame:
         terms = [f"{double_sql(weight)} * {quoted(name)}" for name, weight in zip(features, self.coefficients)]
-        summed = frame.withColumn("prediction", F.expr(_sum_sql([double_sql(self.intercept), *terms])))
+        summed = evaluated(frame).withColumn("prediction", F.expr(_sum_sql([double_sql(self.intercept), *terms])))
         return summed.withColumn("prediction", checked(F.col("prediction")))
 
     def importances(self) -> np.ndarray:
@@ -85,6 +85,19 @@ class Discriminant(Predictor):
     def __call__(self, x: np.ndarray) -> dict[str, np.ndarray]:
         return class_outputs(self.classes, np.einsum("ij,kj->ik", x, self.weights) + self.offsets)
 
+    def score(self, frame: DataFrame, features: Sequence[str]) -> DataFrame:
+        """For classes 0 and 1 the log odds are a single sum, which needs no Python on the executors."""
+        if self.classes.tolist() != [0, 1]:
+            return super().score(frame, features)
+        log_odds = LinearFunction(self.weights[1] - self.weights[0], self.offsets[1] - self.offsets[0])
+        negative, positive = (1 / (1 + F.exp(sign * F.col("prediction"))) for sign in (1, -1))
+        outputs = {
+            "prediction": (positive > 0.5).cast("int"),
+            "probability": positive,
+            "posteriors": F.array(negative, positive),
+        }
+        return log_odds.score(frame, features).withColumns(outputs)
+
     def importances(self) -> np.ndarray:
         return np.ptp(self.weights, axis=0)
 

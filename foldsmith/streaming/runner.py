@@ -6,6 +6,8 @@ A job keeps its progress beside its output. Called again with the same folder, i
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,9 +33,16 @@ def first_deliveries(stream: DataFrame, id_column: str, time_column: str, horizo
 
     A ``horizon`` such as "90 days" bounds that state, at the price of dropping rows that are later still.
     """
+
+    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    # Streams have no partial deduplication, so all copies of a much repeated row would go to one task.
+    thinned = stream.mapInArrow(first_in_batch, stream.schema)
     if horizon is None:
-        return stream.dropDuplicates([id_column])
-    return stream.withWatermark(time_column, horizon).dropDuplicates([id_column, time_column])
+        return thinned.dropDuplicates([id_column])
+    return thinned.withWatermark(time_column, horizon).dropDuplicates([id_column, time_column])
 
 
 def utc_day(time_column: str) -> Column:

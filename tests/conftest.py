@@ -10,9 +10,6 @@ from foldsmith.runtime import SESSION_SETTINGS
 from tests.helpers import session_settings
 from tests.rough_tables import write_rough_copy
 
-# Test jobs are too short to repay the optimising compiler.
-SHORT_JOB_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,7 +18,6 @@ def spark():
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", SHORT_JOB_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
