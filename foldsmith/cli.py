@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from foldsmith.errors import InvalidDataError
 from foldsmith.functions.draws import TRAINING_SEED
 from foldsmith.operators.folds import FOLDS
 from foldsmith.operators.outliers import Z_THRESHOLD
@@ -94,6 +95,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foldsmith").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"foldsmith {options.job}").config(map=SESSION_SETTINGS).getOrCreate()
-    report, summary = _run(spark, options, experiment)
+    try:
+        report, summary = _run(spark, options, experiment)
+    except InvalidDataError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     report[summary].show(100, truncate=60)
     print(f"Wrote {', '.join(report.names)} to {report.folder}")

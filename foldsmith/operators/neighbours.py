@@ -233,18 +233,21 @@ def _cells_to_visit(
 
 def _search_other_tile(k: int, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
     """For each visitor, the tile's points that are closer than its current k-th neighbour."""
-    numbers, distances = np.empty((len(visitors), 0), dtype=np.int64), np.empty((len(visitors), 0))
+    numbers, distances = np.empty((0, k), dtype=np.int64), np.empty((0, k))
+    hopeful = np.zeros(len(visitors), dtype=bool)
     if len(visitors) and len(hosts):
         hosts = hosts.sort_by("number")
-        found, distances = _search(to_matrix(visitors["position"]), to_matrix(hosts["position"]), k)
+        queries, targets = to_matrix(visitors["position"]), to_matrix(hosts["position"])
+        # Most visits find nothing, and the single nearest point is far cheaper to find than the k nearest.
+        hopeful = _search(queries, targets, 1)[1][:, 0] < visitors["radius"].to_numpy()
+        found, distances = _search(queries[hopeful], targets, k)
         numbers = hosts["number"].to_numpy()[found]
+    visitors = visitors.filter(hopeful)
     closer = distances < visitors["radius"].to_numpy()[:, None]
-    counts = closer.sum(axis=1)
     return (
         visitors.select(["group", "number"])
-        .append_column("neighbours", _lists(numbers[closer], counts))
-        .append_column("distances", _lists(distances[closer], counts))
-        .filter(pa.array(counts > 0))
+        .append_column("neighbours", _lists(numbers[closer], closer.sum(axis=1)))
+        .append_column("distances", _lists(distances[closer], closer.sum(axis=1)))
     )
 
 

@@ -120,3 +120,9 @@ def test_command_line_runs_on_a_csv_with_awkward_names(spark, export, tmp_path,
     job, *options = arguments.split()
     cli.main([job, export, str(tmp_path / "out"), "--target", "Failed?", *options])
     assert check(written_table(tmp_path / "out", name))
+
+
+def test_command_line_reports_unusable_data_in_one_line(spark, export, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["prepare", export, str(tmp_path / "out"), "--target", "value"])
+    assert "Target 'value' is missing in 34 rows" in capsys.readouterr().err
