@@ -161,10 +161,16 @@ class Blocks:
             yield Blocks(frame, self.width, rows, partitions)
 
     def aggregate(
-        self, views: Views, summarise: Callable[[Hashable, Rows], Any], merge: Merge = add, test: bool = False
+        self,
+        views: Views,
+        summarise: Callable[[Hashable, Rows], Any],
+        merge: Merge = add,
+        test: bool = False,
+        numbers: int | None = None,
     ) -> dict:
         """In one scan, merge for every view what ``summarise`` makes of each block of its rows.
 
+        ``numbers`` is the size of a summary, if that is much more than the square of the width.
         Raises if a view has missing or infinite values, or nothing to train on.
         """
 
@@ -177,7 +183,8 @@ class Blocks:
         def merge_usable(left: Any, right: Any) -> Any:
             return None if left is None else merge(left, right)
 
-        totals = aggregate_batches(self.frame, entries, merge_usable, partitions=self.partitions, keys=len(views))
+        size = 8 * len(views) * (numbers or self.width**2)
+        totals = aggregate_batches(self.frame, entries, merge_usable, partitions=self.partitions, partial_bytes=size)
         if _UNUSABLE in totals:
             raise InvalidDataError("Model input has missing or infinite values")
         if not test and len(totals) < len(views):
@@ -221,7 +228,10 @@ class Blocks:
             weight = weigh(name, rows) if weigh else np.ones(len(rows))
             return best(redraw(rows.key, -size) / weight, weight, rows.x)
 
-        drawn = self.aggregate(views, draw, lambda left, right: best(*map(np.concatenate, zip(left, right))))
+        def merge(left: tuple, right: tuple) -> tuple:
+            return best(*map(np.concatenate, zip(left, right)))
+
+        drawn = self.aggregate(views, draw, merge, numbers=size * self.width)
         return {
             name: (x[:size], np.maximum(1.0, 1 / (weight[:size] * (priority[size] if len(x) > size else np.inf))))
             for name, (priority, weight, x) in drawn.items()

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 # Partial results from more tasks than this are merged in two steps.
 FAN_IN = 64
 
-# At most this many partial results are handed back unmerged, which saves small jobs a stage.
-DIRECT_PARTIALS = 256
+# Partial results up to this total size are handed back unmerged, which saves small jobs a stage.
+DIRECT_BYTES = 48 * 1024 * 1024
 
 Entries = Iterable[tuple[Hashable, Any]]
 Merge = Callable[[Any, Any], Any]
@@ -56,16 +56,17 @@ def aggregate_batches(
     merge: Merge = add,
     finish: Callable[[Hashable, Any], Any] | None = None,
     partitions: int | None = None,
-    keys: int = 1,
+    partial_bytes: int = 0,
     colocated: bool = False,
 ) -> dict:
     """Merge by key what ``summarise`` yields for each batch.
 
     Values are plain tuples, dicts and arrays that do not grow with the rows.
 
-    Partial results are merged in one or two shuffles, unless the ``keys`` and the ``partitions`` that feed
-    each are known to be few. ``finish`` shrinks each merged value on the executors. If the rows behind every
-    value that it changes are ``colocated`` in one partition, it runs right there, before any shuffle.
+    Partial results are merged in one or two shuffles, unless the ``partitions`` that feed a key are known to
+    be few and what each sends (about ``partial_bytes``) is small. ``finish`` shrinks each merged value on the
+    executors. If the rows behind every value that it changes are ``colocated`` in one partition, it runs right
+    there, before any shuffle.
     """
     at_once, finish = (finish, None) if colocated else (None, finish)
     cores = frame.sparkSession.sparkContext.defaultParallelism
@@ -78,7 +79,7 @@ def aggregate_batches(
     partials = frame.mapInArrow(partial(_summarise_partition, summarise, merge, at_once), _PARTIALS)
     if sources > FAN_IN:
         partials = merged_by(partials, F.col("source") % math.isqrt(sources), None)
-    few = partitions is not None and partitions <= min(FAN_IN, DIRECT_PARTIALS // keys)
+    few = partitions is not None and partitions <= FAN_IN and partitions * partial_bytes <= DIRECT_BYTES
     if finish or not few:
         partials = merged_by(partials, F.lit(0), finish)
     return _merged((pickle.loads(value.as_buffer()) for value in partials.toArrow()["value"]), merge)
