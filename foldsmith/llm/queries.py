@@ -7,11 +7,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.llm.decontamination import find_contamination
+from foldsmith.llm.embedding_dedup import near_duplicate_vectors
+from foldsmith.llm.jaccard_join import jaccard_join
 from foldsmith.llm.language import LanguageIdentifier
+from foldsmith.llm.paragraph_dedup import remove_repeated_paragraphs
 from foldsmith.llm.piece_codec import encode_verified
 from foldsmith.llm.pii import find_pii
 from foldsmith.llm.pii_parsers import BASE_KINDS
 from foldsmith.llm.quality import QualityClassifier, QualityModel
+from foldsmith.llm.suffix_dedup import remove_repeats
 from foldsmith.llm.token_counts import count_tokens
 from foldsmith.llm.vocabulary import tokenizer_file
 from foldsmith.runtime import spread
@@ -80,3 +85,41 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 50-byte string stays only in the first document that has it."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain a benchmark item, one row for each such item."""
+    return find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join(read_documents(spark, data_dir))
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the paragraphs and passages that earlier documents hold, and what it lost."""
+    return remove_repeated_paragraphs(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("text")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "spans",
+        "text",
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of near copies of every embedding, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
