@@ -19,6 +19,10 @@ from foldsmith.llm.ngram_features import bag, character_ngrams, code_points, des
 from foldsmith.llm.shingles import split_words
 from foldsmith.llm.training_sample import labelled_sample
 
+# Starting AdaGrad above zero keeps features that are seen once from memorising their document.
+INITIAL_SQUARED_GRADIENT = 0.01
+NEGLIGIBLE_ERROR = 1e-3
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -28,7 +32,8 @@ class QualityClassifier:
     dimensions: int = 8
     character_sizes: tuple[int, ...] = (2, 4)
     steps: int = 16_000
-    learning_rate: float = 0.2
+    embedding_rate: float = 30.0
+    output_rate: float = 0.01
     sample_rows: int = 4_000
     sample_bytes: int = 32 << 20
     seed: int = 0
@@ -59,22 +64,25 @@ class QualityClassifier:
     def _descend(self, bags: list[tuple[np.ndarray, np.ndarray]], classes: list[int]) -> "QualityModel":
         """Stochastic gradient descent on the cross-entropy, one document per step.
 
-        A step on the embeddings is divided by the squared norm of the document's feature shares, so that it moves
-        the average of a long document as far as that of a short one.
+        Features differ in frequency by orders of magnitude, so each embedding's step is scaled as in AdaGrad.
         """
         random = np.random.default_rng(self.seed)
         embeddings = np.zeros(((1 << self.bucket_bits) + 1, self.dimensions), np.float32)
+        squares = np.full(len(embeddings), INITIAL_SQUARED_GRADIENT, np.float32)
         output = random.normal(0, self.dimensions**-0.5, (self.dimensions, 2)).astype(np.float32)
         bias = np.zeros(2, np.float32)
-        for example, rate in descent_schedule(len(bags), self.steps, self.learning_rate, random):
+        for example, decay in descent_schedule(len(bags), self.steps, 1.0, random):
             rows, counts = bags[example]
             shares, vectors = counts / counts.sum(), embeddings.take(rows, axis=0)
             average = shares @ vectors
             error = softmax(average @ output + bias)
             error[classes[example]] -= 1
-            embeddings[rows] = vectors - np.outer(shares / (shares @ shares), rate * output @ error)
-            output -= rate * np.outer(average, error) / max(average @ average, 1)
-            bias -= rate * error
+            if abs(error[0]) > NEGLIGIBLE_ERROR:
+                gradient = output @ error
+                squares[rows] = seen = squares.take(rows) + np.square(shares) * (gradient @ gradient)
+                embeddings[rows] = vectors - np.outer(shares / np.sqrt(seen), decay * self.embedding_rate * gradient)
+                output -= decay * self.output_rate * np.outer(average, error)
+                bias -= decay * self.output_rate * error
         return QualityModel(self, embeddings, output, bias)
 
 
