@@ -11,3 +11,7 @@ class EmptySelectionError(InvalidDataError):
 
 class NotFittedError(RuntimeError):
     """A stage was asked to transform rows before it had learned anything."""
+
+
+class ConvergenceWarning(RuntimeWarning):
+    """An iterative fit reached its limit of steps before its tolerance, and returns what it had by then."""

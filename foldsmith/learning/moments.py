@@ -23,7 +23,7 @@ class Moments(NamedTuple):
         return self.scatter / self.n
 
 
-def _of(x: np.ndarray) -> tuple:
+def moments_of(x: np.ndarray) -> tuple:
     centred = x - x[0]
     shift = centred.mean(axis=0)
     centred -= shift
@@ -43,13 +43,13 @@ def pooled(classes: dict[int, Moments]) -> Moments:
 
 
 def feature_moments(blocks: Blocks, views: Views) -> dict[Hashable, Moments]:
-    merged = blocks.aggregate(views, lambda _, rows: _of(rows.x), merge_moments)
+    merged = blocks.aggregate(views, lambda _, rows: moments_of(rows.x), merge_moments)
     return {name: Moments(*own) for name, own in merged.items()}
 
 
 def joint_moments(blocks: Blocks, views: Views) -> dict[Hashable, Moments]:
     """Moments of the features with the target as the last column."""
-    merged = blocks.aggregate(views, lambda _, rows: _of(np.column_stack([rows.x, rows.y])), merge_moments)
+    merged = blocks.aggregate(views, lambda _, rows: moments_of(np.column_stack([rows.x, rows.y])), merge_moments)
     return {name: Moments(*own) for name, own in merged.items()}
 
 
@@ -57,7 +57,7 @@ def class_moments(blocks: Blocks, views: Views) -> dict[Hashable, dict[int, Mome
     """Moments of the features within each class, in the order of the labels."""
 
     def per_class(_: Hashable, rows: Rows) -> dict:
-        return {label: _of(rows.x[rows.y == label]) for label in np.unique(rows.y)[: MAX_CLASSES + 1].tolist()}
+        return {label: moments_of(rows.x[rows.y == label]) for label in np.unique(rows.y)[: MAX_CLASSES + 1].tolist()}
 
     def merge(left: dict, right: dict) -> dict:
         both = left | right | {label: merge_moments(left[label], right[label]) for label in left.keys() & right}

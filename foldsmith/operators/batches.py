@@ -15,10 +15,12 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Partial results from more tasks than this are merged in two steps.
+from foldsmith.runtime import materialise
+
+# One task merges at most this many partial results of a key.
 FAN_IN = 64
 
 # Partial results up to this total size are handed back unmerged, which saves small jobs a stage.
@@ -63,25 +65,28 @@ def aggregate_batches(
 
     Values are plain tuples, dicts and arrays that do not grow with the rows.
 
-    Partial results are merged in one or two shuffles, unless the ``partitions`` that feed a key are known to
-    be few and what each sends (about ``partial_bytes``) is small. ``finish`` shrinks each merged value on the
-    executors. If the rows behind every value that it changes are ``colocated`` in one partition, it runs right
-    there, before any shuffle.
+    Partial results are merged ``FAN_IN`` at a time, in as many shuffles as the ``partitions`` that feed a key
+    need; if the caller does not know their number, it is measured. The last shuffle is saved if what each sends
+    (about ``partial_bytes``) is known to be small. ``finish`` shrinks each merged value on the executors. If the
+    rows behind every value that it changes are ``colocated`` in one partition, it runs right there.
     """
     at_once, finish = (finish, None) if colocated else (None, finish)
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    sources = partitions or cores
 
-    def merged_by(partials: DataFrame, lane: Column, finish: Callable | None) -> DataFrame:
-        gathered = partials.repartition(cores, "key", lane).sortWithinPartitions("key", "source")
-        return gathered.mapInArrow(partial(_merge_sorted, merge, finish), _PARTIALS)
+    def merged(partials: DataFrame, lanes: int, finish: Callable | None) -> DataFrame:
+        gathered = partials.repartition(max(cores, lanes), "key", F.expr(f"source DIV {FAN_IN}"))
+        in_order = gathered.sortWithinPartitions("key", "source")
+        return in_order.mapInArrow(partial(_merge_sorted, merge, finish, FAN_IN), _PARTIALS)
 
     partials = frame.mapInArrow(partial(_summarise_partition, summarise, merge, at_once), _PARTIALS)
-    if sources > FAN_IN:
-        partials = merged_by(partials, F.col("source") % math.isqrt(sources), None)
-    few = partitions is not None and partitions <= FAN_IN and partitions * partial_bytes <= DIRECT_BYTES
-    if finish or not few:
-        partials = merged_by(partials, F.lit(0), finish)
+    if partitions is None:
+        partials = materialise(partials)
+    sources = partitions or partials.rdd.getNumPartitions()
+    while sources > FAN_IN:
+        sources = math.ceil(sources / FAN_IN)
+        partials = merged(partials, sources, None)
+    if finish or (sources > 1 and not 0 < sources * partial_bytes <= DIRECT_BYTES):
+        partials = merged(partials, 1, finish)
     return _merged((pickle.loads(value.as_buffer()) for value in partials.toArrow()["value"]), merge)
 
 
@@ -92,13 +97,13 @@ def _merged(entries: Entries, merge: Merge) -> dict:
     return totals
 
 
-def _packed(totals: dict, finish: Callable | None) -> pa.RecordBatch:
+def _packed(totals: dict, finish: Callable | None, source: int) -> pa.RecordBatch:
     if finish:
         totals = {key: finish(key, value) for key, value in totals.items()}
     return pa.record_batch(
         {
             "key": pa.array([repr(key).encode() for key in totals], pa.binary()),
-            "source": pa.array([TaskContext.get().partitionId()] * len(totals), pa.int32()),
+            "source": pa.array([source] * len(totals), pa.int32()),
             "value": pa.array([pickle.dumps(entry) for entry in totals.items()], pa.binary()),
         }
     )
@@ -108,11 +113,11 @@ def _summarise_partition(
     summarise: Callable, merge: Merge, finish: Callable | None, batches: Iterator
 ) -> Iterator[pa.RecordBatch]:
     entries = (entry for batch in batches if batch.num_rows for entry in summarise(batch))
-    yield _packed(_merged(entries, merge), finish)
+    yield _packed(_merged(entries, merge), finish, TaskContext.get().partitionId())
 
 
-def _merge_sorted(merge: Merge, finish: Callable | None, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    """Merge one key at a time, in the order of the source tasks, so that sums are repeatable."""
-    rows = ((key.as_py(), value) for batch in batches for key, value in zip(batch["key"], batch["value"]))
-    for _, group in groupby(rows, operator.itemgetter(0)):
-        yield _packed(_merged((pickle.loads(value.as_buffer()) for _, value in group), merge), finish)
+def _merge_sorted(merge: Merge, finish: Callable | None, fan_in: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    """Merge one key and lane at a time, in the order of the source tasks, so that sums are repeatable."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for (_, lane), group in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py() // fan_in)):
+        yield _packed(_merged((pickle.loads(value.as_buffer()) for _, _, value in group), merge), finish, lane)

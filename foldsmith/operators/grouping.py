@@ -33,15 +33,15 @@ def with_group_values(
     group = [column(key) for key in keys]
     figures = materialise(frame.groupBy(*group).agg(*aggregates).where(having))
     if figures.count() <= BROADCAST_GROUPS:
-        return _joined(frame, F.broadcast(figures), keys)
+        return joined_null_safe(frame, F.broadcast(figures), keys)
 
     salt = F.pmod(F.xxhash64(F.shiftright(column(id_column), IDS_PER_SALT_BITS)), F.lit(SALTS))
     salted = frame.withColumn("_salt", salt)
-    pieces = _joined(salted.select(*group, "_salt").distinct(), figures, keys)
-    return _joined(salted, pieces, [*keys, "_salt"]).drop("_salt")
+    pieces = joined_null_safe(salted.select(*group, "_salt").distinct(), figures, keys)
+    return joined_null_safe(salted, pieces, [*keys, "_salt"]).drop("_salt")
 
 
-def _joined(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def joined_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which null keys match."""
     aliases = {key: f"_right_{index}" for index, key in enumerate(keys)}
     same = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -1,5 +1,7 @@
 """Session-level helpers: shared storage, caching, small tables and concurrent jobs."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -27,13 +29,17 @@ SESSION_SETTINGS = {
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``."""
+    """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
+
+    Only a session that runs in one process may leave that unset. It gets a folder that goes when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="foldsmith-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -62,6 +68,20 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, on any file system that Spark reaches."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or ()]
+
+
+def parquet_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The table in ``folder``, which has no rows if nothing was written there yet."""
+    if matching_paths(spark, folder):
+        return spark.read.schema(schema).parquet(folder).select(*map(column, schema.names))
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in executor memory or on their disks for the length of a ``with`` block."""

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -53,6 +54,11 @@ def session_settings(spark: SparkSession, settings: dict):
             spark.conf.set(key, value)
 
 
+def pretend_cores(monkeypatch, cores: int) -> None:
+    """Make the library plan as for a cluster with so many cores."""
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+
+
 def matrix_table(spark: SparkSession, x: np.ndarray, y: np.ndarray, partitions: int = 3) -> DataFrame:
     """Columns ``row_id``, ``label`` and ``x0``, ``x1``, and so on."""
     features = {f"x{index}": values for index, values in enumerate(x.T)}

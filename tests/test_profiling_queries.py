@@ -28,7 +28,9 @@ def test_sketched_profile_is_within_its_error(spark, data_dir):
     assert sorted(result.feature) == sorted(FIRMS.features)
     for row in result.itertuples():
         values = firms[row.feature].dropna()
-        np.testing.assert_equal((row.n, row.min_value, row.max_value), (len(values), values.min(), values.max()))
+        assert (row.n, row.min_value, row.max_value) == pytest.approx(
+            (len(values), values.min(), values.max()), rel=0, abs=0, nan_ok=True
+        )
         assert abs(row.n_distinct - values.nunique()) <= 0.03 * values.nunique()
         for share, quartile in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             assert (values < quartile).sum() <= (share + 0.001) * row.n + 1
