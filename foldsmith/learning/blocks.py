@@ -6,6 +6,8 @@ from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -23,7 +25,9 @@ from foldsmith.runtime import cached
 from foldsmith.stage import Roles
 
 PARTITION_BYTES = 96 * 1024 * 1024
-MIN_PARTITION_ROWS = 500
+
+# A table has enough blocks to keep them within ``BLOCK_ROWS``, and ``MIN_BLOCKS`` unless they would be tiny.
+BLOCK_ROWS, MIN_BLOCK_ROWS, MIN_BLOCKS = 16_384, 500, 8
 
 # The folds within a training set by which selectors tune themselves.
 INNER_FOLDS = 5
@@ -99,8 +103,16 @@ def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"block": [pickle.dumps(_arrays(batch))]})
+    """One pickled block for each run of rows with the same ``block``, wherever Arrow cut the batches."""
+
+    def stretches() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            numbers, starts, lengths = np.unique(batch["block"], return_index=True, return_counts=True)
+            for number, start, length in zip(numbers, starts, lengths):
+                yield number, batch.slice(start, length).drop_columns("block")
+
+    for _, own in groupby(stretches(), itemgetter(0)):
+        yield pa.record_batch({"block": [pickle.dumps(_arrays(pa.concat_batches([rows for _, rows in own])))]})
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[Rows]:
@@ -146,17 +158,19 @@ class Blocks:
     def packed(self) -> Iterator["Blocks"]:
         """Shuffle the rows once and cache them as ready matrices, for fits that scan them many times.
 
-        Partitions hold consecutive ranges of the random key in sorted order. Every block is therefore a
-        random sample of the table, and a lost partition is rebuilt exactly as it was.
+        A block holds one range of the random key in sorted order, and the ranges depend on the number of rows
+        alone. Every block is therefore a random sample of the table, the same on any cluster and after any retry.
         """
         if self.partitions:
             yield self
             return
         rows = self.frame.count() if self.rows is None else self.rows
         cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(cores, rows // MIN_PARTITION_ROWS), math.ceil(rows * self.width * 8 / PARTITION_BYTES))
-        home = F.floor(F.col("key") / float(2**KEY_BITS) * partitions).cast("int")
-        shuffled = self.frame.repartitionById(partitions, home).sortWithinPartitions("key", "id")
+        blocks = max(1, min(MIN_BLOCKS, rows // MIN_BLOCK_ROWS), math.ceil(rows / BLOCK_ROWS))
+        partitions = min(blocks, max(cores, math.ceil(rows * self.width * 8 / PARTITION_BYTES)))
+        numbered = self.frame.withColumn("block", F.floor(F.col("key") / float(2**KEY_BITS) * blocks))
+        home = F.expr(f"int(block * {partitions} DIV {blocks})")
+        shuffled = numbered.repartitionById(partitions, home).sortWithinPartitions("key", "id")
         with cached(shuffled.mapInArrow(_pack, "block binary")) as frame:
             yield Blocks(frame, self.width, rows, partitions)
 
@@ -212,27 +226,21 @@ class Blocks:
         return self.flat_map({"view": view}, emit, "id bigint, label double, x array<double>", test)
 
     def sample(
-        self, views: Views, size: int, weigh: Callable[[Hashable, Rows], np.ndarray] | None = None
-    ) -> dict[Hashable, tuple[np.ndarray, np.ndarray]]:
-        """At most ``size`` feature vectors per view, to start centres, kernel landmarks or bin edges from.
+        self, views: Views, size: int, weigh: Callable[[Hashable, Rows], np.ndarray], draw_no: int = 0
+    ) -> dict[Hashable, np.ndarray]:
+        """At most ``size`` feature vectors per view, to take centres or kernel landmarks from.
 
-        This is priority sampling: rows are drawn in proportion to ``weigh``, and each comes with the number
-        of rows it stands for.
+        This is priority sampling: rows are drawn in proportion to ``weigh``, afresh for each ``draw_no``.
         """
 
-        def best(priority: np.ndarray, weight: np.ndarray, x: np.ndarray) -> tuple:
-            order = np.argsort(priority, kind="stable")[: size + 1]
-            return priority[order], weight[order], x[order]
+        def best(priority: np.ndarray, x: np.ndarray) -> tuple:
+            order = np.argsort(priority, kind="stable")[:size]
+            return priority[order], x[order]
 
         def draw(name: Hashable, rows: Rows) -> tuple:
-            weight = weigh(name, rows) if weigh else np.ones(len(rows))
-            return best(redraw(rows.key, -size) / weight, weight, rows.x)
+            return best(redraw(rows.key, -size - draw_no) / np.maximum(weigh(name, rows), 1e-300), rows.x)
 
         def merge(left: tuple, right: tuple) -> tuple:
             return best(*map(np.concatenate, zip(left, right)))
 
-        drawn = self.aggregate(views, draw, merge, numbers=size * self.width)
-        return {
-            name: (x[:size], np.maximum(1.0, 1 / (weight[:size] * (priority[size] if len(x) > size else np.inf))))
-            for name, (priority, weight, x) in drawn.items()
-        }
+        return {name: x for name, (_, x) in self.aggregate(views, draw, merge, numbers=size * self.width).items()}
