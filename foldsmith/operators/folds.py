@@ -18,14 +18,17 @@ def shuffled_folds(
     folds: int = FOLDS,
     seed: int = TRAINING_SEED,
     stratify_by: str | None = None,
+    inner_folds: int | None = None,
 ) -> DataFrame:
     """Add ``fold`` by dealing the shuffled rows out in turn, one class after the other.
 
     Fold sizes differ by at most 1, overall and within each class. The deal depends only on the seed, the
-    ids and the classes.
+    ids and the classes. With ``inner_folds``, each fold's rows are dealt out again in the same way, as ``inner``.
     """
     _require_folds(folds)
     ranked = shuffled_rank(frame, id_column, seed, stratum=column(stratify_by) if stratify_by else None)
+    if inner_folds:
+        ranked = ranked.withColumn("inner", F.expr(f"int((_rank DIV {folds} + _rank % {folds}) % {inner_folds}) + 1"))
     return ranked.withColumn("fold", (F.col("_rank") % folds + 1).cast("int")).drop("_rank")
 
 
@@ -40,12 +43,6 @@ def consecutive_folds(
     return ranked.withColumn(name, fold).drop("_row", "_row_running", "_row_total")
 
 
-def hashed_fold(key: Column, folds: int = FOLDS, seed: int = TRAINING_SEED) -> Column:
-    """A fold that needs no shuffle, for when sizes need to be equal only on average."""
-    _require_folds(folds)
-    return (F.floor(uniform(seed, "fold", key) * folds) + 1).cast("int")
-
-
 def held_out(id_column: str, share: float = 0.2, seed: int = TRAINING_SEED) -> Column:
     """True for about ``share`` of the rows, chosen at random but repeatably."""
     return uniform(seed, "holdout", column(id_column)) < share

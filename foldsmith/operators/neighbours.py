@@ -1,10 +1,12 @@
 """Nearest neighbours within groups of points, without pairing up their rows.
 
-Space is divided into cells around k-means centres, and a cell into tiles of bounded size, so that even a
-mass of identical points is spread out. Each point first searches its own tile, which bounds the distance to
-its k-th neighbour. It then visits only the tiles of cells that could hold something closer. The exact search
-visits all of those; in many dimensions that can be most cells. The approximate search visits just the
-``probes`` nearest. Cells and their size then grow together, so the work per point grows with the root of n.
+In many dimensions no index prunes much, so the exact search compares all points, a pair of blocks per task. Blocks
+are as large as a task's memory allows, and only each point's k best ids and distances leave a task.
+
+The approximate search divides space into cells around k-means centres, and a cell into tiles of bounded size, so
+that even a mass of identical points is spread out. Each point first searches its own tile, which bounds the
+distance to its k-th neighbour, and then visits those of its nearest cells that could hold something closer. How
+many cells it takes to meet the tolerance is measured first, by an exact search for a fixed number of points.
 """
 
 import math
@@ -20,7 +22,10 @@ from pyspark.sql import functions as F
 from foldsmith.operators.batches import aggregate_batches, to_arrow, to_matrix
 from foldsmith.runtime import materialise
 
-PROBES = 8
+BLOCK_BYTES = 64 * 1024 * 1024
+MIN_BLOCK_ROWS, MIN_BLOCKS = 512, 4
+TRIAL_POINTS = 512
+TRIAL_SUCCESS = 0.97
 TILE_ROWS, MAX_TILE_ROWS = 4096, 262_144
 CELL_ROWS = 1024
 MAX_CELLS = 65_536
@@ -37,35 +42,50 @@ _FOUND = "neighbours array<bigint>, distances array<double>"
 _ROUTES = "radius double, visits array<bigint>, first_route bigint, last_route bigint"
 
 
-def nearest_neighbours(points: DataFrame, sizes: Mapping[int, int], k: int, probes: int | None = None) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, sizes: Mapping[int, int], k: int, tolerance: float | None = None
+) -> DataFrame:
     """``(group, number, slot, neighbour)``: each point's k nearest others, with ``slot`` 0 the nearest.
 
     ``points`` has the columns ``group``, ``position`` and ``number``, which counts each group's points from 0
     in random order. It is read several times. ``sizes`` gives the groups' sizes, all above k.
+
+    With a ``tolerance``, about ``TRIAL_SUCCESS`` of the neighbours, or more, lie within that many times the
+    distance of the true k-th neighbour. Without one the search is exact.
     """
     points = points.select("group", "number", "position")
-    if max(sizes.values()) <= TILE_ROWS:
-        schema = "group int, number bigint, neighbours array<bigint>"
-        found = _grouped(points, 0, "group").applyInArrow(lambda group: _search_group(k, group), schema)
-        return found.selectExpr("group", "number", "posexplode(neighbours) AS (slot, neighbour)")
-
-    cells = _divide(points, sizes, probes)
-    tiled = points.mapInArrow(partial(_assign, cells), f"{_POINT}, cell bigint, tile bigint")
-    tiles = _grouped(tiled, sum(int(own.tiles.sum()) for own in cells.values()), "group", "tile")
-    searched = materialise(
-        tiles.applyInArrow(lambda tile: _search_own_tile(cells, k, probes, tile), f"{_POINT}, {_FOUND}, {_ROUTES}")
-    )
-    visited = _visit(searched, sum(int(own.tiles @ own.lanes) for own in cells.values()), k)
+    exact = tolerance is None or max(sizes.values()) <= TILE_ROWS
+    found = _search_block_pairs(points, sizes, k) if exact else _search_cells(points, sizes, k, tolerance)
     nearest_first = Window.partitionBy("group", "number").orderBy("distance", "neighbour")
     return (
-        visited.unionByName(searched.select(visited.columns))
-        .selectExpr("group", "number", "inline(arrays_zip(neighbours, distances)) AS (neighbour, distance)")
+        found.selectExpr("group", "number", "inline(arrays_zip(neighbours, distances)) AS (neighbour, distance)")
         .withColumn("place", F.row_number().over(nearest_first))
         .where(F.col("place") <= k)
         .selectExpr("group", "number", "place - 1 AS slot", "neighbour")
     )
 
 
+def _search_block_pairs(points: DataFrame, sizes: Mapping[int, int], k: int) -> DataFrame:
+    largest, width = max(sizes.values()), len(points.first().position)
+    blocks = max(math.ceil(largest * width * 8 / BLOCK_BYTES), min(MIN_BLOCKS, largest // MIN_BLOCK_ROWS))
+    seats = points.selectExpr("*", f"number % {blocks} AS block", f"explode(sequence(0L, {blocks - 1})) AS other")
+    seats = seats.selectExpr("*", f"least(block, other) * {blocks} + greatest(block, other) AS pair")
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, len(sizes) * math.comb(blocks, 2))
+    pairs = seats.repartition(tasks, "group", "pair").groupBy("group", "pair")
+    return pairs.applyInArrow(lambda pair: _search_pair(k, pair), f"group int, number bigint, {_FOUND}")
+
+
+def _search_cells(points: DataFrame, sizes: Mapping[int, int], k: int, tolerance: float) -> DataFrame:
+    cells = _divide(points, sizes, k, tolerance)
+    tiled = points.mapInArrow(partial(_assign, cells), f"{_POINT}, cell bigint, tile bigint")
+    tiles = _grouped(tiled, sum(int(own.tiles.sum()) for own in cells.values()), "group", "tile")
+    searched = materialise(
+        tiles.applyInArrow(lambda tile: _search_own_tile(cells, k, tile), f"{_POINT}, {_FOUND}, {_ROUTES}")
+    )
+    visited = _visit(searched, sum(int(own.tiles @ own.lanes) for own in cells.values()), k)
+    return visited.unionByName(searched.select(visited.columns))
+
+
 def _grouped(frame: DataFrame, groups: int, *keys: str) -> GroupedData:
     """Partitioned by the work in the groups; going by their bytes, Spark would use too few tasks."""
     tasks = max(frame.sparkSession.sparkContext.defaultParallelism, groups // GROUPS_PER_TASK)
@@ -86,17 +106,18 @@ def _visit(searched: DataFrame, routes: int, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Cells:
-    """One group's centres, with the number of tiles per cell and of lanes per tile."""
+    """One group's centres, with the number of tiles per cell, of lanes per tile and of cells that a point probes."""
 
     centres: np.ndarray
     tiles: np.ndarray
     lanes: np.ndarray
+    probes: int
 
     @classmethod
-    def sized(cls, centres: np.ndarray, members: np.ndarray, visitors: np.ndarray) -> "_Cells":
+    def sized(cls, centres: np.ndarray, members: np.ndarray, visitors: np.ndarray, probes: int) -> "_Cells":
         """Tiles hold two average cells, so that a visitor is seldom copied more than once per cell."""
         tile_rows = int(np.clip(2 * members.mean(), TILE_ROWS, MAX_TILE_ROWS))
-        return cls(centres, members // tile_rows + 1, visitors // max(VISITORS_PER_TASK, tile_rows) + 1)
+        return cls(centres, members // tile_rows + 1, visitors // max(VISITORS_PER_TASK, tile_rows) + 1, probes)
 
     @property
     def first_tile(self) -> np.ndarray:
@@ -144,7 +165,7 @@ def _by_group(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch, np.n
         yield group, own, to_matrix(own["position"])
 
 
-def _divide(points: DataFrame, sizes: Mapping[int, int], probes: int | None) -> dict[int, _Cells]:
+def _divide(points: DataFrame, sizes: Mapping[int, int], k: int, tolerance: float) -> dict[int, _Cells]:
     """Place each group's centres by a few k-means steps, then count each cell's points and likely visitors."""
     wanted = [F.when(F.col("group") == group, _cell_count(n)) for group, n in sizes.items()]
     first = points.where(F.col("number") < F.coalesce(*wanted)).toArrow().combine_chunks().to_batches()[0]
@@ -158,18 +179,51 @@ def _divide(points: DataFrame, sizes: Mapping[int, int], probes: int | None) ->
 
     def cell_loads(batch: pa.RecordBatch) -> Iterator:
         for group, _, x in _by_group(batch):
-            own = centres[group]
-            yield group, tuple(np.bincount(_closest(x, own, n).ravel(), minlength=len(own)) for n in (1, probes or 1))
+            own, counts = centres[group], (1, probes[group])
+            yield group, tuple(np.bincount(_closest(x, own, n).ravel(), minlength=len(own)) for n in counts)
 
     for _ in range(CENTRE_REFINEMENTS):
         filled = {group: sums[sums[:, -1] > 0] for group, sums in aggregate_batches(points, cell_sums).items()}
         centres = {group: sums[:, :-1] / sums[:, -1:] for group, sums in filled.items()}
+    probes = _probes_needed(points, centres, k, tolerance)
     return {
-        group: _Cells.sized(centres[group], members, visitors if probes else np.full_like(visitors, sizes[group]))
+        group: _Cells.sized(centres[group], members, visitors, probes[group])
         for group, (members, visitors) in aggregate_batches(points, cell_loads).items()
     }
 
 
+def _probes_needed(points: DataFrame, centres: dict[int, np.ndarray], k: int, tolerance: float) -> dict[int, int]:
+    """In how few of their nearest cells the trial points find enough others within the tolerance."""
+    first = points.where(F.col("number") < TRIAL_POINTS).toArrow().sort_by("number").combine_chunks().to_batches()[0]
+    trials = {group: x for group, _, x in _by_group(first)}
+    choices = np.unique(np.geomspace(2, MAX_CELLS, 61).round().astype(int))
+
+    def nearest(batch: pa.RecordBatch) -> Iterator:
+        return ((group, _search(trials[group], x, k + 1)[1]) for group, _, x in _by_group(batch))
+
+    found = aggregate_batches(points, nearest, lambda left, right: np.sort(np.hstack([left, right]))[:, : k + 1])
+    reaches = {group: np.square(tolerance * distances[:, -1:]) for group, distances in found.items()}
+
+    def within_reach(batch: pa.RecordBatch) -> Iterator:
+        for group, _, x in _by_group(batch):
+            own, cell = trials[group], _closest(x, centres[group], 1)[:, 0]
+            offsets = np.square(own - x.mean(axis=0)).sum(axis=1, keepdims=True) * (1 - 1e-12)
+            counts = np.zeros((len(own), len(choices)), np.int64)
+            for rows, squared in _squared_distances(own, x):
+                close = squared + offsets[rows] <= reaches[group][rows]
+                for trial in np.flatnonzero(close.any(axis=1)):
+                    to_cells = np.linalg.norm(centres[group] - own[rows][trial], axis=1)
+                    ranks = np.searchsorted(np.sort(to_cells), to_cells[cell[close[trial]]], "right")
+                    counts[rows][trial] += np.bincount(np.searchsorted(choices, ranks), minlength=len(choices))
+            yield group, counts
+
+    def fewest(counts: np.ndarray) -> int:
+        others = np.clip(np.cumsum(counts, axis=1) - 1, 0, k)
+        return int(choices[min(np.searchsorted(others.mean(axis=0), TRIAL_SUCCESS * k), len(choices) - 1)])
+
+    return {group: fewest(counts) for group, counts in aggregate_batches(points, within_reach).items()}
+
+
 def _assign(cells: dict[int, _Cells], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for group, rows, x in _by_group(batch):
@@ -179,21 +233,28 @@ def _assign(cells: dict[int, _Cells], batches: Iterator[pa.RecordBatch]) -> Iter
             yield rows.append_column("cell", pa.array(cell)).append_column("tile", pa.array(tile))
 
 
-def _search_group(k: int, group: pa.Table) -> pa.Table:
-    group = group.sort_by("number")
-    x = to_matrix(group["position"])
-    neighbours = group["number"].to_numpy()[_search(x, x, k)[0]]
-    return group.select(["group", "number"]).append_column("neighbours", to_arrow(neighbours))
+def _search_pair(k: int, pair: pa.Table) -> pa.Table:
+    """Each point's k nearest in the other block of the pair, or in its own if that meets itself."""
+    pair = pair.sort_by("number")
+    x, numbers, block = to_matrix(pair["position"]), pair["number"].to_numpy(), pair["block"].to_numpy()
+    neighbours, distances = np.zeros((len(x), k), np.int64), np.full((len(x), k), np.inf)
+    for own, other in set(zip(block.tolist(), pair["other"].to_pylist())):
+        queries, hosts = x[block == own], block == other
+        if hosts.sum() > (own == other):
+            found, lengths = _search(queries, queries if own == other else x[hosts], k)
+            neighbours[block == own, : found.shape[1]] = numbers[hosts][found]
+            distances[block == own, : found.shape[1]] = lengths
+    return _with_found(pair, neighbours, distances, np.isfinite(distances))
 
 
-def _search_own_tile(cells: dict[int, _Cells], k: int, probes: int | None, tile: pa.Table) -> pa.Table:
+def _search_own_tile(cells: dict[int, _Cells], k: int, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("number")
     own, home, home_tile = cells[tile["group"][0].as_py()], tile["cell"][0].as_py(), tile["tile"][0].as_py()
     x, numbers = to_matrix(tile["position"]), tile["number"].to_numpy()
     found, distances = _search(x, x, k)
     radius = distances[:, -1] if len(x) > k else np.full(len(x), np.inf)
 
-    visitor, cell = _cells_to_visit(x, radius, own.centres, home, probes)
+    visitor, cell = _cells_to_visit(x, radius, own.centres, home, own.probes)
     repeats = own.tiles[cell]
     within_cell = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
     visitor, cell = np.repeat(visitor, repeats), np.repeat(cell, repeats)
@@ -216,7 +277,7 @@ def _search_own_tile(cells: dict[int, _Cells], k: int, probes: int | None, tile:
 
 
 def _cells_to_visit(
-    x: np.ndarray, radius: np.ndarray, centres: np.ndarray, home: int, probes: int | None
+    x: np.ndarray, radius: np.ndarray, centres: np.ndarray, home: int, probes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a point and a cell whose boundary with the point's home cell is nearer than its radius."""
     separation = np.linalg.norm(centres - centres[home], axis=1)
@@ -225,7 +286,7 @@ def _cells_to_visit(
         reach = radius[rows, None]
         unsettled = np.isinf(reach)
         wanted = (squared - squared[:, [home]] <= 2 * np.where(unsettled, 0.0, reach) * separation) & (reach > 0)
-        if probes and probes < len(centres):
+        if probes < len(centres):
             wanted &= squared <= np.partition(squared, probes - 1, axis=1)[:, [probes - 1]]
         pairs.append(np.argwhere(wanted | unsettled) + (rows.start, 0))
     return tuple(np.concatenate(pairs).T)
@@ -243,11 +304,14 @@ def _search_other_tile(k: int, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         found, distances = _search(queries[hopeful], targets, k)
         numbers = hosts["number"].to_numpy()[found]
     visitors = visitors.filter(hopeful)
-    closer = distances < visitors["radius"].to_numpy()[:, None]
+    return _with_found(visitors, numbers, distances, distances < visitors["radius"].to_numpy()[:, None])
+
+
+def _with_found(points: pa.Table, neighbours: np.ndarray, distances: np.ndarray, kept: np.ndarray) -> pa.Table:
     return (
-        visitors.select(["group", "number"])
-        .append_column("neighbours", _lists(numbers[closer], closer.sum(axis=1)))
-        .append_column("distances", _lists(distances[closer], closer.sum(axis=1)))
+        points.select(["group", "number"])
+        .append_column("neighbours", _lists(neighbours[kept], kept.sum(axis=1)))
+        .append_column("distances", _lists(distances[kept], kept.sum(axis=1)))
     )
 
 

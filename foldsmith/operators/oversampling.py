@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foldsmith.errors import InvalidDataError
 from foldsmith.functions.columns import column, number_at, quoted, unpack, vector
 from foldsmith.functions.draws import TRAINING_SEED, uniform
-from foldsmith.operators.neighbours import PROBES, nearest_neighbours
+from foldsmith.operators.neighbours import nearest_neighbours
 from foldsmith.operators.ordering import shuffled_rank
 from foldsmith.operators.profile import class_sizes
 from foldsmith.runtime import materialise
@@ -43,37 +43,40 @@ class Smote:
     """Each synthetic row is ``source + gap * (neighbour - source)``.
 
     The source is a random row of the class, the neighbour a random one of its ``neighbours`` nearest
-    classmates, and the gap is uniform in [0, 1). Unless ``exact``, a large class is searched approximately.
+    classmates, and the gap is uniform in [0, 1). Unless ``exact``, a large class is searched approximately: at
+    any size, over 90% of the neighbours lie within ``tolerance`` times the distance of the true last one.
     """
 
     neighbours: int = 5
     exact: bool = False
     seed: int = TRAINING_SEED
+    tolerance: float = 1.1
 
-    def grow(self, rows: DataFrame, plans: Sequence[Growth], width: int) -> DataFrame:
+    def grow(self, rows: DataFrame, plans: Sequence[Growth], width: int, inherited: Sequence[str] = ()) -> DataFrame:
         """Synthetic rows ``(group, *PROVENANCE, x)`` for several groups in one job; ids count from 1.
 
         ``rows`` has ``group`` (an index into ``plans``), ``id`` and the ``width`` features in ``x``. If it
-        also has ``position``, distances are measured there.
+        also has ``position``, distances are measured there. The ``inherited`` columns are copied from the source.
         """
         if small := [plan.size for plan in plans if plan.size <= self.neighbours]:
             raise InvalidDataError(f"A class of {small[0]} rows is too small: SMOTE needs {self.neighbours + 1}")
         points = materialise(shuffled_rank(rows, "id", self.seed, ["group"]).withColumnRenamed("_rank", "number"))
         located = points if "position" in rows.columns else points.withColumnRenamed("x", "position")
         sizes = {group: plan.size for group, plan in enumerate(plans)}
-        edges = nearest_neighbours(located, sizes, self.neighbours, None if self.exact else PROBES)
+        edges = nearest_neighbours(located, sizes, self.neighbours, None if self.exact else self.tolerance)
 
         # A class too large to broadcast has so many rows that the draws spread evenly over them.
         small_enough = sum(sizes.values()) * 8 * (width + 4 * self.neighbours) <= BROADCAST_BYTES
         lookup = F.broadcast if small_enough else lambda frame: frame
-        sources = points.selectExpr("group", "number", "id AS source_id", "x AS source")
+        sources = points.selectExpr("group", "number", "id AS source_id", "x AS source", *inherited)
         partners = points.selectExpr("group", "number AS neighbour", "id AS neighbour_id", "x AS partner")
         return (
             self._draws(rows, plans, width)
             .join(lookup(edges), ["group", "number", "slot"])
             .join(lookup(sources), ["group", "number"])
             .join(lookup(partners), ["group", "neighbour"])
-            .selectExpr("group", *PROVENANCE, "zip_with(source, partner, (s, p) -> s + gap * (p - s)) AS x")
+            .withColumn("x", F.expr("zip_with(source, partner, (s, p) -> s + gap * (p - s))"))
+            .select("group", *PROVENANCE, "x", *inherited)
         )
 
     def _draws(self, rows: DataFrame, plans: Sequence[Growth], width: int) -> DataFrame:

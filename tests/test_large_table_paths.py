@@ -8,16 +8,16 @@ from foldsmith.learning.network import NeuralClassifier
 from foldsmith.operators import batches, encoding, grouping, neighbours, ordering, oversampling, quantiles
 from foldsmith.queries import experiments, models, predictions, preparation, profiling
 from foldsmith.queries.datasets import FIRMS
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, pretend_cores
 
 LOWEST_LIMITS = [
     (batches, "FAN_IN", 2),
+    (blocks, "BLOCK_ROWS", 300),
     (blocks, "PARTITION_BYTES", 200_000),
     (encoding, "BROADCAST_BYTES", 0),
     (encoding, "LITERAL_ENTRIES", 30),
     (grouping, "BROADCAST_GROUPS", 0),
-    (neighbours, "TILE_ROWS", 16),
-    (neighbours, "CELL_ROWS", 16),
+    (neighbours, "BLOCK_BYTES", 10_000),
     (ordering, "SMALL_GROUP", 0),
     (oversampling, "BROADCAST_BYTES", 0),
     (quantiles, "SMALL_GROUP", 0),
@@ -47,3 +47,15 @@ def test_lost_blocks_are_rebuilt_exactly(spark, small_dir):
         spark.catalog.clearCache()
         (after,) = network.fit_views(packed, WHOLE).values()
     assert (before.parameters == after.parameters).all()
+
+
+def test_many_splits_on_few_cores_are_merged_in_a_tree(spark, monkeypatch):
+    """Each partial result carries its rows and the longest chain of merges behind it."""
+    monkeypatch.setattr(batches, "FAN_IN", 3)
+    pretend_cores(monkeypatch, 2)
+    merged = batches.aggregate_batches(
+        spark.range(270, numPartitions=27),
+        lambda batch: [("key", (len(batch), 0))],
+        lambda left, right: (left[0] + right[0], max(left[1], right[1]) + 1),
+    )
+    assert merged == {"key": (270, 6)}

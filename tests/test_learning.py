@@ -7,8 +7,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from foldsmith import Roles
-from foldsmith.errors import EmptySelectionError, InvalidDataError, NotFittedError
-from foldsmith.learning import boosting, forest
+from foldsmith.errors import ConvergenceWarning, EmptySelectionError, InvalidDataError, NotFittedError
+from foldsmith.learning import boosting, forest, kmeans
+from foldsmith.learning.binning import bin_edges
 from foldsmith.learning.blocks import WHOLE, Blocks
 from foldsmith.learning.boosting import BoostedRegressor
 from foldsmith.learning.clusters import ClusterDistances
@@ -20,10 +21,11 @@ from foldsmith.learning.network import NeuralClassifier
 from foldsmith.learning.selectors import AnovaSelector, CorrelationSelector, LassoSelector, PrincipalComponents
 from foldsmith.learning.stepwise import StepwiseSelector
 from foldsmith.learning.svm import SupportVectorClassifier
+from foldsmith.operators.feature_scores import forest_importances
 from foldsmith.operators.oversampling import Smote
 from foldsmith.operators.scaling import Standardiser
 from tests import brute_force
-from tests.helpers import matrix_table, table_of, to_pandas, values_of
+from tests.helpers import matrix_table, pretend_cores, table_of, to_pandas, values_of
 
 LEARNERS = [
     *(LeastSquares, ForestRegressor, BoostedRegressor),
@@ -126,19 +128,53 @@ def sequential_boosting(x: np.ndarray, y: np.ndarray, trees: int, depth: int, ra
     return fitted
 
 
-def test_boosting_without_overlap_equals_sequential_boosting(spark):
+@pytest.mark.parametrize(("trees", "depth", "rate"), [(3, 3, 0.5), (95, 4, 0.01)])
+def test_boosting_equals_sequential_boosting(spark, trees, depth, rate):
     data = interactions(0)
-    found = predictions(spark, BoostedRegressor(trees=3, depth=3, learning_rate=0.5), data, data)
-    np.testing.assert_allclose(found, sequential_boosting(*data, 3, 3, 0.5))
+    found = predictions(spark, BoostedRegressor(trees=trees, depth=depth, learning_rate=rate), data, data)
+    np.testing.assert_allclose(found, sequential_boosting(*data, trees, depth, rate))
 
 
-def test_cohorts_fit_as_well_as_sequential_boosting_wherever_the_rows_lie(spark, monkeypatch):
-    data, learner = interactions(0), BoostedRegressor(trees=95, depth=4)
-    found = predictions(spark, learner, data, data)
-    expected = brute_force.r_squared(data[1], sequential_boosting(*data, 95, 4, 0.01))
-    assert brute_force.r_squared(data[1], found) == pytest.approx(expected, abs=0.015)
-    monkeypatch.setattr(boosting, "COLOCATED_ROWS", 0)
-    np.testing.assert_allclose(predictions(spark, learner, data, data), found, atol=0.05)
+def test_partitioned_boosting_grows_the_same_trees(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "CELLS_PER_TASK", 0)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    data = interactions(0)
+    found = predictions(spark, BoostedRegressor(trees=5, depth=4, learning_rate=0.1), data, data)
+    np.testing.assert_allclose(found, sequential_boosting(*data, 5, 4, 0.1))
+
+
+@pytest.mark.parametrize("learner", [ForestRegressor, BoostedRegressor])
+def test_trees_split_on_flags_that_few_rows_have(spark, learner):
+    flags = (np.random.default_rng(0).random((200_000, 10)) < 0.001).astype(float)
+    model = learner(trees=1, depth=10).fit(matrix_table(spark, flags, flags.sum(axis=1)))
+    assert model.predictor.importances().min() > 0.05
+
+
+def test_bin_edges_are_even_and_leave_room_beside_a_common_value(spark):
+    random = np.random.default_rng(0)
+    x = np.column_stack([random.standard_cauchy(20_000), random.random(20_000) * (random.random(20_000) < 0.01)])
+    (edges,) = bin_edges(Blocks.of(matrix_table(spark, x, x[:, 0]), Roles()), WHOLE, 32).values()
+    sizes = np.bincount(np.searchsorted(edges[0], x[:, 0]))
+    assert [len(own) for own in edges] == [31, 31] and sizes.max() < 1.6 * sizes.mean()
+
+
+def test_network_and_forest_importance_do_not_depend_on_the_cluster(spark, monkeypatch):
+    def fitted(cores):
+        pretend_cores(monkeypatch, cores)
+        frame = matrix_table(spark, *rings(0, 3000), partitions=cores)
+        importances = forest_importances(frame, Roles(), trees=5, depth=3).collect()
+        return NeuralClassifier(epochs=2).fit(frame).predictor.parameters, importances
+
+    few, many = fitted(2), fitted(5)
+    np.testing.assert_allclose(few[0], many[0], atol=1e-5)
+    assert few[1] == many[1]
+
+
+def test_a_reached_limit_of_scans_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_SCANS", 1)
+    for stage in (SupportVectorClassifier(max_scans=1), ClusterDistances(counts=[5])):
+        with pytest.warns(ConvergenceWarning):
+            stage.fit(matrix_table(spark, *rings(0)))
 
 
 def test_forest_ignores_noise_and_does_not_depend_on_layout(spark, monkeypatch):
@@ -221,3 +257,9 @@ def test_a_fold_learns_nothing_from_its_test_rows(spark):
     assert training.label.mean() == 0.5 and len(test) == 400
     changed = frame.withColumn("x0", F.when(F.col("row_id").isin(test.id.tolist()), 1e6).otherwise(F.col("x0")))
     np.testing.assert_allclose(np.vstack(first_fold(changed)[0].x), np.vstack(training.x), atol=1e-12)
+
+
+def test_inner_folds_are_stratified_in_every_training_set(spark):
+    with Folding(stratified=True, scale=False).over(planted(spark), Roles()) as (blocks, views):
+        sizes = blocks.aggregate(views, lambda _, rows: np.bincount(rows.inner[rows.y == 1], minlength=6)[1:])
+    assert max(map(np.ptp, sizes.values())) <= 2

@@ -14,18 +14,18 @@ from tests.helpers import assert_same_rows, matrix_table, physical_plan, to_pand
 
 @pytest.fixture
 def small_tiles(monkeypatch):
-    for name, value in (("TILE_ROWS", 128), ("CELL_ROWS", 48), ("VISITORS_PER_TASK", 700)):
+    for name, value in (("TILE_ROWS", 128), ("CELL_ROWS", 48), ("VISITORS_PER_TASK", 700), ("BLOCK_BYTES", 9000)):
         monkeypatch.setattr(neighbours, name, value)
 
 
-def found_distances(spark, groups: list[np.ndarray], probes: int | None) -> list[np.ndarray]:
+def found_distances(spark, groups: list[np.ndarray], tolerance: float | None) -> list[np.ndarray]:
     tables = [
         pa.table({"group": np.full(len(x), group, np.int32), "number": np.arange(len(x)), "position": x.tolist()})
         for group, x in enumerate(groups)
     ]
     points = spark.createDataFrame(pa.concat_tables(tables))
     sizes = {group: len(x) for group, x in enumerate(groups)}
-    edges = to_pandas(neighbours.nearest_neighbours(points, sizes, 5, probes), "number", "slot")
+    edges = to_pandas(neighbours.nearest_neighbours(points, sizes, 5, tolerance), "number", "slot")
     assert (edges.number != edges.neighbour).all() and not edges.duplicated(["group", "number", "neighbour"]).any()
     return [
         np.linalg.norm(groups[group][own.number] - groups[group][own.neighbour], axis=1).reshape(-1, 5)
@@ -48,10 +48,18 @@ def test_exact_search_with_a_mass_of_copies_and_far_points(spark, small_tiles):
 
 def test_approximate_search_finds_near_neighbours_in_many_dimensions(spark, small_tiles):
     x = np.random.default_rng(1).normal(size=(4000, 40))
-    (found,) = found_distances(spark, [x], neighbours.PROBES)
+    (found,) = found_distances(spark, [x], 1.1)
     assert (found <= 1.1 * true_distances(x)[:, -1:]).mean() > 0.97
 
 
+@pytest.mark.parametrize("tolerance", [1.1, 1.01])
+def test_approximate_search_keeps_its_tolerance_at_full_size(spark, tolerance):
+    x = np.random.default_rng(1).normal(size=(20_000, 47))
+    (found,) = found_distances(spark, [x], tolerance)
+    fifth = np.array([np.sort(np.linalg.norm(x - row, axis=1))[5] for row in x[-300:]])
+    assert (found[-300:] <= tolerance * fifth[:, None]).mean() > 0.93
+
+
 def three_classes(spark, sizes=(40, 12, 6)):
     y = np.repeat(range(len(sizes)), sizes)
     return matrix_table(spark, np.random.default_rng(2).normal(size=(len(y), 3)) + 10 * y[:, None], y)
