@@ -2,8 +2,8 @@
 
 For every value the estimator counts the values of any class that lie closer than its k-th nearest neighbour
 of the same class. In one dimension that is a local question, so a long column is range-partitioned and each
-range is sorted on its own. Only the k outermost values per class and end of a range miss neighbours beyond
-it, which moves the estimate by about 1e-5 at ``VALUES_PER_TASK``; shorter columns are not cut at all.
+range is sorted on its own. The few values at the ends of a range whose neighbourhood may reach beyond it are
+settled afterwards, from the border values and counts of all ranges, so any cut gives the same result.
 
 Ties are broken by infinitely small noise: a value and its noise form one complex number, and NumPy orders
 those by the real part first.
@@ -14,17 +14,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.columns import column, melt, place
 from foldsmith.functions.draws import ANALYSIS_SEED, random_key
+from foldsmith.operators.batches import to_arrow, to_matrix
 from foldsmith.operators.profile import require_classes
-from foldsmith.runtime import small_table
+from foldsmith.runtime import materialise, small_table
 
 NEIGHBOURS = 3
 VALUES_PER_TASK = 1_000_000
 
+_RANGE_RESULTS = (
+    "position int, class bigint, total double, value array<double>, noise array<double>, open array<boolean>"
+)
+_NEIGHBOURHOODS = "position int, class bigint, point bigint, low array<double>, high array<double>"
+
 
 def digamma(x: np.ndarray | float) -> np.ndarray:
     """The digamma function of positive numbers: six steps of its recurrence, then its asymptotic series."""
@@ -53,20 +60,24 @@ def information_scores(
         if n > 1:
             sizes[position][group] = n
             extremes[position] |= {low, high}
-    scored = {position: list(own) for position, own in enumerate(sizes) if len(own) > 1 and len(extremes[position]) > 1}
+    scored = {position: own for position, own in enumerate(sizes) if len(own) > 1 and len(extremes[position]) > 1}
     totals = [sum(own.values()) for own in sizes]
 
     noise = F.shiftright(random_key(seed, "ties", F.col("id"), F.col("position")), 2).alias("noise")
     noisy = values.where(F.col("position").isin(list(scored))).select("position", "class", "value", noise)
     ranges = _in_ranges(noisy, max(totals, default=0), len(names))
-    sums = ranges.mapInArrow(partial(_range_sums, scored, neighbours), "position bigint, total double")
-    local = dict(sums.groupBy("position").sum("total").collect())
+    results = materialise(ranges.drop("range").mapInArrow(partial(_range_sums, scored, neighbours), _RANGE_RESULTS))
+    sums = results.select("position", "total")
+    if "range" in ranges.columns:
+        sums = sums.unionByName(_border_sums(results, ranges, scored, neighbours))
+    crowding = dict(sums.groupBy("position").sum("total").collect())
 
     def estimate(position: int) -> float:
         if position not in scored:
             return 0.0
         classes, n = np.array(list(sizes[position].values())), totals[position]
-        return max(0.0, float(digamma(n) + (local[position] - classes @ digamma(classes)) / n))
+        per_class = digamma(np.minimum(neighbours, classes - 1)) - digamma(classes)
+        return max(0.0, float(digamma(n) + (classes @ per_class - crowding[position]) / n))
 
     rows = [(name, totals[position], estimate(position)) for position, name in enumerate(names)]
     table = small_table(frame.sparkSession, rows, "feature string, n bigint, mi double")
@@ -77,37 +88,82 @@ def _in_ranges(values: DataFrame, longest: int, width: int) -> DataFrame:
     tasks = max(values.sparkSession.sparkContext.defaultParallelism, longest * width // VALUES_PER_TASK)
     if longest <= VALUES_PER_TASK:
         return values.repartitionById(max(1, min(tasks, width)), "position")
-    return values.repartitionByRange(longest * width // VALUES_PER_TASK, "position", "value", "noise")
+    cut = values.repartitionByRange(longest * width // VALUES_PER_TASK, "position", "value", "noise")
+    return materialise(cut.withColumn("range", F.spark_partition_id()))
+
 
+def _range_sums(sizes: dict[int, dict[int, int]], neighbours: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    """For each feature and class in one partition: the sum of ψ(m) over the settled values, and the border values.
 
-def _range_sums(classes: dict[int, list[int]], neighbours: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    """For each feature in one partition, the sum of ψ(k) - ψ(m) over its values."""
+    A value is ``open`` if its neighbourhood is not strictly inside the range. Border values are those and the
+    values that they, or the values of other ranges, can have among their k nearest.
+    """
     if not (collected := list(batches)):
         return
     position, group, value, noise = (values.to_numpy() for values in pa.Table.from_batches(collected).columns)
     for feature in np.unique(position).tolist():
         own = np.flatnonzero(position == feature)
-        own = own[np.isin(group[own], classes[feature])]
+        own = own[np.isin(group[own], list(sizes[feature]))]
         points = value[own] + 1j * noise[own]
         order = np.argsort(points)
-        points, groups = points[order], group[own][order]
-        total = sum(_class_sum(points, points[groups == one], neighbours) for one in np.unique(groups))
-        yield pa.record_batch({"position": [feature], "total": [float(total)]})
-
-
-def _class_sum(points: np.ndarray, mates: np.ndarray, neighbours: int) -> float:
-    k = min(neighbours, len(mates) - 1)
-    if k == 0:
-        return float(digamma(1) - digamma(len(points)))
+        points, groups, is_cut = points[order], group[own][order], len(own) < sum(sizes[feature].values())
+        for one in np.unique(groups).tolist():
+            mates, k = points[groups == one], min(neighbours, sizes[feature][one] - 1)
+            low, high = _neighbourhoods(mates, k)
+            is_open = is_cut & ~((low > points[0]) & (high < points[-1]))
+            closer = np.searchsorted(points, high[~is_open], "left") - np.searchsorted(points, low[~is_open], "right")
+            border = is_cut & sliding_window_view(np.pad(is_open, k, constant_values=True), 2 * k + 1).any(axis=1)
+            columns = {"value": [mates.real[border]], "noise": [mates.imag[border]], "open": [is_open[border]]}
+            key = {"position": pa.array([feature], pa.int32()), "class": [one]}
+            yield pa.record_batch(key | {"total": [_digamma_sum(closer)]} | columns)
+
+
+def _neighbourhoods(mates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The open interval around each sorted value that its k-th nearest mate bounds; unbounded if there are too few."""
     padded = np.concatenate([np.full(k, -np.inf), mates, np.full(k, np.inf)])
-    around = np.lib.stride_tricks.sliding_window_view(padded, len(mates))
+    around = sliding_window_view(padded, len(mates))
     # The k nearest are j on the left and k - j on the right, for the j whose farther end is closest.
     left, right = around[: k + 1], around[k:]
     best = (np.maximum(mates - left, right - mates).argmin(axis=0), np.arange(len(mates)))
     left, right = left[best], right[best]
     to_left, to_right = mates - left, right - mates
-    low = np.where(to_left >= to_right, left, mates - to_right)
-    high = np.where(to_right >= to_left, right, mates + to_left)
-    closer = np.searchsorted(points, high, "left") - np.searchsorted(points, low, "right")
+    return np.where(to_left >= to_right, left, mates - to_right), np.where(to_right >= to_left, right, mates + to_left)
+
+
+def _digamma_sum(closer: np.ndarray) -> float:
     counts, times = np.unique(np.maximum(closer, 1), return_counts=True)
-    return float(len(mates) * digamma(k) - times @ digamma(counts))
+    return float(times @ digamma(counts))
+
+
+def _border_sums(results: DataFrame, ranges: DataFrame, sizes: dict, neighbours: int) -> DataFrame:
+    """ψ(m) of the open values: their neighbourhoods come from the border values, and each range counts its share."""
+
+    def neighbourhoods(border: pa.Table) -> pa.Table:
+        border = border.sort_by([("value", "ascending"), ("noise", "ascending")])
+        position, one, is_open = border["position"][0].as_py(), border["class"][0].as_py(), border["open"].to_numpy()
+        mates = border["value"].to_numpy() + 1j * border["noise"].to_numpy()
+        ends = _neighbourhoods(mates, min(neighbours, sizes[position][one] - 1))
+        low, high = (to_arrow(np.column_stack([end.real, end.imag])[is_open]) for end in ends)
+        key = {name: border[name].filter(is_open) for name in ("position", "class")}
+        return pa.table(key | {"point": np.flatnonzero(is_open), "low": low, "high": high})
+
+    def inside(values: pa.Table, asked: pa.Table) -> pa.Table:
+        counts = np.zeros(0, np.int64)
+        if len(asked):
+            points = np.sort(values["value"].to_numpy() + 1j * values["noise"].to_numpy())
+            low, high = (to_matrix(asked[end]) @ [1, 1j] for end in ("low", "high"))
+            counts = np.searchsorted(points, high, "left") - np.searchsorted(points, low, "right")
+        return asked.select(["position", "class", "point"]).append_column("closer", pa.array(counts))
+
+    def total(closer: pa.Table) -> pa.Table:
+        return pa.table({"position": closer["position"][:1], "total": [_digamma_sum(closer["closer"].to_numpy())]})
+
+    border = results.selectExpr("position", "class", "inline(arrays_zip(value, noise, open))")
+    asked = border.groupBy("position", "class").applyInArrow(neighbourhoods, _NEIGHBOURHOODS)
+    point = F.array("value", "noise")
+    extents = ranges.groupBy("position", "range").agg(F.min(point).alias("least"), F.max(point).alias("most"))
+    asked = materialise(asked.join(extents, "position").where("low < most AND high > least").drop("least", "most"))
+    meetings = ranges.groupBy("position", "range").cogroup(asked.groupBy("position", "range"))
+    shares = meetings.applyInArrow(inside, "position int, class bigint, point bigint, closer bigint")
+    counts = shares.groupBy("position", "class", "point").agg(F.sum("closer").alias("closer"))
+    return counts.groupBy("position").applyInArrow(total, "position int, total double")

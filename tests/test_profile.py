@@ -94,8 +94,8 @@ def test_anova_edge_cases(spark):
     ]
 
 
-@pytest.mark.parametrize(("values_per_task", "error"), [(1_000_000, 1e-9), (1000, 0.003)])
-def test_mutual_information_finds_a_link_without_correlation(spark, monkeypatch, values_per_task, error):
+@pytest.mark.parametrize("values_per_task", [1_000_000, 700])
+def test_mutual_information_finds_a_link_without_correlation(spark, monkeypatch, values_per_task):
     monkeypatch.setattr(mutual_information, "VALUES_PER_TASK", values_per_task)
     x = np.random.default_rng(2).normal(size=(4000, 2))
     y = np.digitize(np.abs(x[:, 0]) + 0.3 * np.sin(np.arange(4000)), [0.5, 1.5])
@@ -103,4 +103,4 @@ def test_mutual_information_finds_a_link_without_correlation(spark, monkeypatch,
     result = to_pandas(mutual_information.information_scores(frame, ["x0", "x1"], "label", "row_id"))
     expected = [brute_force.mutual_information(values, y) for values in x.T]
     assert list(result.feature) == ["x0", "x1"] and expected[0] > 0.4
-    assert list(result.mi) == pytest.approx(expected, abs=error)
+    assert list(result.mi) == pytest.approx(expected, abs=1e-9)
