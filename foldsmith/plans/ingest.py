@@ -1,40 +1,50 @@
 """Loading CSV exports into a typed table, with the unusable lines set aside."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from foldsmith.sources.csv_lines import read_lines
+from foldsmith.functions.columns import column, quoted
+from foldsmith.runtime import small_table
+from foldsmith.sources.csv_lines import CsvInput
 from foldsmith.sources.csv_tables import Layout, checked_records
 from foldsmith.sources.reports import Report
 from foldsmith.sources.tables import Source
 
 
-def ingest_csv(spark: SparkSession, source: Source, layout: Layout, output: str) -> Report:
+def ingest_csv(spark: SparkSession, source: Source | CsvInput, layout: Layout, output: str) -> Report:
     """Parse a folder of headed CSV files, or a table of their lines, and write two tables in one pass.
 
     ``accepted`` holds the typed records, with the order of the lines in ``line_id``. ``quarantine`` holds
-    every other line with its file, line number, reason and text.
+    every other record with its file, line number, reason and text. ``counts`` says how many there are of each.
     """
-    lines = source if isinstance(source, DataFrame) else read_lines(spark, source)
-    checked = checked_records(lines, layout).selectExpr(
+    key = [layout.key] if layout.key else []
+    checked = checked_records(CsvInput.of(spark, source, layout.multiline), layout)
+    values = [F.col("key" if name in key else f"record.{quoted(name)}").alias(name) for name in layout.kept]
+    checked = checked.select(
         "line_id",
         "file_name",
         "line_no",
-        "status AS reason",
-        "IF(status = 'ok', NULL, line_text) AS line_text",
-        "record.*",
-        "IF(status = 'ok', 'accepted', 'quarantine') AS part",
+        F.col("status").alias("reason"),
+        F.expr("IF(status = 'ok', NULL, line_text) AS line_text"),
+        *values,
+        F.expr("IF(status = 'ok', 'accepted', 'quarantine') AS part"),
     )
     parts = {
         "accepted": ["line_id", *layout.kept],
-        "quarantine": ["line_id", "file_name", "line_no", "reason", "line_text"],
+        "quarantine": ["line_id", *key, "file_name", "line_no", "reason", "line_text"],
     }
     report = Report(spark, output, "ingest")
     report.write_parts("lines", checked, "part", parts)
+    accepted, rejected = (report[part].count() for part in parts)
+    schema = "n_read bigint, n_accepted bigint, n_quarantined bigint"
+    report.write({"counts": small_table(spark, [(accepted + rejected, accepted, rejected)], schema)})
     return report
 
 
-def line_outcomes(report: Report) -> DataFrame:
-    """Every ingested line with its ``status``, and its values if it was accepted."""
-    accepted = report["accepted"].selectExpr("line_id", "'ok' AS status", "* EXCEPT (line_id)")
-    rejected = report["quarantine"].selectExpr("line_id", "reason AS status")
+def line_outcomes(report: Report, key: str = "line_id") -> DataFrame:
+    """Every ingested record under ``line_id`` or the layout's key, with its ``status`` and, if accepted, its values."""
+    accepted = report["accepted"]
+    values = [column(name) for name in accepted.columns if name not in ("line_id", key)]
+    rejected = report["quarantine"].select(column(key), F.col("reason").alias("status"))
+    accepted = accepted.select(column(key), F.lit("ok").alias("status"), *values)
     return accepted.unionByName(rejected, allowMissingColumns=True)

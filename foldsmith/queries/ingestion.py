@@ -10,6 +10,7 @@ from foldsmith.plans.ingest import ingest_csv, line_outcomes
 from foldsmith.queries.datasets import FIRMS, HOMES, read_table
 from foldsmith.runtime import concurrently, shared_folder, spread
 from foldsmith.sources import csv_tables
+from foldsmith.sources.csv_lines import CsvInput
 from foldsmith.sources.csv_tables import Layout
 
 _FIELDS = {field.type: field for field in (csv_tables.DECIMAL, csv_tables.INTEGER, csv_tables.FLAG, csv_tables.TEXT)}
@@ -28,8 +29,9 @@ HOME_EXPORT = Layout(
 )
 
 
-def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, table), "line_id")
+def _lines(spark: SparkSession, data_dir: str, table: str) -> CsvInput:
+    lines = read_table(spark, data_dir, table)
+    return CsvInput(spread(lines, "line_id"), lines.where("line_no = 1"))
 
 
 def ingest_firm_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,5 +56,6 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed house-sale records under their inferred types and the names in the header."""
-    return csv_tables.inferred_records(_lines(spark, data_dir, "home_csv"), "line_id")
+    """Every house-sale record with its status and, if it can be read, its values under inferred types."""
+    csv = _lines(spark, data_dir, "home_csv")
+    return csv_tables.checked_records(csv, csv_tables.inferred_layout(csv)).select("line_id", "status", "record.*")

@@ -1,21 +1,19 @@
-"""Headed CSV files as a table of numbered lines, and the splitting of lines into fields.
+"""Headed CSV files as a table of numbered records, and the splitting of records into fields.
 
-Spark's CSV reader knows one spelling of null and no line numbers. Both matter here: exports spell "missing"
-in many ways, row order decides category codes, and rejected lines must be traceable. So files are read as
-text, in as many splits as Spark likes. No record may span lines.
+Spark's CSV reader knows one spelling of null and no line numbers, matches columns by position, and cannot split a
+file whose fields hold line breaks. So files are read as text, in as many splits as Spark likes, and the lines of
+a record are put together again afterwards.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldsmith.errors import InvalidDataError
-from foldsmith.runtime import materialise
+from foldsmith.runtime import materialise, small_table, stored
 
 # The spellings of a missing value; case matters.
 MISSING_TOKENS = (
@@ -23,51 +21,149 @@ MISSING_TOKENS = (
     "<NA>", "#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-BROADCAST_SPLITS = 1_000_000
+BROADCAST_ROWS = 200_000
+MAX_COLUMN_ORDERS = 1_000
 
 # Possessive quantifiers keep matching linear in the length of the line.
-_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'"({_INSIDE})"'
 _FIELD = rf"\G((?:{_QUOTED})?+[^,]*+),"
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_id, file_name, line_no, line_text)`` for a file or folder; ``line_id`` runs on across files.
-
-    Only the number of lines in each split is shuffled, never their text.
+_ENDS_INSIDE = rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_INSIDE}\z'
+
+
+@dataclass(frozen=True)
+class CsvInput:
+    """``lines(line_id, file_name, line_no, line_text)`` has a row per record, and ``headers`` those of line 1."""
+
+    lines: DataFrame
+    headers: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "DataFrame | str | CsvInput", multiline: bool = True) -> "CsvInput":
+        """From a file or folder, or from a table of lines in which no record spans several."""
+        if isinstance(source, DataFrame):
+            return cls(source, source.where("line_no = 1"))
+        return read_files(spark, source, multiline) if isinstance(source, str) else source
+
+    @cached_property
+    def _orders(self) -> list:
+        """Each distinct header with the first file that has it, that of the very first file first."""
+        first = [F.min("line_id").alias("line_id"), F.min_by("file_name", "line_id").alias("file_name")]
+        distinct = self.headers.groupBy("line_text").agg(*first).orderBy("line_id").limit(MAX_COLUMN_ORDERS + 1)
+        if not (orders := _with_fields(distinct, ()).collect()):
+            raise InvalidDataError("The CSV input has no header line")
+        if len(orders) > MAX_COLUMN_ORDERS:
+            raise InvalidDataError(f"The CSV files have over {MAX_COLUMN_ORDERS} different headers")
+        return sorted(orders, key=lambda order: order.line_id)
+
+    @property
+    def names(self) -> list[str]:
+        """The column names of the first file, untrimmed."""
+        return self._orders[0].fields
+
+    def records(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The records that are neither headers nor empty, with ``fields``, ``n_fields`` and ``open_quote``.
+
+        Fields are null where missing, and stand in the order of ``names`` or else of the first file's header.
+        A file whose header names other columns is an error.
+        """
+        names = list(names or self.names)
+        records = _with_fields(self.lines.where("line_no > 1 AND line_text != ''"), MISSING_TOKENS)
+        records = records.withColumn("n_fields", F.size("fields"))
+        if not (others := [order for order in self._orders if order.fields != names]):
+            return records
+        for order in others:
+            if sorted(order.fields) != sorted(set(names)):
+                raise InvalidDataError(f"The header of {order.file_name} names {order.fields} instead of {names}")
+        moves = [(order.line_text, [order.fields.index(name) for name in names]) for order in others]
+        moves = small_table(records.sparkSession, moves, "line_text string, positions array<int>")
+        by_file = materialise(self.headers.join(F.broadcast(moves), "line_text").select("file_name", "positions"))
+        moved = F.expr("coalesce(transform(positions, position -> get(fields, position)), fields)")
+        return records.join(_small(by_file), "file_name", "left").withColumn("fields", moved).drop("positions")
+
+
+def read_files(spark: SparkSession, path: str, multiline: bool = True) -> CsvInput:
+    """Read a file or folder once. A record has the number of its first line, and ``line_id`` runs on across files.
+
+    With ``multiline``, quoted fields may hold line breaks and a file that ends inside quotes is an error. Without
+    it every line is a record, so that one stray quote spoils only its own line.
     """
-    text = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "value AS line_text"
+    text = spark.read.text(path, lineSep="\n").select(
+        F.expr("_metadata.file_path AS file_name"),
+        F.expr("_metadata.file_block_start AS split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+        (F.lit(multiline) & F.col("value").contains('"') & F.col("value").rlike(f"^{_ENDS_INSIDE}")).alias("opens"),
     )
+    text = stored(text)
     earlier = (Window.unboundedPreceding, -1)
-    overall = Window.orderBy("file_name", "split").rowsBetween(*earlier)
-    in_file = Window.partitionBy("file_name").orderBy("split").rowsBetween(*earlier)
+    splits = text.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
     splits = materialise(
-        text.groupBy("file_name", "split")
-        .count()
-        .withColumns({"before": F.sum("count").over(overall), "before_in_file": F.sum("count").over(in_file)})
-    )
-    numbered = text.mapInArrow(_number_within_splits, "file_name string, split bigint, line_text string, place bigint")
-    offsets = F.broadcast(splits) if splits.count() <= BROADCAST_SPLITS else splits
-    return numbered.join(offsets, ["file_name", "split"]).selectExpr(
-        "coalesce(before, 0) + place AS line_id",
-        "file_name",
-        "coalesce(before_in_file, 0) + place AS line_no",
-        "line_text",
+        splits.withColumns(
+            {
+                "before": F.sum("lines").over(Window.orderBy("file_name", "split").rowsBetween(*earlier)),
+                "in_file": F.sum("lines").over(Window.partitionBy("file_name").orderBy("split").rowsBetween(*earlier)),
+            }
+        )
     )
+    offsets = _small(splits)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.join(offsets, ["file_name", "split"]).selectExpr(
+            "coalesce(before, 0) + place - first + 1 AS line_id",
+            "file_name",
+            "coalesce(in_file, 0) + place - first + 1 AS line_no",
+            "line_text",
+            "opens",
+        )
+
+    lines = numbered(text) if text.where("opens").isEmpty() else _joined_lines(numbered(text))
+    starts = [row.first for row in splits.where("in_file IS NULL").take(MAX_COLUMN_ORDERS + 1)]
+    firsts = text.where(F.col("place").isin(starts) if len(starts) <= MAX_COLUMN_ORDERS else "split = 0")
+    headers = materialise(numbered(firsts).where("line_no = 1"))
+    if not headers.where("opens").isEmpty():
+        headers = lines.where("line_no = 1")
+    return CsvInput(_without_line_ends(lines), _without_line_ends(headers))
+
+
+def _small(frame: DataFrame) -> DataFrame:
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
 
+def _without_line_ends(lines: DataFrame) -> DataFrame:
+    text = F.expr(r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+    return lines.withColumn("line_text", text).drop("opens")
 
-def _number_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task reads each of its splits from start to end, however the splits were dealt to tasks."""
-    seen: Counter = Counter()
-    for batch in batches:
-        files, splits = batch["file_name"], batch["split"]
-        changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(splits[1:], splits[:-1]))
-        places = []
-        for run in np.split(np.arange(len(batch)), np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1):
-            split = (files[run[0]].as_py(), splits[run[0]].as_py())
-            places.append(seen[split] + 1 + run - run[0])
-            seen[split] += len(run)
-        yield batch.append_column("place", pa.array(np.concatenate(places)))
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together.
+
+    A line ends inside quotes or not, depending on whether it began there (``stays``) or outside (``opens``). So it
+    keeps, swaps or sets that state, and the state after any line follows from the last setting and the swaps
+    since. Only those flags of the lines with quotes are sorted by file, and only records of several lines move.
+    """
+    stays = F.col("line_text").rlike(rf'^{_INSIDE}(?:\z|"[^,]*+,{_ENDS_INSIDE})')
+    marks = lines.where(F.col("line_text").contains('"')).select("file_name", "line_id", "opens", stays.alias("stays"))
+    so_far = "OVER (PARTITION BY file_name ORDER BY line_id)"
+    states = (
+        marks.where("opens OR NOT stays")
+        .selectExpr("*", f"sum(int(opens AND NOT stays)) {so_far} AS swaps")
+        .selectExpr("*", f"last(IF(opens = stays, int(opens) - swaps, NULL), true) {so_far} AS setting")
+        .selectExpr("*", "(coalesce(setting, 0) + swaps) % 2 = 1 AS inside")
+        .selectExpr("*", f"inside != lag(inside, 1, false) {so_far} AS changes")
+    )
+    spans = states.where("changes").selectExpr("*", f"lead(line_id) {so_far} AS last_id").where("inside")
+    spans = materialise(spans.select("file_name", "line_id", "last_id"))
+    if unclosed := spans.where("last_id IS NULL").first():
+        raise InvalidDataError(f"The CSV file {unclosed.file_name} ends inside quotes")
+
+    members = spans.selectExpr("line_id AS record_id", "explode(sequence(line_id, last_id)) AS line_id")
+    marked = lines.join(_small(members), "line_id", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    joined = marked.where("record_id IS NOT NULL").groupBy("record_id", "file_name")
+    joined = joined.agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
+    whole = marked.where("record_id IS NULL").drop("record_id", "opens")
+    return whole.unionByName(stored(joined.withColumnRenamed("record_id", "line_id")))
 
 
 def _with_fields(lines: DataFrame, missing: tuple[str, ...]) -> DataFrame:
@@ -88,16 +184,3 @@ def _with_fields(lines: DataFrame, missing: tuple[str, ...]) -> DataFrame:
         F.transform(fields, lambda field: F.when(~field.isin(*missing), field)).alias("fields"),
         F.exists("_with_quotes", left_open).eqNullSafe(True).alias("open_quote"),
     )
-
-
-def records(lines: DataFrame) -> DataFrame:
-    """The lines that are neither headers nor empty, with their ``fields`` (null where missing) and ``open_quote``."""
-    return _with_fields(lines.where("line_no > 1 AND line_text != ''"), MISSING_TOKENS)
-
-
-def header(lines: DataFrame) -> list[str]:
-    """The column names of the first file, untrimmed."""
-    first = _with_fields(lines.where("line_no = 1").orderBy("line_id").limit(1), ()).collect()
-    if not first:
-        raise InvalidDataError("The CSV input has no header line")
-    return first[0].fields

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.functions.columns import keep_rows, quoted
 from foldsmith.runtime import small_table
-from foldsmith.sources.csv_lines import header, records
+from foldsmith.sources.csv_lines import CsvInput
 
 
 class Field(NamedTuple):
@@ -29,6 +29,7 @@ class Field(NamedTuple):
 TEXT = Field("string")
 DECIMAL = Field("double", "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?")
 INFINITY = Field("double", "-?[iI][nN][fF]")
+NUMBER = Field("double", f"{DECIMAL.pattern}|{INFINITY.pattern}")
 INTEGER = Field("bigint", "[+-]?[0-9]++")
 POSITIVE_INTEGER = Field("bigint", "[+]?0*+[1-9][0-9]*+")
 FLAG = Field("int", "[0-9]++")
@@ -37,24 +38,30 @@ BINARY_LABEL = Field("int", "[01]")
 
 @dataclass(frozen=True)
 class Layout:
-    """The fields of a CSV export by position, under the names they get; the header's own names may be anything.
+    """The fields of a CSV export under the names they get.
 
-    ``drop`` lists columns to leave out after checking, if present. With ``name_infinities``, infinite values
-    get a status of their own. Without ``strict_quotes``, a quote that is never closed is plain text.
+    They are matched with the columns ``by_name``, or else by position in the first file, whose header may then say
+    anything. A record needs a valid ``target``, and keeps the value of its ``key`` even if it is rejected. ``drop``
+    lists columns to leave out after checking, if present. With ``name_infinities``, infinite values get a status of
+    their own. Without ``multiline`` no record spans lines; a quote that its line leaves open then makes the record
+    malformed or, without ``strict_quotes``, is plain text.
     """
 
     fields: Mapping[str, Field]
-    target: str
+    target: str | None = None
     drop: Sequence[str] = ()
     name_infinities: bool = False
     strict_quotes: bool = True
+    multiline: bool = True
+    by_name: bool = False
+    key: str | None = None
 
     @property
     def kept(self) -> list[str]:
         return [name for name in self.fields if name not in self.drop]
 
 
-def checked_records(lines: DataFrame, layout: Layout) -> DataFrame:
+def checked_records(csv: CsvInput, layout: Layout) -> DataFrame:
     """Every record with its ``status`` and, as the struct ``record``, its values if that status is ``ok``.
 
     The status is the first that applies of ``malformed``, ``bad_target``, ``infinite`` and ``bad_number``.
@@ -66,19 +73,20 @@ def checked_records(lines: DataFrame, layout: Layout) -> DataFrame:
     overflows = f"exists({arrays[DECIMAL]}, value -> abs(value) <=> double('inf'))"
     infinite = f"{overflows} OR exists(fields, field -> {INFINITY.matches_sql('field')})"
     status = f"""
-        CASE WHEN size(fields) > {len(kinds)} OR ({layout.strict_quotes} AND open_quote) THEN 'malformed'
-             WHEN {values[layout.target]} IS NULL THEN 'bad_target'
+        CASE WHEN n_fields > {len(kinds)} OR ({layout.strict_quotes} AND open_quote) THEN 'malformed'
+             WHEN {values[layout.target] if layout.target else 0} IS NULL THEN 'bad_target'
              WHEN {n_parsed} = size(array_compact(fields)) AND NOT {overflows} THEN 'ok'
              WHEN {layout.name_infinities} AND ({infinite}) THEN 'infinite'
              ELSE 'bad_number'
         END AS status
     """
     record = ", ".join(f"{values[name]} AS {quoted(name)}" for name in layout.kept)
+    key = [f"{values[layout.key]} AS key"] if layout.key else []
     return (
-        records(lines)
+        csv.records(list(layout.fields) if layout.by_name else None)
         .selectExpr("*", *(f"{_parsed_sql(kind, kinds)} AS {array}" for kind, array in arrays.items()))
         .selectExpr("*", status)
-        .selectExpr(*lines.columns, "status", f"IF(status = 'ok', struct({record}), NULL) AS record")
+        .selectExpr(*csv.lines.columns, "status", *key, f"IF(status = 'ok', struct({record}), NULL) AS record")
     )
 
 
@@ -101,17 +109,16 @@ class ColumnType(NamedTuple):
     n_text: int
 
 
-def _well_formed(lines: DataFrame, width: int) -> DataFrame:
-    return keep_rows(records(lines), F.expr(f"NOT open_quote AND size(fields) <= {width}"))
+def infer_types(csv: CsvInput) -> list[ColumnType]:
+    """A column is ``string`` if it holds any text, ``bigint`` if it is all whole numbers, else ``double``.
 
-
-def infer_types(lines: DataFrame) -> list[ColumnType]:
-    """A column is ``string`` if it holds any text, ``bigint`` if it is all whole numbers, else ``double``."""
-    names = header(lines)
+    Malformed records have no say, because it is not known which column their fields belong to.
+    """
+    names = csv.names
     padded = f"slice(concat(fields, array_repeat(string(NULL), {len(names)})), 1, {len(names)})"
     number = f"{DECIMAL.matches_sql('field')} OR {INFINITY.matches_sql('field')}"
     tallies = (
-        _well_formed(lines, len(names))
+        keep_rows(csv.records(), F.expr(f"NOT open_quote AND n_fields <= {len(names)}"))
         .selectExpr(f"posexplode({padded}) AS (position, field)")
         .groupBy("position")
         .agg(
@@ -129,18 +136,15 @@ def infer_types(lines: DataFrame) -> list[ColumnType]:
     return types
 
 
-def type_report(lines: DataFrame) -> DataFrame:
+def type_report(csv: CsvInput) -> DataFrame:
     """:func:`infer_types` as a table."""
     schema = "position int, column_name string, inferred_type string, n_missing bigint, n_text bigint"
-    return small_table(lines.sparkSession, infer_types(lines), schema)
+    return small_table(csv.lines.sparkSession, infer_types(csv), schema)
 
 
-def inferred_records(lines: DataFrame, id_column: str) -> DataFrame:
-    """The well-formed records under the header's names and inferred types.
-
-    Unless the files have a column ``id_column``, it is added and keeps the order of the lines.
-    """
-    types = infer_types(lines)
-    values = [f"try_cast(get(fields, {c.position - 1}) AS {c.inferred_type}) AS {quoted(c.column_name)}" for c in types]
-    ids = [] if any(c.column_name == id_column for c in types) else [f"line_id AS {quoted(id_column)}"]
-    return _well_formed(lines, len(types)).selectExpr(*ids, *values)
+def inferred_layout(csv: CsvInput) -> Layout:
+    """The header's names with their inferred types. A whole number too large for 64 bits is a ``bad_number``."""
+    if len(set(csv.names)) < len(csv.names):
+        raise InvalidDataError(f"The CSV header names a column twice: {csv.names}")
+    kinds = {kind.type: kind for kind in (TEXT, INTEGER, NUMBER)}
+    return Layout({column.column_name: kinds[column.inferred_type] for column in infer_types(csv)})

@@ -1,5 +1,6 @@
 """One way in for every job: a DataFrame, headed CSV files, Parquet files or a catalog table."""
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -8,22 +9,28 @@ from pyspark.sql import functions as F
 
 from foldsmith.errors import InvalidDataError
 from foldsmith.runtime import stored
-from foldsmith.sources.csv_lines import read_lines
-from foldsmith.sources.csv_tables import inferred_records
+from foldsmith.sources.csv_lines import read_files
+from foldsmith.sources.csv_tables import checked_records, inferred_layout
+from foldsmith.sources.reports import Report
 from foldsmith.stage import Roles
 
+logger = logging.getLogger(__name__)
+
 Source = DataFrame | str
 
 _CSV_FILE = re.compile(r"\.csv(\.\w+)?$", re.IGNORECASE)
 
 
-def load(spark: SparkSession, source: Source, roles: Roles, drop: Sequence[str] = ()) -> DataFrame:
+def load(
+    spark: SparkSession, source: Source, roles: Roles, drop: Sequence[str] = (), quarantine: str | None = None
+) -> DataFrame:
     """The table behind ``source``, without those of the ``drop`` columns that it has.
 
-    CSV files are parsed once into the shared folder. A table without an id column gets one and is stored
-    there too, so that the ids survive a retry.
+    CSV files are parsed once into the shared folder. A record that cannot be read is an error, unless ``quarantine``
+    names a folder in which to set such records aside. A table without an id column gets one and is stored in the
+    shared folder too, so that the ids survive a retry.
     """
-    frame = source if isinstance(source, DataFrame) else _read(spark, source, roles.id)
+    frame = source if isinstance(source, DataFrame) else _read(spark, source, roles.id, quarantine)
     if roles.target not in frame.columns:
         raise InvalidDataError(f"The table has no target column {roles.target!r}")
     frame = frame.drop(*drop)
@@ -32,9 +39,27 @@ def load(spark: SparkSession, source: Source, roles: Roles, drop: Sequence[str]
     return stored(frame.select(F.monotonically_increasing_id().alias(roles.id), "*"))
 
 
-def _read(spark: SparkSession, source: str, id_column: str) -> DataFrame:
+def _read(spark: SparkSession, source: str, id_column: str, quarantine: str | None) -> DataFrame:
     if "/" not in source and not _CSV_FILE.search(source) and not source.endswith(".parquet"):
         return spark.table(source)
     if any(_CSV_FILE.search(name) for name in spark.read.text(source).inputFiles()):
-        return stored(inferred_records(read_lines(spark, source), id_column))
+        return _read_csv(spark, source, id_column, quarantine)
     return spark.read.parquet(source)
+
+
+def _read_csv(spark: SparkSession, path: str, id_column: str, quarantine: str | None) -> DataFrame:
+    """Unless the files have a column ``id_column``, it is added and keeps the order of the records."""
+    csv = read_files(spark, path)
+    checked = checked_records(csv, inferred_layout(csv))
+    checked = stored(checked.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)")))
+    rejected = checked.where("status != 'ok'").selectExpr("file_name", "line_no", "status AS reason", "line_text")
+    if count := rejected.count():
+        first = rejected.orderBy("file_name", "line_no").first()
+        finding = f"{count} CSV records cannot be read, first line {first.line_no} of {first.file_name} ({first.reason})"
+        if quarantine is None:
+            raise InvalidDataError(f"{finding}; name a quarantine folder to go on without them")
+        report = Report(spark, quarantine, "rejected")
+        report.write({"quarantine": rejected})
+        logger.warning("%s; they are in %s", finding, report.folder)
+    ids = [] if id_column in csv.names else [F.col("line_id").alias(id_column)]
+    return checked.where("status = 'ok'").select(*ids, "record.*")

@@ -1,15 +1,18 @@
 """Reading CSV files. The broken lines below are made up for the tests."""
 
 import csv
+import random
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from foldsmith import Roles
+from foldsmith.errors import InvalidDataError
 from foldsmith.plans.ingest import ingest_csv, line_outcomes
 from foldsmith.queries import ingestion
-from foldsmith.sources.csv_lines import MISSING_TOKENS, read_lines
+from foldsmith.sources.csv_lines import MISSING_TOKENS, read_files
 from foldsmith.sources.csv_tables import (
     BINARY_LABEL,
     DECIMAL,
@@ -21,7 +24,7 @@ from foldsmith.sources.csv_tables import (
     infer_types,
 )
 from foldsmith.sources.tables import load
-from tests.helpers import read_pandas, session_settings, to_pandas
+from tests.helpers import physical_plan, read_pandas, session_settings, to_pandas, written_table
 
 SALES = Layout({"price": POSITIVE_INTEGER, "rooms": INTEGER, "area": DECIMAL, "note": TEXT}, "price", drop=["absent"])
 SALE_LINES = {
@@ -66,7 +69,7 @@ def write_lines(folder: Path, name: str, lines) -> str:
 @pytest.mark.parametrize(("layout", "lines"), [(SALES, SALE_LINES), (FILINGS, FILING_LINES)], ids=["sales", "filings"])
 def test_lines_are_accepted_or_quarantined(spark, tmp_path, layout, lines):
     folder = write_lines(tmp_path / "in", "export.csv", ["Price?, Rooms (%),Lot.Area,a/b", "", *lines])
-    report = ingest_csv(spark, folder, layout, str(tmp_path / "out"))
+    report = ingest_csv(spark, folder, replace(layout, multiline=False), str(tmp_path / "out"))
     width = len(layout.kept) + 1
     assert [row[1:] for row in sorted(line_outcomes(report).collect())] == [
         (*outcome, *[None] * width)[:width] for outcome in lines.values()
@@ -82,25 +85,59 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
         folder = write_lines(tmp_path / "in", f"{name}.csv", lines)
     small_pieces = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
     with session_settings(spark, small_pieces):
-        rows = sorted(read_lines(spark, folder).collect())
+        rows = sorted(read_files(spark, folder).lines.collect())
     assert [row.line_text for row in rows] == files["a"] + files["b"]
     assert [(row.line_id, row.line_no) for row in rows] == list(enumerate([*range(1, 31), *range(1, 901)], 1))
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
-    lines = ['y?," a,b",Lot.Area,s', " 1 ,2,-inf,7", "0,NA,1,x", "1,2,3,4,too many", '1,2,x,"open', "1,3"]
+    lines = ['y?," a,b",Lot.Area,s', " 1 ,2,-inf,7", "0,NA,1,x", "1,2,3,4,too many", "99999999999999999999,2,1,7", "1,3"]
     folder = write_lines(tmp_path / "in", "export.csv", lines)
-    assert [column[1:] for column in infer_types(read_lines(spark, folder))] == [
+    assert [column[1:] for column in infer_types(read_files(spark, folder))] == [
         ("y?", "bigint", 0, 0),
         (" a,b", "double", 1, 0),
         ("Lot.Area", "double", 1, 0),
         ("s", "string", 1, 1),
     ]
-    table = load(spark, folder, Roles("y?"), drop=["s", "absent"])
+    with pytest.raises(InvalidDataError, match="2 CSV records cannot be read, first line 4 "):
+        load(spark, folder, Roles("y?"))
+    table = load(spark, folder, Roles("y?"), drop=["s", "absent"], quarantine=str(tmp_path / "out"))
+    rejected = written_table(tmp_path / "out", "quarantine")
+    assert dict(zip(rejected.line_no, rejected.reason)) == {4: "malformed", 5: "bad_number"}
     assert table.columns == ["row_id", "y?", " a,b", "Lot.Area"]
     assert sorted(table.collect()) == [(2, 1, 2.0, float("-inf")), (3, 0, None, 1.0), (6, 1, 3.0, None)]
 
 
+def test_records_span_lines_and_splits_and_columns_are_matched_by_name(spark, tmp_path):
+    draw, folder = random.Random(0), tmp_path / "in"
+    notes = ["x" + "".join(draw.choices(["\n", "\r\n", '"', ",", ',"', "\\", "é "], k=number % 9)) for number in range(300)]
+    rows = [{"price": price, "note": note, "tail": note[::-1]} for price, note in enumerate(notes)]
+    folder.mkdir()
+    for name, columns, own in (("a", list(rows[0]), rows[:150]), ("b", list(rows[0])[::-1], rows[150:])):
+        with (folder / f"{name}.csv").open("w", newline="") as file:
+            writer = csv.DictWriter(file, columns)
+            writer.writeheader()
+            writer.writerows(own)
+    write_lines(folder, "c.csv", ["price,note,tail", '300,5" pipe,"a', 'b"'])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        found = sorted(load(spark, str(folder), Roles("price")).collect())
+    assert [row[1:] for row in found] == [*(tuple(row.values()) for row in rows), (300, '5" pipe', "a\r\nb")]
+
+
+@pytest.mark.parametrize(
+    ("lines", "message"), [(["price,size", "1,2"], "header of .*b.csv"), (["price,area", '1,"2', "3,4"], "b.csv ends inside")]
+)
+def test_a_file_with_other_columns_or_an_open_quote_is_refused(spark, tmp_path, lines, message):
+    write_lines(tmp_path, "a.csv", ["price,area", "1,2"])
+    with pytest.raises(InvalidDataError, match=message):
+        load(spark, write_lines(tmp_path, "b.csv", lines), Roles("price"))
+
+
+def test_headers_are_known_without_another_scan(spark, tmp_path):
+    files = read_files(spark, write_lines(tmp_path, "a.csv", ["price,area", "1,2"]))
+    assert files.names == ["price", "area"] and "FileScan" not in physical_plan(files.headers)
+
+
 def parsed_records(data_dir: str, table: str) -> tuple[list[str], pd.DataFrame]:
     """The header, and the records as Python's CSV reader splits them, with one column past the last."""
     lines = read_pandas(data_dir, table).query("line_text != ''").set_index("line_id")
@@ -159,6 +196,9 @@ def test_inferred_schema_matches_the_standard_parser(spark, data_dir):
 def test_inferred_records_match_the_standard_parser(spark, small_dir):
     names, records = parsed_records(small_dir, "home_csv")
     text = records[~records.too_long][names]
-    result = to_pandas(ingestion.csv_scan(spark, small_dir), "line_id").set_index("line_id")
+    scanned = ingestion.csv_scan(spark, small_dir)
+    statuses = dict(scanned.select("line_id", "status").collect())
+    assert statuses == records.too_long.map({True: "malformed", False: "ok"}).to_dict()
+    result = to_pandas(scanned.where("status = 'ok'").drop("status"), "line_id").set_index("line_id")
     numbers = text[result.select_dtypes("number").columns].apply(pd.to_numeric)
     pd.testing.assert_frame_equal(result, text.assign(**numbers), check_names=False)
