@@ -1,18 +1,31 @@
 """Upserts on plain Parquet: versions are only ever appended, and reading takes each key's newest.
 
 Nothing is overwritten or deleted, so a job that stops halfway, or writes a batch twice, leaves a table that
-reads the same. One writer at a time is assumed.
+reads the same. Whenever the versions have doubled, the newest ones are copied to a new generation and the old
+one is no longer read; it may then be removed. One writer at a time is assumed.
 """
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldsmith.operators.grouping import latest
+from foldsmith.runtime import matching_paths, parquet_or_empty
+
+SPARE_VERSIONS = 1_000_000
+
+
+class Generation(NamedTuple):
+    """A folder of versions, which is compacted once it has more than ``capacity`` rows."""
+
+    number: int
+    capacity: int
+    folder: str
 
 
 @dataclass(frozen=True)
@@ -26,13 +39,16 @@ class KeyedTable:
     version: Sequence[str]
     partition_by: Sequence[str] = ()
 
+    def generation(self) -> Generation:
+        """The newest generation that was written to its end."""
+        found = [Generation(0, SPARE_VERSIONS, f"{self.folder}/first")]
+        for marker in matching_paths(self.spark, f"{self.folder}/generation-*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            found.append(Generation(*map(int, folder.split("-")[-3:-1]), folder))
+        return max(found)
+
     def _versions(self, where: Column | None = None) -> DataFrame:
-        try:
-            stored = self.spark.read.schema(self.schema).parquet(self.folder)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            stored = self.spark.createDataFrame([], self.schema).limit(0)
+        stored = parquet_or_empty(self.spark, self.generation().folder, self.schema)
         return stored if where is None else stored.where(where)
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -40,18 +56,25 @@ class KeyedTable:
         return latest(self._versions(where), self.keys, self.version)
 
     def append(self, rows: DataFrame) -> None:
-        arranged = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.keys)
-        arranged.write.mode("append").partitionBy(*self.partition_by).parquet(self.folder)
+        generation = self.generation()
+        self._write(rows, generation.folder)
+        if self._versions().count() > generation.capacity:
+            self.compact()
 
     def news(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
         """Those of the rows, one per key, that are newer than the table. ``where`` must hold for all their keys."""
         version = F.struct(*self.version)
-        stored = self._versions(where).groupBy(*self.keys).agg(F.max(version).alias("_stored"))
+        rivals = self._versions(where).join(rows.select(*self.keys), list(self.keys), "semi")
+        stored = rivals.groupBy(*self.keys).agg(F.max(version).alias("_stored"))
         newer = F.col("_stored").isNull() | (version > F.col("_stored"))
         return rows.join(stored, list(self.keys), "left").where(newer).drop("_stored")
 
-    def compacted(self, folder: str) -> "KeyedTable":
-        """A copy in a new folder that holds only the newest versions."""
-        copy = replace(self, folder=folder)
-        copy.append(self.read())
-        return copy
+    def compact(self) -> None:
+        """Start a generation that holds only the newest versions."""
+        newest, number = self.read(), self.generation().number + 1
+        capacity = 2 * newest.count() + SPARE_VERSIONS
+        self._write(newest, f"{self.folder}/generation-{number}-{capacity}-{uuid.uuid4().hex[:8]}")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        arranged = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.keys)
+        arranged.write.mode("append").partitionBy(*self.partition_by).parquet(folder)

@@ -1,6 +1,7 @@
 """Streaming jobs. Each catches up with its input and returns its whole output table.
 
-Results do not depend on how the input is batched or ordered, or on where a job was stopped.
+Results do not depend on how the input is batched or ordered, or on where a job was stopped. A row that is delivered
+again must have the same event time, which is never null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,7 +14,7 @@ from foldsmith.functions.columns import name_at, vector
 from foldsmith.operators.imputation import fill_numbers
 from foldsmith.operators.shapley import Ensemble
 from foldsmith.sources.metric_store import MetricStore
-from foldsmith.streaming.runner import append_once, catch_up, first_deliveries, keep_updated, utc_day
+from foldsmith.streaming.runner import append_once, catch_up, count_once, keep_updated, utc_day
 
 
 def score_arrivals(
@@ -23,11 +24,10 @@ def score_arrivals(
     id_column: str,
     time_column: str,
     folder: str,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Give every arriving row its ``prediction`` once. Rows are scored first, so only three columns are shuffled."""
     scored = fill_numbers(stream, fills).select(id_column, time_column, model.prediction().alias("prediction"))
-    return append_once(first_deliveries(scored, id_column, time_column, horizon), folder)
+    return append_once(scored, id_column, time_column, folder)
 
 
 def track_quality(
@@ -36,23 +36,27 @@ def track_quality(
     id_column: str,
     time_column: str,
     folder: str,
-    horizon: str | None = None,
 ) -> DataFrame:
     """Per UTC day and feature: the rows, the missing and the infinite values, and the range of the finite ones."""
     finite = "IF(abs(value) < double('inf'), value, NULL)"
-    daily = (
-        first_deliveries(stream, id_column, time_column, horizon)
-        .select(utc_day(time_column).alias("day"), F.posexplode(vector(features)).alias("position", "value"))
-        .groupBy("day", name_at(features).alias("feature"))
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(value IS NULL OR isnan(value)) AS n_missing"),
-            F.expr("count_if(abs(value) = double('inf')) AS n_infinite"),
-            F.expr(f"min({finite}) AS min_value"),
-            F.expr(f"max({finite}) AS max_value"),
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("day", F.posexplode("values").alias("position", "value"))
+            .groupBy("day", name_at(features).alias("feature"))
+            .agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr("count_if(value IS NULL OR isnan(value)) AS n_missing"),
+                F.expr("count_if(abs(value) = double('inf')) AS n_infinite"),
+                F.expr(f"min({finite}) AS min_value"),
+                F.expr(f"max({finite}) AS max_value"),
+            )
         )
-    )
-    return keep_updated(daily, ["day", "feature"], folder)
+
+    reducers = {"n_rows": F.sum, "n_missing": F.sum, "n_infinite": F.sum, "min_value": F.min, "max_value": F.max}
+    merges = [reducer(name).alias(name) for name, reducer in reducers.items()]
+    dated = stream.select(id_column, utc_day(time_column).alias("day"), vector(features).alias("values"))
+    return count_once(dated, id_column, summarise, ["day", "feature"], merges, folder)
 
 
 def track_error_rates(predictions: DataFrame, keys: Sequence[str], time_column: str, folder: str) -> DataFrame:

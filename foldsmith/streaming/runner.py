@@ -3,15 +3,14 @@
 A job keeps its progress beside its output. Called again with the same folder, it takes up only new files.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from foldsmith.runtime import cached, parquet_or_empty
 from foldsmith.sources.keyed_table import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -28,23 +27,6 @@ def parquet_stream(spark: SparkSession, path: str, schema: str, bytes_per_batch:
     return reader.parquet(path.removesuffix(".parquet") + "{.parquet}" if path.endswith(".parquet") else path)
 
 
-def first_deliveries(stream: DataFrame, id_column: str, time_column: str, horizon: str | None = None) -> DataFrame:
-    """Each id once, however late it is delivered again. That keeps one small key per id on disk for good.
-
-    A ``horizon`` such as "90 days" bounds that state, at the price of dropping rows that are later still.
-    """
-
-    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-    # Streams have no partial deduplication, so all copies of a much repeated row would go to one task.
-    thinned = stream.mapInArrow(first_in_batch, stream.schema)
-    if horizon is None:
-        return thinned.dropDuplicates([id_column])
-    return thinned.withWatermark(time_column, horizon).dropDuplicates([id_column, time_column])
-
-
 def utc_day(time_column: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time_column) / 86_400).cast("int"))
@@ -73,11 +55,72 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None
         query.stop()
 
 
-def append_once(rows: DataFrame, folder: str) -> DataFrame:
-    """Append a stream to a table exactly once, and return that table."""
-    spark, table = rows.sparkSession, f"{folder}/table"
-    catch_up(spark, rows.writeStream.format("parquet").option("path", table), folder)
-    return spark.read.schema(rows.schema).parquet(table)
+def touched_days(batch: DataFrame) -> Column:
+    """A condition on ``day`` that holds for just the days in a batch."""
+    return F.col("day").isin([row.day for row in batch.select("day").distinct().collect()])
+
+
+def first_deliveries(batch: DataFrame, seen: DataFrame, id_column: str) -> DataFrame:
+    """The batch's rows whose id is not ``seen``, once each.
+
+    A row that is delivered again has the same ``day``, so only the ids of the batch's days are read, however late
+    it comes. The stream itself keeps no state.
+    """
+    earlier = seen.where(touched_days(batch)).select(id_column)
+    return batch.dropDuplicates([id_column]).join(earlier, id_column, "anti")
+
+
+def _append_by_day(rows: DataFrame, folder: str) -> None:
+    rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder)
+
+
+def append_once(stream: DataFrame, id_column: str, time_column: str, folder: str) -> DataFrame:
+    """Append each id's row to a table partitioned by day, and return that table.
+
+    The table is its own record of what was seen, so a repeated batch adds only what it had not yet written.
+    """
+    dated, table = stream.withColumn("day", utc_day(time_column)), f"{folder}/table"
+
+    def store(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            seen = parquet_or_empty(batch.sparkSession, table, dated.schema)
+            _append_by_day(first_deliveries(batch, seen, id_column), table)
+
+    catch_up(stream.sparkSession, dated.writeStream.foreachBatch(store), folder)
+    return parquet_or_empty(stream.sparkSession, table, dated.schema).drop("day")
+
+
+def count_once(
+    dated: DataFrame,
+    id_column: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    merges: Sequence[Column],
+    folder: str,
+) -> DataFrame:
+    """Keep totals by ``keys``, which begin with ``day``, in which each id counts once, and return them.
+
+    A batch's new rows are summarised, and ``merges`` combine that with the stored totals of the same keys. Totals
+    and ids carry the number of their batch, so a repeated batch skips the totals that it had already updated.
+    """
+    numbered = {"batch_no": F.lit(0).cast("bigint")}
+    totals_schema = summarise(dated).withColumns(numbered).schema
+    ids_schema = dated.select(id_column, "day").withColumns(numbered).schema
+
+    def totals(spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, f"{folder}/table", totals_schema, keys, ["batch_no"])
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        table, number = totals(batch.sparkSession), F.lit(batch_no).cast("bigint")
+        seen = parquet_or_empty(batch.sparkSession, f"{folder}/ids", ids_schema).where(F.col("batch_no") < number)
+        with cached(first_deliveries(batch, seen, id_column)) as fresh:
+            both = table.read(touched_days(fresh)).unionByName(summarise(fresh), allowMissingColumns=True)
+            merged = both.groupBy(*keys).agg(*merges, F.max("batch_no").alias("batch_no"))
+            table.append(merged.where(~F.col("batch_no").eqNullSafe(number)).withColumn("batch_no", number))
+            _append_by_day(fresh.select(id_column, "day", number.alias("batch_no")), f"{folder}/ids")
+
+    catch_up(dated.sparkSession, dated.writeStream.foreachBatch(store), folder)
+    return totals(dated.sparkSession).read().drop("batch_no")
 
 
 def keep_updated(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams give the same result in any batches, and after a stop at the worst moment."""
 
 import shutil
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -9,8 +9,9 @@ import pytest
 from foldsmith.evaluation.run_log import METRICS
 from foldsmith.queries import streams, streams_sql
 from foldsmith.queries.datasets import FOLD_RESULTS_SCHEMA
+from foldsmith.sources import keyed_table
 from foldsmith.sources.metric_store import MetricStore
-from foldsmith.streaming.runner import append_once, first_deliveries, parquet_stream
+from foldsmith.streaming.runner import append_once, parquet_stream
 from tests.helpers import assert_same_rows, physical_plan, run_sql, session_settings
 
 STREAMS = {
@@ -69,16 +70,32 @@ def test_metric_store_keeps_only_the_newest_attempt(spark, tmp_path):
 
     assert [row.entry_id for row in store.read(run_id=2).collect()] == [5]
     assert "PartitionFilters: [isnotnull(run_bucket" in physical_plan(store.read(run_id=2))
-    compact = store.table.compacted(str(tmp_path / "compact"))
-    assert spark.read.parquet(compact.folder).count() == 3
-    assert_same_rows(MetricStore(spark, compact.folder).read(), store.read())
 
 
-def test_a_horizon_drops_only_rows_that_are_later_still(spark, tmp_path):
+def test_versions_are_compacted_once_they_have_doubled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "SPARE_VERSIONS", 1)
+    store = MetricStore(spark, str(tmp_path / "store"))
+    for hour in range(1, 6):
+        store.merge(entries(spark, (hour, 1, hour, hour / 10, None)))
+    generation = store.table.generation()
+    assert generation.number == 2 and spark.read.parquet(generation.folder).count() == 1
+    assert [row.metric_value for row in store.read().collect()] == [0.5]
+
+
+def test_a_batch_reads_only_its_own_days_and_no_row_is_too_late(spark, tmp_path):
+    """The stored rows of a day that later batches do not touch are made unreadable while those run."""
     schema, arrivals = "id bigint, at timestamp", str(tmp_path / "arrivals")
-    for batch in ([(1, 20)], [(2, 21)], [(1, 20), (3, 15), (4, 2)]):
-        rows = [(one, datetime(2024, 1, day)) for one, day in batch]
-        spark.createDataFrame(rows, schema).write.mode("append").parquet(arrivals)
-        fresh = first_deliveries(parquet_stream(spark, arrivals, schema), "id", "at", horizon="10 days")
-        delivered = append_once(fresh, str(tmp_path / "job"))
-    assert sorted(row.id for row in delivered.collect()) == [1, 2, 3]
+
+    def deliver(*batch):
+        rows = [(one, datetime(2024, month, 15, 12, tzinfo=UTC)) for one, month in batch]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(arrivals)
+        return append_once(parquet_stream(spark, arrivals, schema), "id", "at", str(tmp_path / "job"))
+
+    deliver((1, 11), (2, 12))
+    (untouched,) = (tmp_path / "job" / "table" / "day=2024-12-15").glob("*.parquet")
+    content = untouched.read_bytes()
+    untouched.write_bytes(bytes(len(content)))
+    deliver((1, 11), (3, 11), (3, 11))
+    delivered = deliver((4, 1), (3, 11))
+    untouched.write_bytes(content)
+    assert sorted(row.id for row in delivered.collect()) == [1, 2, 3, 4]
