@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from foldsmith.errors import InvalidDataError
 from foldsmith.functions.draws import TRAINING_SEED
+from foldsmith.learning.svm import KERNELS
 from foldsmith.operators.folds import FOLDS
 from foldsmith.operators.outliers import Z_THRESHOLD
 from foldsmith.operators.oversampling import Smote
@@ -30,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--target", required=True, help="the column to predict")
     table.add_argument("--id", default="row_id", help="a unique integer column; added if the input lacks it")
     table.add_argument("--drop", nargs="*", default=[], metavar="COLUMN", help="columns to leave out, if present")
+    table.add_argument("--quarantine", action="store_true", help="set unreadable CSV records aside and go on")
     task = argparse.ArgumentParser(add_help=False)
     task.add_argument("--task", required=True, choices=list(MODELS))
 
@@ -49,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     experiment = jobs.add_parser("experiment", parents=[table, task], help="cross-validate models and selectors")
     experiment.add_argument("--model", default=ALL)
     experiment.add_argument("--selector", default=ALL)
+    experiment.add_argument("--kernel", default=KERNELS[0], choices=KERNELS, help="of the support vector classifier")
     experiment.add_argument("--log-target", action="store_true")
     experiment.add_argument("--folds", type=int, default=FOLDS)
     experiment.add_argument("--seed", type=int, default=TRAINING_SEED)
@@ -58,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, options: argparse.Namespace, experiment: Experiment | None) -> tuple[Report, str]:
     """Run the job, and name the table of its report that sums it up."""
     roles = Roles(options.target, options.id)
-    table = load(spark, options.input, roles, options.drop)
+    table = load(spark, options.input, roles, options.drop, options.output if options.quarantine else None)
     if options.job == "profile":
         return quick_profile(spark, table, roles, options.task, options.output), "findings"
     if options.job == "audit":
@@ -86,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options, experiment = parser.parse_args(arguments), None
     if options.job == "experiment":
-        names = ("task", "model", "selector", "log_target", "folds", "seed")
+        names = ("task", "model", "selector", "kernel", "log_target", "folds", "seed")
         settings = {name: getattr(options, name) for name in names}
         try:
             experiment = Experiment(**settings)

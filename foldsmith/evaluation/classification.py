@@ -53,6 +53,24 @@ def confusion_cells(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return confusion_counts(predictions, keys).selectExpr(*keys, f"inline(array({cells}))")
 
 
+def confusion_matrices(counts: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
+    """Complete ``counts(*keys, label, prediction, n)`` of classes numbered from 0 with the cells that have no rows."""
+    every = f"explode(sequence(0, {classes - 1}))"
+    cells = counts.select(*keys).distinct().selectExpr("*", f"{every} AS label").selectExpr("*", f"{every} AS prediction")
+    both = counts.unionByName(cells.withColumn("n", F.lit(0)))
+    return both.groupBy(*keys, "label", "prediction").agg(F.sum("n").alias("n"))
+
+
+def agreement_measures() -> dict[str, Column]:
+    """Aggregates for the Matthews correlation ``mcc`` and Cohen's ``kappa``; an empty denominator gives 0."""
+    tn, fp, fn, tp = (F.expr(f"double(count_if(label = {y} AND prediction = {p}))") for y, p in CELLS.values())
+    excess = tp * tn - fp * fn
+    return {
+        "mcc": ratio_or_zero(excess, F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))),
+        "kappa": ratio_or_zero(2 * excess, (tp + fp) * (fp + tn) + (tp + fn) * (fn + tn)),
+    }
+
+
 def binary_metrics(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Row count, accuracy, precision, recall, F1 and both error rates."""
     return confusion_counts(predictions, keys).select(*keys, F.expr("tn + fp + fn + tp AS n"), *rates())
@@ -157,12 +175,18 @@ def score_histograms(predictions: DataFrame, keys: Sequence[str], id_column: str
     return bin_counts(ranged.withColumn("bins", bins), series)
 
 
-def rescaled_margins(predictions: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
-    """For groups without any probability, each ``margin`` rescaled to run from 0 to 1 within its group."""
+def with_rescaled_margins(predictions: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """The rows of groups without any probability, with ``margin`` rescaled to a ``scaled_score`` from 0 to 1."""
     margins = predictions.withColumn("margin", F.expr(number_sql("margin")))
     figures = {"low": (F.min, "margin"), "high": (F.max, "margin"), "any_score": (F.max, "score")}
     return (
         with_group_values(margins, keys, id_column, figures, having="any_score IS NULL")
         .where("score IS NULL AND margin IS NOT NULL")
-        .selectExpr(id_column, *keys, "try_divide(margin - low, high - low) AS scaled_score")
+        .withColumn("scaled_score", F.expr("try_divide(margin - low, high - low)"))
+        .drop(*figures)
     )
+
+
+def rescaled_margins(predictions: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Just the id, the keys and the ``scaled_score`` of :func:`with_rescaled_margins`."""
+    return with_rescaled_margins(predictions, keys, id_column).select(id_column, *keys, "scaled_score")

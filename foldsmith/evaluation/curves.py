@@ -19,8 +19,8 @@ from foldsmith.operators.profile import fold_boxes
 GRID_POINTS = 100
 FOLD_MEASURES = (*RATES, "roc_auc")
 
-# Sorts below every probability, so rows without one never affect the counts above a real threshold.
-_NO_SCORE = -1.0
+# Sorts below every probability and margin, so rows without one never affect the counts above a real threshold.
+_NO_SCORE = -1e308
 
 _ROC_AREA = "try_divide(sum(neg * (pos_running - pos / 2)), double(max(pos_total)) * max(neg_total))"
 _AVERAGE_PRECISION = "sum(pos * (pos_running / (pos_running + neg_running))) / max(pos_total)"
@@ -63,16 +63,21 @@ def precision_recall_points(thresholds: DataFrame, keys: Sequence[str]) -> DataF
     return _curve(thresholds, keys, "0D AS recall, 1D AS precision", point)
 
 
+def fold_areas(thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ROC area and the average precision of each fold, from counts by ``keys`` and fold."""
+    areas = (F.expr(f"{_ROC_AREA} AS roc_auc"), F.expr(f"{_AVERAGE_PRECISION} AS average_precision"))
+    return thresholds.groupBy(*keys, "fold").agg(*areas)
+
+
 def mean_areas(thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mean and deviation over folds of the ROC area and the average precision, from counts by ``keys`` and fold."""
-    areas = (F.expr(f"{_ROC_AREA} AS auc"), F.expr(f"{_AVERAGE_PRECISION} AS ap"))
-    per_fold = thresholds.groupBy(*keys, "fold").agg(*areas)
+    """Mean and deviation of :func:`fold_areas` over the folds."""
+    per_fold = fold_areas(thresholds, keys)
     return per_fold.groupBy(*keys).agg(
         F.count("*").cast("int").alias("n_folds"),
-        F.avg("auc").alias("mean_auc"),
-        spread_of("auc").alias("std_auc"),
-        F.avg("ap").alias("mean_ap"),
-        spread_of("ap").alias("std_ap"),
+        F.avg("roc_auc").alias("mean_auc"),
+        spread_of("roc_auc").alias("std_auc"),
+        F.avg("average_precision").alias("mean_ap"),
+        spread_of("average_precision").alias("std_ap"),
     )
 
 
@@ -139,9 +144,9 @@ def metrics_with_area(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def metric_boxes(fold_metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Box-plot figures over folds of each measure of :func:`metrics_with_area`."""
-    values = fold_metrics.unpivot(list(keys), FOLD_MEASURES, "metric", "value").where("value IS NOT NULL")
+def metric_boxes(fold_metrics: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Box-plot figures over folds of each measure of :func:`metrics_with_area`, and of the ``extra`` ones."""
+    values = fold_metrics.unpivot(list(keys), [*FOLD_MEASURES, *extra], "metric", "value").where("value IS NOT NULL")
     return fold_boxes(values, [*keys, "metric"])
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.errors import InvalidDataError
 from foldsmith.evaluation import classification, curves, significance
 from foldsmith.functions.columns import name_at, number_at, spread_of
 from foldsmith.functions.draws import TRAINING_SEED
@@ -19,6 +20,7 @@ from foldsmith.operators.cleaning import Cleaner
 from foldsmith.operators.folds import FOLDS
 from foldsmith.operators.grouping import stacked
 from foldsmith.operators.imputation import ONLY_EMPTY
+from foldsmith.operators.labels import Classes
 from foldsmith.operators.outliers import remove_outliers
 from foldsmith.operators.scaling import StandardiserModel
 from foldsmith.operators.statistics import Statistics, count_missing
@@ -34,7 +36,7 @@ DIAGNOSED_SVM_C = 75.0
 def fold_predictions(
     table: DataFrame, roles: Roles, learners: Mapping[str, Learner], folding: Folding, training_rows: bool = False
 ) -> DataFrame:
-    """``(model, fold, phase, id, label, prediction, score)`` from each learner's model for each fold.
+    """``(model, fold, phase, id, label, prediction, score, margin)`` from each learner's model for each fold.
 
     Phase "test" scores every row with the model that never saw it; "train" is added on request.
     """
@@ -73,10 +75,14 @@ def diagnose(
     learners: Mapping[str, Learner] | None = None,
     folds: int = FOLDS,
     seed: int = TRAINING_SEED,
+    extra_metrics: Mapping[str, Column] | None = None,
 ) -> Report:
     """Compare classifiers on a standardised table without its outliers, with no oversampling.
 
-    Each model is trained once per fold, and every diagnosis reads the same prediction table.
+    Each model is trained once per fold, and every diagnosis reads the same prediction table. The target may have any
+    two classes; the one that sorts last is positive. A model without probabilities is ranked by its margins, has
+    its errors analysed on margins rescaled within each fold, and gets no calibration. ``extra_metrics`` are further
+    aggregates over ``label`` and ``prediction`` (0 or 1), ``score`` and ``margin``, measured like the built-in ones.
     """
     learners = learners or {
         "lda": LinearDiscriminant(),
@@ -85,7 +91,10 @@ def diagnose(
     }
     frame = load(spark, source, roles)
     cleaner = Cleaner(roles, drop_above=ONLY_EMPTY, gaps_only=True).fit(frame)
-    statistics = Statistics(cleaner.transform_for_reuse(frame), cleaner.features, shape=False)
+    classes = Classes.of(frame, roles.target)
+    if len(classes.labels) > 2:
+        raise InvalidDataError(f"Diagnostics need two classes, but {roles.target!r} has {len(classes.labels)}")
+    statistics = Statistics(cleaner.transform_for_reuse(classes.encode(frame)), cleaner.features, shape=False)
     table = StandardiserModel(statistics.summaries).transform(remove_outliers(statistics))
     predictions = fold_predictions(table, roles, learners, Folding(True, folds, seed, scale=False), training_rows=True)
     report = Report(spark, output, "diagnostics")
@@ -93,18 +102,26 @@ def diagnose(
     concurrently(
         spark,
         [
-            partial(_write_comparison, report, predictions),
-            partial(_write_curves, report, held_out),
-            partial(_write_errors, report, held_out),
+            partial(_write_comparison, report, predictions, extra_metrics or {}),
+            partial(_write_curves, report, _ranked(held_out)),
+            partial(_write_errors, report, held_out, classes),
         ],
     )
     return report
 
 
-def _write_comparison(report: Report, predictions: DataFrame) -> None:
-    scores = settled(curves.metrics_with_area(predictions, ["model", "fold", "phase"]))
+def _ranked(predictions: DataFrame) -> DataFrame:
+    return predictions.withColumn("score", F.coalesce("score", "margin"))
+
+
+def _write_comparison(report: Report, predictions: DataFrame, extra: Mapping[str, Column]) -> None:
+    fit = ["model", "fold", "phase"]
+    scores = curves.metrics_with_area(_ranked(predictions), fit)
+    if extra:
+        scores = scores.join(predictions.groupBy(*fit).agg(*(one.alias(name) for name, one in extra.items())), fit)
+    scores = settled(scores)
     test_scores = scores.where("phase = 'test'")
-    values = scores.unpivot(["model", "fold", "phase", "n"], curves.FOLD_MEASURES, "metric", "value")
+    values = scores.unpivot([*fit, "n"], [*curves.FOLD_MEASURES, *extra], "metric", "value")
     tested = F.expr("IF(phase = 'test', value, NULL)")
     report.write(
         {
@@ -115,7 +132,7 @@ def _write_comparison(report: Report, predictions: DataFrame) -> None:
                 F.avg(tested).alias("test_mean"),
                 spread_of(tested).alias("test_std"),
             ),
-            "score_boxes": curves.metric_boxes(test_scores, ["model"]),
+            "score_boxes": curves.metric_boxes(test_scores, ["model"], list(extra)),
             "overfitting": classification.overfitting(scores, ["model"]),
             "signed_rank_tests": significance.exact_signed_rank(
                 significance.paired_differences(test_scores, [], ["fold"], "accuracy"), []
@@ -131,19 +148,25 @@ def _write_curves(report: Report, held_out: DataFrame) -> None:
         {
             "roc_curves": curves.mean_roc(thresholds, ["model"]),
             "precision_recall_curves": curves.mean_precision_recall(thresholds, ["model"]),
+            "fold_areas": curves.fold_areas(thresholds, ["model"]),
             "curve_areas": curves.mean_areas(thresholds, ["model"]),
         }
     )
 
 
-def _write_errors(report: Report, held_out: DataFrame) -> None:
+def _write_errors(report: Report, held_out: DataFrame, classes: Classes) -> None:
+    rescaled = classification.with_rescaled_margins(held_out, ["model", "fold"], "id")
+    rescaled = rescaled.withColumn("score", F.coalesce("scaled_score", F.lit(0.5))).drop("scaled_score")
+    scored = classification.with_scores(held_out).unionByName(rescaled)
     report.write(
         {
-            "predictions": held_out.drop("phase"),
-            "confusion": classification.confusion_cells(held_out, ["model"]),
+            "predictions": classes.decode(held_out.drop("phase"), "label", "prediction"),
+            "confusion": classes.decode(classification.confusion_cells(held_out, ["model"]), "label", "prediction"),
+            "fold_confusion": classification.confusion_counts(held_out, ["model", "fold"]),
             "pooled_metrics": classification.binary_metrics(held_out, ["model"]),
-            "errors": classification.error_breakdown(held_out, ["model"]),
-            "score_histograms": classification.score_histograms(held_out, ["model"], "id"),
+            "errors": classification.error_breakdown(scored, ["model"]),
+            "fold_errors": classification.error_breakdown(scored, ["model", "fold"]),
+            "score_histograms": classification.score_histograms(scored, ["model"], "id"),
             "calibration": classification.calibration(held_out, ["model"]),
             "losses": classification.score_losses(held_out, ["model"]),
         }

@@ -1,21 +1,25 @@
 """Training one model together with the preparation that new rows will need."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldsmith.errors import InvalidDataError
 from foldsmith.functions.columns import column
 from foldsmith.learning.base import Learner, LearnerModel, Selector
 from foldsmith.operators import cleaning
 from foldsmith.operators.cleaning import Cleaner, CleanerModel
 from foldsmith.operators.folds import held_out
+from foldsmith.operators.oversampling import PROVENANCE, Smote
 from foldsmith.operators.scaling import Standardiser
-from foldsmith.operators.validation import has_infinity
+from foldsmith.operators.validation import has_infinity, unusable_rows
+from foldsmith.runtime import concurrently, materialise
+from foldsmith.sources.model_files import load_model, save_model
 from foldsmith.sources.tables import Source, load
-from foldsmith.stage import Roles
+from foldsmith.stage import Fitted, Roles
 
 
 @dataclass(frozen=True)
@@ -23,17 +27,34 @@ class Trained:
     """A model with the drops, fills, codes, scaling and selection of its training table."""
 
     cleaner: CleanerModel
-    preparation: PipelineModel
+    preparation: Sequence[Fitted]
     model: LearnerModel
     log_target: bool
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write everything that scoring needs to a new folder."""
+        save_model(spark, self, folder)
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "Trained":
+        """A saved model, which needs neither its training table nor the session that fitted it."""
+        return load_model(spark, folder)
+
+    def _require_features(self, rows: DataFrame) -> None:
+        if absent := [name for name in self.cleaner.features if name not in rows.columns]:
+            raise InvalidDataError(f"The rows to score lack the features {absent}")
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Prepare and score raw rows. For a logged target, ``prediction`` is on the original scale."""
-        prepared = self.preparation.transform(self.cleaner.transform(rows))
+        self._require_features(rows)
+        prepared = self.cleaner.transform(rows)
+        for step in self.preparation:
+            prepared = step.transform(prepared)
         return self.model.transform_from_logs(prepared) if self.log_target else self.model.transform(prepared)
 
     def predict_or_reject(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The id and outputs of every row, with ``status`` "scored", or "rejected" if a feature is infinite."""
+        self._require_features(rows)
         infinite = has_infinity(list(self.cleaner.imputer.numbers))
         scored = self.predict(rows.where(~infinite))
         outputs = [name for name in ("log_prediction", *self.model.predictor.outputs) if name in scored.columns]
@@ -50,16 +71,39 @@ def train(
     selector: Selector | None = None,
     drop: Sequence[str] = (),
     log_target: bool = False,
+    balance: Smote | None = None,
 ) -> Trained:
-    """Clean, standardise, optionally select, and fit, all on every row of the table."""
+    """Clean, standardise, optionally balance and select, and fit, all on every row of the table."""
+    return train_several(spark, source, roles, {"model": learner}, selector, drop, log_target, balance)["model"]
+
+
+def train_several(
+    spark: SparkSession,
+    source: Source,
+    roles: Roles,
+    learners: Mapping[str, Learner],
+    selector: Selector | None = None,
+    drop: Sequence[str] = (),
+    log_target: bool = False,
+    balance: Smote | None = None,
+) -> dict[str, Trained]:
+    """Like :func:`train`, for several models on the same preparation."""
     frame = load(spark, source, roles, drop)
     if log_target:
         frame = cleaning.log_target(frame, roles.target)
-    learned = [replace(stage, roles=roles) for stage in (selector, learner) if stage is not None]
     cleaner = Cleaner(roles).fit(frame)
-    pipeline = Pipeline(stages=[Standardiser(roles), *learned])
-    *preparation, model = pipeline.fit(cleaner.transform_for_reuse(frame)).stages
-    return Trained(cleaner, PipelineModel(preparation), model, log_target)
+    table = cleaner.transform_for_reuse(frame)
+    preparation = [Standardiser(roles).fit(table)]
+    table = preparation[0].transform(table)
+    if balance:
+        unusable_rows(table, cleaner.features, roles.id, strict=True)
+        rows = balance.balanced(table, roles).withColumn(roles.id, F.xxhash64("synthetic", "sample_id"))
+        table = materialise(rows.drop("synthetic", *PROVENANCE))
+    if selector:
+        preparation.append(replace(selector, roles=roles).fit(table))
+        table = preparation[-1].transform(table)
+    models = concurrently(spark, [partial(replace(learner, roles=roles).fit, table) for learner in learners.values()])
+    return {name: Trained(cleaner, preparation, model, log_target) for name, model in zip(learners, models)}
 
 
 def holdout_predictions(table: DataFrame, learner: Learner, share: float = 0.2) -> DataFrame:

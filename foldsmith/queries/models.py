@@ -1,6 +1,9 @@
 """Training single models and scoring rows with them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldsmith.evaluation.classification import headline_metrics
 from foldsmith.functions.columns import unpack
@@ -9,12 +12,15 @@ from foldsmith.learning.boosting import BoostedRegressor
 from foldsmith.learning.forest import ForestRegressor
 from foldsmith.learning.linear import LeastSquares, LinearDiscriminant
 from foldsmith.learning.network import NeuralClassifier
-from foldsmith.learning.svm import SupportVectorClassifier
+from foldsmith.learning.selectors import PrincipalComponents
+from foldsmith.learning.svm import KERNELS, SupportVectorClassifier
+from foldsmith.operators.grouping import stacked
+from foldsmith.operators.oversampling import Smote
 from foldsmith.operators.profile import class_sizes
 from foldsmith.operators.scaling import Standardiser
-from foldsmith.plans.training import holdout_predictions, train
+from foldsmith.plans.training import Trained, holdout_predictions, train, train_several
 from foldsmith.queries.datasets import FIRMS, HOMES, read_table
-from foldsmith.runtime import shared_folder, small_table
+from foldsmith.runtime import concurrently, fresh_folder, materialise, shared_folder, small_table
 from foldsmith.sources.reports import Report
 from foldsmith.stage import Roles
 
@@ -63,6 +69,37 @@ def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "held_out", "bankrupt", "margin", "probability", "prediction")
 
 
+def svm_kernel_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each kernel's margin for every company, on the same split. The held-out rates are written to ``metrics``."""
+    firms = materialise(FIRMS.standardised(spark, data_dir))
+
+    def margins(kernel: str) -> DataFrame:
+        scored = holdout_predictions(firms, SupportVectorClassifier(FIRMS.roles, kernel=kernel, probabilities=False))
+        return scored.select(F.lit(kernel).alias("kernel"), "row_id", "held_out", "bankrupt", "margin", "prediction")
+
+    report = Report(spark, output or shared_folder(spark), "kernels")
+    report.write({"predictions": stacked(concurrently(spark, [partial(margins, kernel) for kernel in KERNELS]))})
+    tested = report["predictions"].where("held_out").withColumnRenamed("bankrupt", "label")
+    report.write({"metrics": headline_metrics(tested, ["kernel"])})
+    return report["predictions"]
+
+
+def score_with_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train and save three classifiers with their preparation, then score the new filings from the saved copies."""
+    learners = {"lda": LinearDiscriminant(), "svm": SupportVectorClassifier(), "nn": NeuralClassifier()}
+    firms, folder = FIRMS.read(spark, data_dir), fresh_folder(output or shared_folder(spark), "models")
+    chains = train_several(spark, firms, FIRMS.roles, learners, PrincipalComponents(), FIRMS.drop, balance=Smote())
+    for name, trained in chains.items():
+        trained.save(spark, f"{folder}/{name}")
+
+    def scores(name: str) -> DataFrame:
+        saved = Trained.load(spark, f"{folder}/{name}")
+        scored = saved.predict_or_reject(FIRMS.read_arrivals(spark, data_dir), "filing_id")
+        return scored.select(F.lit(name).alias("model"), "filing_id", "status", "probability", "prediction")
+
+    return stacked([scores(name) for name in learners]).dropDuplicates(["model", "filing_id", "status"])
+
+
 def neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small network's probability of bankruptcy, with a fifth of the rows held out."""
     scored = holdout_predictions(FIRMS.standardised(spark, data_dir), NeuralClassifier(FIRMS.roles))

@@ -9,7 +9,7 @@ from foldsmith.evaluation import classification, curves, regression, significanc
 from foldsmith.functions import tails
 from foldsmith.queries import predictions
 from tests import brute_force
-from tests.helpers import table_of, to_pandas
+from tests.helpers import read_pandas, table_of, to_pandas
 
 
 def test_rates_of_a_known_confusion_matrix(spark):
@@ -49,6 +49,15 @@ def test_sketched_area_holds_where_scores_crowd(spark, squeeze):
     assert found.roc_auc == pytest.approx(brute_force.roc_area(label, score), abs=0.002)
 
 
+def test_sketched_area_of_every_logged_model(spark, data_dir):
+    scores = read_pandas(data_dir, "class_scores").query("phase == 'test'").dropna(subset="score")
+    found = {row[:2]: row[2:] for row in predictions.approx_roc_auc(spark, data_dir).collect()}
+    for key, own in scores.groupby(["study_id", "model"]):
+        area = brute_force.roc_area(own.label, own.score) if own.label.nunique() == 2 else None
+        assert found.pop(key) == pytest.approx((own.label.sum(), (1 - own.label).sum(), area), abs=0.002)
+    assert not found
+
+
 def model_scores(spark, by_model: dict):
     rows = [(model, fold, float(value)) for model, values in by_model.items() for fold, value in enumerate(values)]
     return spark.createDataFrame(rows, "model string, fold int, value double")

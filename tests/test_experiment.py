@@ -1,10 +1,11 @@
 """The experiment job's options and failure handling, and the command line."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LinearSVC
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
@@ -13,13 +14,15 @@ from foldsmith.errors import EmptySelectionError, InvalidDataError
 from foldsmith.learning.boosting import BoostedRegressor
 from foldsmith.learning.clusters import ClusterDistances
 from foldsmith.learning.forest import ForestRegressor
-from foldsmith.learning.linear import LeastSquares
+from foldsmith.learning.linear import LeastSquares, LinearDiscriminant
 from foldsmith.learning.mllib import MllibLearner
 from foldsmith.learning.selectors import Projection
+from foldsmith.operators.labels import Classes
+from foldsmith.plans.diagnostics import diagnose, out_of_fold
 from foldsmith.plans.experiment import Experiment
 from foldsmith.plans.experiment_run import run_experiment
 from foldsmith.sources.metric_store import MetricStore
-from tests.helpers import matrix_table, written_table
+from tests.helpers import assert_same_rows, matrix_table, written_table
 
 
 @pytest.fixture
@@ -35,6 +38,7 @@ def table(spark):
         ({"task": "regression", "model": "svm"}, "does not suit regression"),
         ({"task": "regression", "model": "knn"}, "is unknown"),
         ({"task": "classification", "selector": "lasso"}, "does not suit classification"),
+        ({"task": "classification", "kernel": "laplace"}, "Unknown kernel"),
         ({"task": "classification", "log_target": True}, "can be logged"),
         ({"task": "classification", "custom_models": {"ols": LeastSquares()}}, "does not suit"),
     ],
@@ -93,6 +97,57 @@ def test_mllib_models_and_extra_metrics(spark, table, tmp_path):
     assert report["top_features"].where("place = 1").first().feature == "x0"
 
 
+@dataclass(eq=False)
+class WorseWithMoreFeatures(LeastSquares):
+    def fit_views(self, blocks, views):
+        fits = super().fit_views(blocks, views)
+        return {name: replace(fit, intercept=fit.intercept + len(fit.coefficients)) for name, fit in fits.items()}
+
+
+def test_each_model_chooses_its_own_cluster_count(spark, table, tmp_path):
+    models = {"rf": WorseWithMoreFeatures(), "xgb": LeastSquares()}
+    settings = {"custom_models": models, "custom_selectors": {"kmeans": ClusterDistances(counts=[2, 6])}}
+    experiment = Experiment("regression", "all", "kmeans", folds=2, explain=False, **settings)
+    cells = run_experiment(spark, table, Roles(), experiment, str(tmp_path))["cells"]
+    assert dict(cells.select("model", "mean_selected").collect()) == {"linear": 6, "rf": 2, "xgb": 6}
+
+
+def two_classes(spark, labels):
+    x = np.random.default_rng(0).normal(size=(300, 3))
+    return matrix_table(spark, x[:, :2], np.array(labels)[(x[:, 0] + x[:, 2] > 0.7).astype(int)])
+
+
+@pytest.mark.parametrize("labels", [(0, 1), (1, 2), (-1.0, 1.0), (False, True), ("no", "yes")], ids=str)
+def test_any_two_labels_become_0_and_1(spark, labels):
+    table = two_classes(spark, labels)
+    classes = Classes.of(table, "label")
+    assert_same_rows(classes.encode(table), two_classes(spark, (0, 1)))
+    assert_same_rows(classes.decode(classes.encode(table), "label"), table)
+
+
+def test_figures_do_not_depend_on_what_the_classes_are_called(spark, tmp_path):
+    def figures(labels):
+        table, experiment = two_classes(spark, labels), Experiment("classification", "lda", "none", folds=2)
+        cells = run_experiment(spark, table, Roles(), experiment, str(tmp_path))["cells"]
+        return cells, diagnose(spark, table, Roles(), str(tmp_path), {"lda": LinearDiscriminant()}, folds=2)["summary"]
+
+    for renamed, plain in zip(figures((1, 2)), figures((0, 1))):
+        assert_same_rows(renamed, plain)
+
+
+def test_the_wrong_number_of_classes_is_refused(spark, table, tmp_path):
+    with pytest.raises(InvalidDataError, match="at least two classes"):
+        run_experiment(spark, two_classes(spark, ("a", "a")), Roles(), Experiment("classification"), str(tmp_path))
+    with pytest.raises(InvalidDataError, match="need two classes"):
+        diagnose(spark, table.withColumn("label", F.col("row_id") % 3), Roles(), str(tmp_path))
+
+
+def test_an_mllib_model_without_probabilities_gives_its_margins(spark):
+    learner = MllibLearner(estimator=LinearSVC(maxIter=2), task="classification")
+    scored = out_of_fold(two_classes(spark, (0, 1)), Roles(), learner, folds=2)
+    assert scored.where("score IS NULL AND prediction = int(margin > 0)").count() == 300
+
+
 @pytest.fixture
 def export(tmp_path):
     random = np.random.default_rng(1)

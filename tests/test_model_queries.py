@@ -3,11 +3,19 @@
 import numpy as np
 import pandas as pd
 import pytest
-
+from pyspark.ml.regression import LinearRegression
+
+from foldsmith import Roles
+from foldsmith.errors import InvalidDataError
+from foldsmith.learning.boosting import BoostedRegressor
+from foldsmith.learning.mllib import MllibLearner
+from foldsmith.learning.selectors import CorrelationSelector
+from foldsmith.operators import encoding
+from foldsmith.plans.training import Trained, train
 from foldsmith.queries import explanation, models
 from foldsmith.queries.datasets import FIRMS, HOMES
 from tests import brute_force
-from tests.helpers import read_pandas, to_pandas, written_table
+from tests.helpers import read_pandas, table_of, to_pandas, values_of, written_table
 
 
 def assert_equal_rows_agree(features: pd.DataFrame, outputs: pd.Series) -> None:
@@ -75,6 +83,45 @@ def test_kernel_machine_ranks_well_and_is_calibrated(spark, small_dir):
     assert_equal_rows_agree(features, result.margin)
 
 
+def test_four_kernels_differ_and_rank_well(spark, small_dir):
+    _, features = brute_force.model_input(small_dir, FIRMS)
+    result = to_pandas(models.svm_kernel_sweep(spark, small_dir), "row_id")
+    assert result.groupby("kernel").margin.sum().nunique() == 4 and result.groupby("row_id").held_out.nunique().max() == 1
+    for kernel, own in result.groupby("kernel"):
+        own, x = own.reset_index(drop=True), features.to_numpy()
+        area = brute_force.roc_area(own.bankrupt[own.held_out], own.margin[own.held_out])
+        assert area >= discriminant_area(features, own) - (0.2 if kernel == "sigmoid" else 0.1), kernel
+        assert np.allclose(brute_force.least_squares_prediction(x, own.margin, x), own.margin) == (kernel == "linear")
+        assert_equal_rows_agree(features, own.margin)
+
+
+def test_saved_classifiers_agree_with_the_plain_discriminant(spark, small_dir):
+    plain = to_pandas(models.lda_classifier(spark, small_dir), "filing_id")
+    result = to_pandas(models.score_with_saved_models(spark, small_dir), "filing_id")
+    assert set(result.model) == {"lda", "svm", "nn"}
+    for model, own in result.groupby("model"):
+        own = own.reset_index(drop=True)
+        assert own[["filing_id", "status"]].equals(plain[["filing_id", "status"]])
+        assert own.probability.rank().corr(plain.probability.rank()) > (0.75 if model == "lda" else 0.4)
+        assert own.dropna().sort_values(["probability", "prediction"]).prediction.is_monotonic_increasing
+
+
+@pytest.mark.parametrize("from_mllib", [False, True])
+def test_a_saved_model_predicts_exactly_as_before(spark, tmp_path, monkeypatch, from_mllib):
+    mllib = MllibLearner(estimator=LinearRegression(regParam=0.1), task="regression")
+    learner = mllib if from_mllib else BoostedRegressor(trees=3, depth=3)
+    monkeypatch.setattr(encoding, "LITERAL_ENTRIES", 4)
+    size = np.arange(40.0)
+    columns = {"size": np.where(size % 7, size, np.nan), "street": [f"street {n % 9}" for n in range(40)]}
+    table, folder = table_of(spark, label=size + 1, **columns), str(tmp_path / "model")
+    trained = train(spark, table, Roles(), learner, CorrelationSelector(), log_target=True)
+    trained.save(spark, folder)
+    saved = Trained.load(spark, folder)
+    assert values_of(saved.predict(table), "prediction") == values_of(trained.predict(table), "prediction")
+    with pytest.raises(InvalidDataError, match="lack the features .'size'."):
+        saved.predict(table.drop("size"))
+
+
 def test_network_ranks_well(spark, small_dir):
     _, features = brute_force.model_input(small_dir, FIRMS)
     result = to_pandas(models.neural_classifier(spark, small_dir), "row_id")
