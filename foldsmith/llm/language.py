@@ -19,6 +19,10 @@ from foldsmith.llm.training_sample import labelled_sample
 UNDETERMINED = "und"
 RANDOM_CODES_TRIED = 200
 
+# Two codewords differ in about this share of their bits. Those all judge the same evidence, so the odds between two
+# languages are taken from the mean of their margins and not from the sum.
+DIFFERING_BITS = 0.5
+
 _COLUMNS = "lang_pred string, score double, runner_up string, ambiguous boolean"
 
 
@@ -110,7 +114,7 @@ class LanguageModel:
             if len(codes) == 1 or not languages:
                 return UNDETERMINED, 0.0, None, True
             losses = np.logaddexp(0, -code * settings.margins(weights, codes))
-            scores = softmax(-code.shape[1] * (reliability * losses).sum(axis=1))
+            scores = softmax(-(reliability * losses).sum(axis=1) / DIFFERING_BITS)
             best, *others = np.argsort(-scores, kind="stable")[:2]
             runner_up, rival = (languages[others[0]], scores[others[0]]) if others else (None, 0.0)
             return languages[best], float(scores[best]), runner_up, bool(scores[best] - rival < settings.margin)
