@@ -1,5 +1,8 @@
 """SentencePiece ids and token counts against the libraries that the tokenizer files are made for."""
 
+import random
+import struct
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -12,13 +15,10 @@ from foldsmith.llm.piece_codec import PieceCodec
 from foldsmith.llm.token_counts import count_tokens
 from foldsmith.llm.viterbi import StreamingViterbi
 from foldsmith.llm.vocabulary import tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, Writer, documents
+from tests.llm.corpora import ODD_TEXTS, documents
 
 MODEL = tokenizer_file(queries.PIECE_MODEL)
 
-# Appended to a model, these bytes make it a unigram model with the same pieces and scores.
-AS_UNIGRAM = b"\x12\x02\x18\x01"
-
 FRAGMENTS = [" ", "  ", "\n", " ", " ", "▁", "the", "in", "er", "a", "'s", "é", "語", "🙂", "7", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
 
@@ -42,14 +42,21 @@ def test_any_ids_decode_as_in_the_library(bpe, ids):
     assert codec.decode(pa.array([[1, *ids, 2]])) == [library.decode([1, *ids, 2])]
 
 
-def test_search_finds_the_best_score_of_a_unigram_model(given_texts):
-    """The unknown character comes last, because the library's single-precision sums are useless after its score."""
-    model = MODEL.read_bytes() + AS_UNIGRAM
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file of just these pieces, after the unknown one. Type 1 is a normal piece and 2 the unknown."""
+    pieces = [(b"<unk>", 0, 2), *((piece.encode(), score, 1) for piece, score in scores.items())]
+    messages = [struct.pack(f"<BB{len(text)}sBfBB", 10, len(text), text, 21, score, 24, kind) for text, score, kind in pieces]
+    return b"".join(bytes([10, len(message)]) + message for message in messages)
+
+
+def test_search_finds_the_likeliest_pieces_of_a_made_up_unigram_model():
+    draw = random.Random(0)
+    pieces = {draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(60)}
+    model = unigram_model({piece: -draw.uniform(4, 8) for piece in sorted(pieces | set("abc▁"))})
     codec, library = PieceCodec(model), SentencePieceProcessor(model_proto=model)
-    texts = [" ".join(filter(str.isascii, text.split()[:40])) + " 語🙂" for text in given_texts.values()]
-    for found, expected in zip(codec.encode(texts).to_pylist(), library.encode(texts)):
-        assert sum(map(library.get_score, found)) == sum(map(library.get_score, expected))
-        assert library.decode(found) == library.decode(expected)
+    texts = ["".join(draw.choices("abc  xy", [5, 5, 5, 1, 1, 1, 1], k=30)) for _ in range(500)]
+    encoded = codec.encode(texts)
+    assert encoded.to_pylist() == library.encode(texts) and codec.decode(encoded) == library.decode(encoded.to_pylist())
 
 
 def test_pieces_are_committed_while_the_text_still_arrives():
@@ -95,8 +102,8 @@ def library_counts(name: str, texts: list) -> list[int]:
 
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, queries.PIECE_MODEL, "word_bpe_49k.json"])
 def test_split_texts_count_as_whole_ones(spark, name):
-    random = Writer(0).random
-    texts = [*ODD_TEXTS, *("".join(random.choice(FRAGMENTS, 12)) for _ in range(3000))]
+    draw = random.Random(0)
+    texts = [*ODD_TEXTS, *("".join(draw.choices(FRAGMENTS, k=12)) for _ in range(3000))]
     rows = count_tokens(documents(spark, [(1, text) for text in texts], 2), tokenizer_file(name), 5000).collect()
     assert [row.n_tokens for row in rows] == library_counts(name, [row.text for row in rows])
     assert [row.n_bytes for row in rows] == [len((row.text or "").encode()) for row in rows] and len(rows) == len(texts)
