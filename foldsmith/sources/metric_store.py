@@ -8,6 +8,9 @@ from foldsmith.evaluation.run_log import FOLD, METRICS, VERSION, current_entries
 from foldsmith.runtime import cached
 from foldsmith.sources.keyed_table import KeyedTable
 
+# A batch of up to this many runs names them in its scan of the table; a larger one only joins with it.
+LISTED_RUNS = 1_000
+
 # All metrics of an entry share one stored row, so an entry replaces its predecessor whole or not at all.
 _SCHEMA = (
     "run_id bigint, model string, selector string, fold int, logged_at timestamp, entry_id bigint, "
@@ -39,9 +42,10 @@ class MetricStore:
             self._bucket(F.col("run_id")).alias("run_bucket"),
         )
         with cached(rows):
-            first, last = rows.agg(F.min("run_id"), F.max("run_id")).collect()[0]
-            if first is not None:
-                self.table.append(self.table.news(rows, F.col("run_id").between(first, last)))
+            if runs := rows.select("run_id", "run_bucket").distinct().take(LISTED_RUNS + 1):
+                ids, buckets = map(set, zip(*runs))
+                touched = F.col("run_bucket").isin(buckets) & F.col("run_id").isin(ids)
+                self.table.append(self.table.news(rows, touched if len(runs) <= LISTED_RUNS else None))
 
     def read(self, run_id: int | None = None) -> DataFrame:
         """One row per fold and metric, of all runs or of one."""
