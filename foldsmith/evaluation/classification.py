@@ -56,8 +56,8 @@ def confusion_cells(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def confusion_matrices(counts: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
     """Complete ``counts(*keys, label, prediction, n)`` of classes numbered from 0 with the cells that have no rows."""
     every = f"explode(sequence(0, {classes - 1}))"
-    cells = counts.select(*keys).distinct().selectExpr("*", f"{every} AS label").selectExpr("*", f"{every} AS prediction")
-    both = counts.unionByName(cells.withColumn("n", F.lit(0)))
+    labels = counts.select(*keys).distinct().selectExpr("*", f"{every} AS label")
+    both = counts.unionByName(labels.selectExpr("*", f"{every} AS prediction", "0 AS n"))
     return both.groupBy(*keys, "label", "prediction").agg(F.sum("n").alias("n"))
 
 

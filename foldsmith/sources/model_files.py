@@ -69,6 +69,7 @@ def load_model(spark: SparkSession, folder: str) -> Any:
 
 def _model_class(module: str, name: str) -> type:
     found = module.startswith("foldsmith.") and "__" not in module and getattr(import_module(module), name, None)
-    if not (isinstance(found, type) and found.__module__ == module and (is_dataclass(found) or issubclass(found, tuple))):
+    is_own = isinstance(found, type) and found.__module__ == module
+    if not (is_own and (is_dataclass(found) or issubclass(found, tuple))):
         raise InvalidDataError(f"A saved model names {module}.{name}, which is no part of a model")
     return found

@@ -54,8 +54,8 @@ def _read_csv(spark: SparkSession, path: str, id_column: str, quarantine: str |
     checked = stored(checked.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)")))
     rejected = checked.where("status != 'ok'").selectExpr("file_name", "line_no", "status AS reason", "line_text")
     if count := rejected.count():
-        first = rejected.orderBy("file_name", "line_no").first()
-        finding = f"{count} CSV records cannot be read, first line {first.line_no} of {first.file_name} ({first.reason})"
+        file_name, line_no, reason, _ = rejected.orderBy("file_name", "line_no").first()
+        finding = f"{count} CSV records cannot be read, first line {line_no} of {file_name} ({reason})"
         if quarantine is None:
             raise InvalidDataError(f"{finding}; name a quarantine folder to go on without them")
         report = Report(spark, quarantine, "rejected")

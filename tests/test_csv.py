@@ -91,7 +91,7 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
-    lines = ['y?," a,b",Lot.Area,s', " 1 ,2,-inf,7", "0,NA,1,x", "1,2,3,4,too many", "99999999999999999999,2,1,7", "1,3"]
+    lines = ['y?," a,b",Lot.Area,s', " 1 ,2,-inf,7", "0,NA,1,x", "1,2,3,4,too many", "9" * 20 + ",2,1,7", "1,3"]
     folder = write_lines(tmp_path / "in", "export.csv", lines)
     assert [column[1:] for column in infer_types(read_files(spark, folder))] == [
         ("y?", "bigint", 0, 0),
@@ -110,7 +110,7 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
 
 def test_records_span_lines_and_splits_and_columns_are_matched_by_name(spark, tmp_path):
     draw, folder = random.Random(0), tmp_path / "in"
-    notes = ["x" + "".join(draw.choices(["\n", "\r\n", '"', ",", ',"', "\\", "é "], k=number % 9)) for number in range(300)]
+    notes = ["x" + "".join(draw.choices(["\n", "\r\n", '"', ",", ',"', "\\", "é "], k=n % 9)) for n in range(300)]
     rows = [{"price": price, "note": note, "tail": note[::-1]} for price, note in enumerate(notes)]
     folder.mkdir()
     for name, columns, own in (("a", list(rows[0]), rows[:150]), ("b", list(rows[0])[::-1], rows[150:])):
@@ -125,7 +125,8 @@ def test_records_span_lines_and_splits_and_columns_are_matched_by_name(spark, tm
 
 
 @pytest.mark.parametrize(
-    ("lines", "message"), [(["price,size", "1,2"], "header of .*b.csv"), (["price,area", '1,"2', "3,4"], "b.csv ends inside")]
+    ("lines", "message"),
+    [(["price,size", "1,2"], "header of .*b.csv"), (["price,area", '1,"2', "3,4"], "b.csv ends inside")],
 )
 def test_a_file_with_other_columns_or_an_open_quote_is_refused(spark, tmp_path, lines, message):
     write_lines(tmp_path, "a.csv", ["price,area", "1,2"])

@@ -86,7 +86,8 @@ def test_kernel_machine_ranks_well_and_is_calibrated(spark, small_dir):
 def test_four_kernels_differ_and_rank_well(spark, small_dir):
     _, features = brute_force.model_input(small_dir, FIRMS)
     result = to_pandas(models.svm_kernel_sweep(spark, small_dir), "row_id")
-    assert result.groupby("kernel").margin.sum().nunique() == 4 and result.groupby("row_id").held_out.nunique().max() == 1
+    assert result.groupby("kernel").margin.sum().nunique() == 4
+    assert result.groupby("row_id").held_out.nunique().max() == 1
     for kernel, own in result.groupby("kernel"):
         own, x = own.reset_index(drop=True), features.to_numpy()
         area = brute_force.roc_area(own.bankrupt[own.held_out], own.margin[own.held_out])
