@@ -68,7 +68,7 @@ def with_computed(
 
 
 def map_texts(
-    texts: DataFrame, compute: Callable[[np.ndarray, pa.Array], Iterator[Sequence]], schema: str, size: int = BATCH_BYTES
+    texts: DataFrame, compute: Callable[[np.ndarray, pa.Array], Iterator], schema: str, size: int = BATCH_BYTES
 ) -> DataFrame:
     """The table whose columns ``compute`` yields, in any number of parts, for batches of ids and their texts."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

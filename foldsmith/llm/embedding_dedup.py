@@ -90,9 +90,9 @@ def near_duplicate_vectors(
 
         totals = work.store(links.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links")))
         components = connected_components(links, work).withColumnRenamed("id", "first")
-        joined = attach(attach(rows.select("id", "first", "copies"), totals, "first", "left"), components, "first", "left")
+        counted = attach(rows.select("id", "first", "copies"), totals, "first", "left")
         return stored(
-            joined.selectExpr(
+            attach(counted, components, "first", "left").selectExpr(
                 "id AS vec_id",
                 "copies - 1 + coalesce(links, 0) AS n_links",
                 "coalesce(component, first) AS component_id",

@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Three scans of the texts find the frequent shingles, sign every document with its token-combination prefix, and
-fetch the shingles of the candidates. Texts are not shuffled. Documents with equal sets take part as one.
+fetch the shingles of the candidates. Documents with equal sets take part as one.
 """
 
 from collections.abc import Iterator

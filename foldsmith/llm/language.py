@@ -8,7 +8,6 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +75,7 @@ class LanguageIdentifier:
         return summed_rows(weights, features) / max(len(features), 1) ** 0.5
 
     def _descend(self, texts: list[np.ndarray], bits: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Fit all bit classifiers at once. Each step sees a stretch of random length, so short texts are learned too."""
+        """Fit all bits at once. Each step sees a stretch of random length, so short texts are learned too."""
         weights = np.zeros((1 << self.bucket_bits, bits.shape[1]), np.float32)
         for example, rate in descent_schedule(len(texts), self.steps, self.learning_rate, random):
             codes = texts[example]

@@ -43,7 +43,9 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def descent_schedule(examples: int, steps: int, rate: float, random: np.random.Generator) -> Iterator[tuple[int, float]]:
+def descent_schedule(
+    examples: int, steps: int, rate: float, random: np.random.Generator
+) -> Iterator[tuple[int, float]]:
     """The example and the learning rate of every step: shuffled epochs, at a rate that falls linearly to zero."""
     epochs = [random.permutation(examples) for _ in range(0, steps, examples)] if examples else [[]]
     for step, example in enumerate(np.concatenate(epochs)[:steps].tolist()):

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldsmith.llm.arrays import bounds_of, changes, mix, owners, ranges, runs, sliding_minimum, sums
+from foldsmith.llm.arrays import bounds_of, mix, owners, ranges, sliding_minimum, sums
 from foldsmith.llm.batches import lists, map_texts, with_computed
 from foldsmith.llm.components import connected_components
 from foldsmith.llm.set_links import link_sets
@@ -40,7 +40,7 @@ class Banding:
 
     @classmethod
     def tuned(cls, threshold: float, recall: float, hashes: int) -> "Banding":
-        """The most selective banding of at most ``hashes`` values that finds a pair at the threshold with ``recall``."""
+        """The most selective banding of at most ``hashes`` values that has the ``recall`` at the threshold."""
         for rows in range(hashes, 0, -1):
             bands = math.ceil(math.log(1 - recall, 1 - threshold**rows)) if 1e-9 < threshold**rows < 1 else 1
             if bands * rows <= hashes and cls(bands, rows).recall(threshold) >= recall:
@@ -73,9 +73,9 @@ def remove_repeated_paragraphs(
 
     Paragraphs of at least ``min_words`` words go if links of at least ``threshold`` similarity, on shingles of
     ``width`` words, connect them with a paragraph of a document with a smaller id. A run of ``passage_words`` or
-    more words that such a document also holds always goes, whatever surrounds it, and a run of half as many may.
-    Case (A-Z) and the kind of white space do not matter. Repeats within one document stay, as does the white
-    space around a cut. A null text comes back empty.
+    more words that such a document also holds is always found, whatever surrounds it, and a run of half as many
+    may be; it goes as far as it agrees with its earliest copy. Case (A-Z) and the kind of white space do not matter.
+    Repeats within one document stay, as does the white space around a cut. A null text comes back empty.
     """
     if min_words < 1 or passage_words < 2:
         raise ValueError("A paragraph has at least one word and a passage at least two")
@@ -163,15 +163,16 @@ def _passages(excerpts: DataFrame, texts: DataFrame, work: Workspace) -> DataFra
     """The spans of the repeated excerpts, and those of the outermost ones grown as far as the earliest copy agrees."""
     later, in_order = excerpts.where("doc_id > earliest"), Window.partitionBy("doc_id").orderBy("start")
     inner = (F.lag("end").over(in_order) >= F.col("start")) & (F.lead("start").over(in_order) <= F.col("end"))
-    outer = work.store(later.withColumn("inner", inner).where("inner IS NOT TRUE").select("id", "doc_id", "start", "end"))
+    outer = work.store(later.withColumn("inner", inner).where("inner IS NOT TRUE").drop("inner", "earliest"))
     sources = excerpts.where("doc_id = earliest").join(outer.select("id").distinct(), "id")
     sources = work.store(sources.groupBy("id", "doc_id").agg(F.min("start").alias("start"), F.min("end").alias("end")))
 
     before = _bytes(F.greatest(F.col("start") - CONTEXT_BYTES, F.lit(0)), F.col("start"))
     after = _bytes(F.col("end"), F.col("end") + CONTEXT_BYTES)
     own = texts.join(broadcast_if_small(outer), "doc_id").withColumns({"before": before, "after": after}).drop("text")
-    theirs = texts.join(broadcast_if_small(sources), "doc_id").select("id", before.alias("ahead"), after.alias("behind"))
-    contexts = map(F.col, ("before", "after", "ahead", "behind"))
+    theirs = texts.join(broadcast_if_small(sources), "doc_id")
+    theirs = theirs.select("id", before.alias("source_before"), after.alias("source_after"))
+    contexts = map(F.col, ("before", "after", "source_before", "source_after"))
     grown = with_computed(salted_join(own, theirs, "id"), _agreement, "back int, forth int", *contexts)
     grown = grown.selectExpr("doc_id", "start - back AS start", "end + forth AS end")
     return later.select("doc_id", "start", "end").unionByName(grown)

@@ -9,8 +9,9 @@ CONTAINED_ITEMS = r"""
     ), widths AS (
         SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE kind = 'item' AND len(words) > 0
     ), shingles AS (
-        SELECT DISTINCT kind, id, hash(words) AS version,
-               unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS shingle
+        SELECT DISTINCT kind, id, hash(words) AS version, unnest(
+            [array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]
+        ) AS shingle
         FROM split JOIN widths ON kind = 'document' OR width = least(len(words), 5)
     ), items AS (
         SELECT id, version, shingle, count(*) OVER (PARTITION BY id, version) AS size FROM shingles WHERE kind = 'item'
@@ -28,8 +29,9 @@ NEAR_COPY_GROUPS = r"""
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
         ) AS words FROM documents
     ), shingles AS (
-        SELECT DISTINCT doc_id,
-               unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        SELECT DISTINCT doc_id, unnest(
+            [array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+        ) AS shingle
         FROM split WHERE len(words) > 0
     ), sizes AS (
         SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -176,8 +176,8 @@ def _sorted_repeats(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     firsts, sizes = runs(differs[tied])
     repeated = np.sort(order[tied][ids > np.repeat(np.minimum.reduceat(ids, firsts), sizes)])
     firsts, windows = runs(changes(at[repeated] - np.arange(len(repeated))))
-    opening = repeated[firsts]
-    return _spans(segments["doc_id"].to_numpy()[segment[opening]], starts[opening], starts[opening] + windows + length - 1)
+    segment, starts = segment[repeated[firsts]], starts[repeated[firsts]]
+    return _spans(segments["doc_id"].to_numpy()[segment], starts, starts + windows + length - 1)
 
 
 def _spans(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:

@@ -48,14 +48,14 @@ class _Encoder:
 
     lengths: Callable[[list[str]], list[int]]
     splits_at_words: bool
-    prefix: bytes = b""
+    prefix: str = ""
 
 
 def _counts(encoder: _Encoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = raw_bytes(texts)
     sizes = np.diff(bounds)
     if encoder.prefix:
-        data, bounds = raw_bytes(pa.array([text and encoder.prefix + text for text in cut_bytes(data, bounds).tolist()]))
+        data, bounds = raw_bytes(pa.array([text and encoder.prefix + text for text in texts.to_pylist()]))
     is_cut = _word_ends(data) if encoder.splits_at_words else np.zeros(len(data) + 1, bool)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
@@ -97,7 +97,7 @@ def _load_piece_model(content: bytes) -> _Encoder:
     pieces = model.id_to_piece(list(range(model.get_piece_size())))
     keeps_spaces = model.normalize("a \t ").endswith(f"a{SPACE_MARK}\t{SPACE_MARK}")
     splits = keeps_spaces and not any(SPACE_MARK in piece.lstrip(SPACE_MARK) or "\n" in piece[1:] for piece in pieces)
-    prefix = b" " if splits and model.normalize("a").startswith(SPACE_MARK) else b""
+    prefix = " " if splits and model.normalize("a").startswith(SPACE_MARK) else ""
     if prefix:
         model = SentencePieceProcessor(model_proto=content + _WITHOUT_DUMMY_PREFIX)
     return _Encoder(lambda parts: [len(ids) for ids in model.encode(parts, num_threads=1)], splits, prefix)

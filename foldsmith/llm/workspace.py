@@ -99,7 +99,7 @@ def salted_join(
 
 
 def with_first_copy(rows: DataFrame, work: Workspace) -> DataFrame:
-    """Give stored ``rows(id, fingerprint)`` the ``first`` id that has their fingerprint and the number of ``copies``."""
+    """Give stored ``rows(id, fingerprint)`` the ``first`` id with their fingerprint and the count of ``copies``."""
     classes = rows.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     repeated = work.store(classes.where("copies > 1 AND fingerprint IS NOT NULL"))
     defaults = {"first": F.coalesce("first", "id"), "copies": F.coalesce("copies", F.lit(1))}

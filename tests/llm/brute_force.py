@@ -78,6 +78,10 @@ def repeated_paragraphs(texts: dict, min_words: int = 20) -> dict:
     return masks
 
 
+def without(text: str | None, mask: np.ndarray) -> bytes:
+    return np.frombuffer((text or "").encode(), np.uint8)[~mask].tobytes()
+
+
 def true_runs(mask: np.ndarray) -> list[tuple[int, int]]:
     borders = np.flatnonzero(np.diff(mask, prepend=False, append=False)).tolist()
     return list(zip(borders[::2], borders[1::2]))

@@ -11,7 +11,8 @@ from tests.llm import brute_force
 def test_planted_documents_meet_their_stage(spark, small_dir, tmp_path):
     tables = {name: pq.read_table(f"{small_dir}/{name}.parquet") for name in ("documents", "labels", "benchmark")}
     labelled = read_pandas(small_dir, "documents").merge(read_pandas(small_dir, "labels"))
-    words = [word for word in " ".join(labelled[labelled.quality == 1].text).split()[::-1] if word.strip(".,").isalpha()]
+    good = " ".join(labelled[labelled.quality == 1].text)
+    words = [word for word in good.split()[::-1] if word.strip(".,").isalpha()]
     prose = [" ".join(words[start : start + 300]) for start in range(0, 900, 300)]
     # The address is made up for the test.
     planted = {
@@ -25,7 +26,8 @@ def test_planted_documents_meet_their_stage(spark, small_dir, tmp_path):
     }
     ids = {name: 10**12 + number for number, name in enumerate(planted)}
     rows = [{"doc_id": ids[name], "text": text} for name, text in planted.items()]
-    tables["documents"] = pa.concat_tables([tables["documents"], pa.Table.from_pylist(rows, tables["documents"].schema)])
+    added = pa.Table.from_pylist(rows, tables["documents"].schema)
+    tables["documents"] = pa.concat_tables([tables["documents"], added])
     for name, table in tables.items():
         pq.write_table(table, tmp_path / f"{name}.parquet")
 

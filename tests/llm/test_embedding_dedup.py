@@ -43,4 +43,5 @@ def test_empty_table(spark):
 
 
 def test_query_against_sql(spark, small_dir):
-    assert_same_rows(queries.near_duplicate_embeddings(spark, small_dir), run_sql(queries_sql.NEAR_EMBEDDINGS, small_dir))
+    expected = run_sql(queries_sql.NEAR_EMBEDDINGS, small_dir)
+    assert_same_rows(queries.near_duplicate_embeddings(spark, small_dir), expected)

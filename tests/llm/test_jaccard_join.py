@@ -75,4 +75,5 @@ def test_components_of_a_shuffled_path_and_a_hub(spark, salted_joins):
 
 
 def test_query_against_sql(spark, small_dir):
-    assert_same_rows(queries.near_duplicate_documents(spark, small_dir), run_sql(queries_sql.NEAR_COPY_GROUPS, small_dir))
+    expected = run_sql(queries_sql.NEAR_COPY_GROUPS, small_dir)
+    assert_same_rows(queries.near_duplicate_documents(spark, small_dir), expected)

@@ -39,7 +39,7 @@ def test_near_paragraphs_and_pasted_passages_go_and_nothing_else(spark):
     for row in found:
         expected = paragraphs[row.doc_id] | passages[row.doc_id]
         assert row.spans == brute_force.true_runs(expected)
-        assert row.text.encode() == np.frombuffer((by_id[row.doc_id] or "").encode(), "u1")[~expected].tobytes()
+        assert row.text.encode() == brute_force.without(by_id[row.doc_id], expected)
 
 
 def test_empty_table(spark):

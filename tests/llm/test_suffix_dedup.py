@@ -28,7 +28,7 @@ def test_suffixes_are_sorted_within_their_cells(data, depth, cells):
 
 def expected_rows(texts: dict, length: int) -> list[tuple]:
     return [
-        (doc_id, len(mask), brute_force.true_runs(mask), np.frombuffer((texts[doc_id] or "").encode(), "u1")[~mask].tobytes())
+        (doc_id, len(mask), brute_force.true_runs(mask), brute_force.without(texts[doc_id], mask))
         for doc_id, mask in brute_force.removed_bytes(texts, length).items()
     ]
 
