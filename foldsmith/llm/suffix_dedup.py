@@ -49,8 +49,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, partition_bytes: int = 12
         total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         parts = max(math.ceil(total / partition_bytes), shuffle_partitions(spark))
         hot = spark.sparkContext.broadcast(_hot_minimizers(texts, length, total / parts / HOT_SHARE))
+        # Which copies a batch settles depends on its rows, so a retried task must cut the same batches.
+        in_order = texts.sortWithinPartitions("doc_id")
         dealt = map_texts(
-            texts, lambda ids, batch: _deal(ids, batch, length, parts, hot.value), _SHUFFLED, SHUFFLE_BATCH_BYTES
+            in_order, lambda ids, batch: _deal(ids, batch, length, parts, hot.value), _SHUFFLED, SHUFFLE_BATCH_BYTES
         )
         spans = stored(dealt.repartitionById(parts, "part").mapInArrow(lambda rows: _repeats(rows, length), _SPANS))
     return cut_spans(texts, spans)
