@@ -11,6 +11,7 @@ each batch before the shuffle, and the windows of a hot minimizer are dealt out
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ SCAN_BYTES = 1 << 16
 SHUFFLE_BATCH_BYTES = 1 << 22
 HOT_MINIMIZERS = 100_000
 HOT_SHARE = 8
+ROOM_PER_TEXT_BYTE = 8
 
 _SPANS = "doc_id long, start int, end int"
 _SHUFFLED = "part int, repeats boolean, rows binary"
@@ -54,7 +56,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, partition_bytes: int = 12
         dealt = map_texts(
             in_order, lambda ids, batch: _deal(ids, batch, length, parts, hot.value), _SHUFFLED, SHUFFLE_BATCH_BYTES
         )
-        spans = stored(dealt.repartitionById(parts, "part").mapInArrow(lambda rows: _repeats(rows, length), _SPANS))
+        repeats = partial(_repeats, length=length, room=ROOM_PER_TEXT_BYTE * partition_bytes)
+        spans = stored(dealt.repartitionById(parts, "part").mapInArrow(repeats, _SPANS))
     return cut_spans(texts, spans)
 
 
@@ -149,15 +152,23 @@ def _without_copies(segments: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.Record
     return segments.filter(~later), _spans(ids[later], starts, starts + sizes)
 
 
-def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The repeated spans of one partition, whose suffixes are sorted 256 cells at a time."""
-    received = []
+def _repeats(batches: Iterator[pa.RecordBatch], length: int, room: int) -> Iterator[pa.RecordBatch]:
+    """The repeated spans of one partition, whose suffixes are sorted 256 cells at a time.
+
+    A common segment arrives once from every batch. If that fills the ``room``, the copies are settled early.
+    """
+    received, held = [], 0
     for batch in batches:
-        for certain, rows in zip(batch["repeats"].to_pylist(), batch["rows"]):
+        for certain, packed in zip(batch["repeats"].to_pylist(), batch["rows"]):
+            rows = _unpacked(packed.as_buffer())
             if certain:
-                yield _unpacked(rows.as_buffer())
-            else:
-                received.append(_unpacked(rows.as_buffer()))
+                yield rows
+                continue
+            received.append(rows)
+            if (held := held + rows.nbytes) > room:
+                distinct, copies = _without_copies(pa.concat_batches(received))
+                received, held, room = [distinct], distinct.nbytes, max(room, 2 * distinct.nbytes)
+                yield copies
     if not received:
         return
     segments = pa.concat_batches(received)

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldsmith.llm import queries
+from foldsmith.llm import queries, suffix_dedup
 from foldsmith.llm.deep_shallow import sort_suffixes
 from foldsmith.llm.suffix_dedup import remove_repeats
 from tests.llm import brute_force
@@ -33,7 +33,8 @@ def expected_rows(texts: dict, length: int) -> list[tuple]:
     ]
 
 
-def test_repeats_among_odd_rows_and_a_passage_that_is_everywhere(spark):
+def test_repeats_among_odd_rows_and_a_passage_that_is_everywhere(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "ROOM_PER_TEXT_BYTE", 0)
     writer = Writer(0)
     passage, halves = writer.text(12), ["L" * 30, "ß" * 15]
     texts = [f"{writer.text(9)} {passage} {writer.text(number % 9)}" for number in range(400)]

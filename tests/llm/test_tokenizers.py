@@ -45,8 +45,10 @@ def test_any_ids_decode_as_in_the_library(bpe, ids):
 def unigram_model(scores: dict[str, float]) -> bytes:
     """A model file of just these pieces, after the unknown one. Type 1 is a normal piece and 2 the unknown."""
     pieces = [(b"<unk>", 0, 2), *((piece.encode(), score, 1) for piece, score in scores.items())]
-    messages = [struct.pack(f"<BB{len(text)}sBfBB", 10, len(text), text, 21, score, 24, kind) for text, score, kind in pieces]
-    return b"".join(bytes([10, len(message)]) + message for message in messages)
+    return b"".join(
+        struct.pack(f"<4B{len(text)}sBf2B", 10, len(text) + 9, 10, len(text), text, 21, score, 24, kind)
+        for text, score, kind in pieces
+    )
 
 
 def test_search_finds_the_likeliest_pieces_of_a_made_up_unigram_model():
