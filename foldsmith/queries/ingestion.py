@@ -21,11 +21,13 @@ FIRM_EXPORT = Layout(
     drop=FIRMS.drop,
     name_infinities=True,
     strict_quotes=False,
+    multiline=False,
 )
 HOME_EXPORT = Layout(
     fields={"price": csv_tables.POSITIVE_INTEGER} | {name: _FIELDS[kind] for name, kind in HOMES.types.items()},
     target="price",
     drop=HOMES.drop,
+    multiline=False,
 )
 
 

@@ -54,6 +54,9 @@ class CsvInput:
             raise InvalidDataError("The CSV input has no header line")
         if len(orders) > MAX_COLUMN_ORDERS:
             raise InvalidDataError(f"The CSV files have over {MAX_COLUMN_ORDERS} different headers")
+        for order in orders:
+            if "\r" in order.line_text.replace("\r\n", ""):
+                raise InvalidDataError(f"The lines of {order.file_name} must end in a line feed")
         return sorted(orders, key=lambda order: order.line_id)
 
     @property

@@ -14,7 +14,7 @@ class Roles:
     """Names the columns that are not features; every other column is one.
 
     ``id`` must be a unique, non-null integer. It stands in for row order and seeds every random draw,
-    so results do not depend on how the table is partitioned or on which tasks were retried.
+    so that, rounding aside, results depend neither on how the table is partitioned nor on which tasks were retried.
     """
 
     target: str = "label"

@@ -126,9 +126,13 @@ def test_records_span_lines_and_splits_and_columns_are_matched_by_name(spark, tm
 
 @pytest.mark.parametrize(
     ("lines", "message"),
-    [(["price,size", "1,2"], "header of .*b.csv"), (["price,area", '1,"2', "3,4"], "b.csv ends inside")],
+    [
+        (["price,size", "1,2"], "header of .*b.csv"),
+        (["price,area", '1,"2', "3,4"], "b.csv ends inside"),
+        (["price,area\r1,2"], "b.csv must end in a line feed"),
+    ],
 )
-def test_a_file_with_other_columns_or_an_open_quote_is_refused(spark, tmp_path, lines, message):
+def test_a_file_that_cannot_be_read_safely_is_refused(spark, tmp_path, lines, message):
     write_lines(tmp_path, "a.csv", ["price,area", "1,2"])
     with pytest.raises(InvalidDataError, match=message):
         load(spark, write_lines(tmp_path, "b.csv", lines), Roles("price"))
