@@ -2,7 +2,8 @@
 
 Sets that share signatures are gathered in groups, and groups are cut into blocks that fit a task. A tile, which is
 a pair of blocks, gets the exact Jaccard similarities of its sets from one matrix product and reports one row per
-linked set. Tiles are needed only for groups that share enough signatures.
+linked set. A set that shares enough signatures with a larger group visits it, and all guests of a group share
+their blocks, so that a large group does not travel once for each small neighbour.
 
 A huge group of near copies would still need a number of tiles that grows with its square. Each of its blocks is
 therefore first compared with a few core members. Sets that reach the same core member are in one component
@@ -14,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldsmith.llm.arrays import changes, owners, runs
@@ -55,14 +56,14 @@ def link_sets(
     placed = _in_blocks(members.withColumn("group", _group(F.col("leader"), False)), work)
     crowded = placed.where("blocks > 1")
     if every_link or crowded.isEmpty():
-        return verified(_seats_in_shared_tiles(placed, postings, work))
+        return verified(_seats(placed, postings, work))
 
     core = crowded.where((_draw(F.col("blocks") * CORE_SHARE) == 0) | (F.col("id") == F.col("leader")))
     visits = core.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tile = F.struct("leader", "block").alias("tile")
     early = verified(crowded.unionByName(visits).select("id", tile, F.lit(0).alias("side")).distinct())
     placed = _in_blocks(_regrouped(members, early, core, work), work)
-    return early.unionByName(verified(_seats_in_shared_tiles(placed, postings, work)))
+    return early.unionByName(verified(_seats(placed, postings, work)))
 
 
 def _shared_postings(signed: DataFrame, work: Workspace) -> DataFrame:
@@ -74,16 +75,27 @@ def _shared_postings(signed: DataFrame, work: Workspace) -> DataFrame:
     distinct = buckets.where("count > 1").groupBy("hub", "count", "sets")
     buckets = work.store(distinct.agg(F.min("key").alias("key"), F.count("*").alias("weight")).drop("sets"))
     described = signed.select("id", "size", "copies", "needed", F.explode("keys").alias("key"))
-    return work.store(attach(described, buckets.drop("count"), "key"))
+    return work.store(attach(described, buckets, "key"))
 
 
 def _members(postings: DataFrame, work: Workspace) -> DataFrame:
-    """The sets that share enough keys to have a partner. Each follows the ``leader`` that heads most of its buckets."""
+    """The sets that share enough keys to have a partner, each with the ``leader`` of its group.
+
+    A set picks the hub of its largest bucket, among the hubs with which it shares enough. A hub then passes its
+    followers on to the best pick of any set that it could have led, which joins the fragments of one crowd.
+    """
     described = ["id", "size", "copies", "needed"]
-    by_hub = postings.repartition("id").groupBy(*described, "hub").agg(F.sum("weight").alias("weight"))
-    leader = F.min_by("hub", F.struct(-F.col("weight"), "hub"))
-    totals = by_hub.groupBy(*described).agg(leader.alias("leader"), F.sum("weight").alias("shared"))
-    return work.store(totals.where("shared >= needed").select("id", "size", "copies", "leader"))
+    by_hub = postings.repartition("id").groupBy(*described, "hub")
+    by_hub = by_hub.agg(F.sum("weight").alias("weight"), F.max("count").alias("count"))
+    totals = by_hub.groupBy(*described).agg(
+        F.expr("max(struct(IF(weight >= needed, count, 0) AS count, weight, hub)) AS pick"),
+        F.expr("collect_list(IF(weight >= needed, hub, NULL)) AS hubs"),
+        F.sum("weight").alias("shared"),
+    )
+    picks = work.store(totals.where("shared >= needed").select("id", "size", "copies", "pick.*", "hubs"))
+    offers = picks.select(F.struct("count", "hub").alias("pick"), F.explode("hubs").alias("hub"))
+    passed_on = work.store(offers.groupBy("hub").agg(F.max("pick")["hub"].alias("leader")).where("leader != hub"))
+    return attach(picks, passed_on, "hub", "left").selectExpr("id", "size", "copies", "coalesce(leader, hub) AS leader")
 
 
 def _group(label: Column, connected: bool) -> Column:
@@ -103,7 +115,7 @@ def _blocks() -> Column:
 def _in_blocks(members: DataFrame, work: Workspace) -> DataFrame:
     large = work.store(members.groupBy("group").agg(_blocks().alias("blocks")).where("blocks > 1"))
     placed = attach(members, large, "group", "left").fillna({"blocks": 1})
-    return placed.withColumn("block", _draw(F.col("blocks")))
+    return work.store(placed.withColumn("block", _draw(F.col("blocks"))))
 
 
 def _regrouped(members: DataFrame, early: DataFrame, core: DataFrame, work: Workspace) -> DataFrame:
@@ -114,24 +126,31 @@ def _regrouped(members: DataFrame, early: DataFrame, core: DataFrame, work: Work
     return work.store(members.join(anchors, "id", "left").withColumn("group", group))
 
 
-def _seats_in_shared_tiles(placed: DataFrame, postings: DataFrame, work: Workspace) -> DataFrame:
-    """``(id, tile, side)`` for the tiles of every two groups that share enough keys, and of each unconnected group."""
-    held = postings.join(placed.select("id", "group", "blocks"), "id").groupBy("key", "weight", "group", "blocks")
-    held = held.agg(F.min("needed").alias("needed"))
-    first, second = held.alias("first"), held.alias("second")
-    meetings = first.join(second, F.expr("first.key = second.key AND first.group < second.group"))
-    pairs = meetings.groupBy("first.group", "first.blocks", "second.group", "second.blocks")
-    pairs = pairs.agg(F.expr("sum(first.weight) >= min(greatest(first.needed, second.needed))"))
-    pairs = pairs.toDF("a", "a_blocks", "b", "b_blocks", "enough").where("enough")
-    partners = pairs.selectExpr("stack(2, a, b, b_blocks, b, a, a_blocks) AS (group, partner, partner_blocks)")
-
-    across = attach(placed, work.store(partners), "group")
-    within = placed.where("NOT group.connected").selectExpr("*", "group AS partner", "blocks AS partner_blocks")
-    seats = across.unionByName(within).selectExpr("*", "explode(sequence(0, partner_blocks - 1)) AS partner_block")
-    here, there = F.struct("group", "block"), F.expr("struct(partner AS group, partner_block AS block)")
-    tile = F.struct(F.least(here, there).alias("first"), F.greatest(here, there).alias("second"))
-    side = F.when(here < there, -1).when(here > there, 1).otherwise(0)
-    return seats.select("id", tile.alias("tile"), side.alias("side"))
+def _visits(placed: DataFrame, postings: DataFrame, work: Workspace) -> DataFrame:
+    """Each set with every ``group`` that ranks above its own and holds enough of its keys."""
+    held = attach(postings, placed.select("id", F.struct("blocks", "group").alias("rank")), "id")
+    holders = held.select("key", F.col("rank").alias("host")).distinct()
+    outranks_one = F.col("host") > F.min("host").over(Window.partitionBy("key"))
+    hosts = work.store(holders.withColumn("visited", outranks_one).where("visited").drop("visited"))
+    shared = attach(held, hosts, "key").where("host > rank").groupBy("id", "size", "needed", "host").sum("weight")
+    return work.store(shared.where("`sum(weight)` >= needed").select("id", "size", "host.*"))
+
+
+def _seats(placed: DataFrame, postings: DataFrame, work: Workspace) -> DataFrame:
+    """``(id, tile, side)``. A group's blocks meet those of its guests, which count from -1 down, and one another."""
+    visits = _visits(placed, postings, work)
+    parties = work.store(visits.groupBy("group").agg(_blocks().alias("guest_blocks")))
+    guests = attach(visits, parties, "group").withColumn("block", -1 - _draw(F.col("guest_blocks")))
+    guests = guests.selectExpr("id", "group", "block", "0L AS lowest", "blocks - 1 AS highest")
+    hosts = attach(placed, parties, "group", "left").selectExpr(
+        "id", "group", "block", "-coalesce(guest_blocks, 0) AS lowest", "IF(group.connected, 0, blocks) - 1 AS highest"
+    )
+    seats = guests.unionByName(hosts).where("lowest <= highest")
+    return seats.selectExpr("*", "explode(sequence(lowest, highest)) AS other").selectExpr(
+        "id",
+        "struct(group, least(block, other) AS first, greatest(block, other) AS second) AS tile",
+        "CAST(sign(block - other) AS int) AS side",
+    )
 
 
 def _verify(tile: pa.Table, threshold: Fraction) -> pa.Table:
