@@ -1,5 +1,6 @@
 """Running NumPy code on Arrow batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -89,6 +90,8 @@ def per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Any]) -> C
     def built() -> Any:
         held = shipped.value
         if "built" not in held:
+            # Workers are reused, and what an earlier job built may be left over as cyclic garbage.
+            gc.collect()
             held["built"] = build(held["data"])
         return held["built"]
 

@@ -25,7 +25,7 @@ from foldsmith.llm.vocabulary import BPE, UNIGRAM, piece_model_type
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_PAIRS = 1 << 17
+REMEMBERED_PAIRS = 1 << 15
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 REMEMBERED_STEPS = 400_000
-REMEMBERED_CHUNKS = 200_000
+REMEMBERED_CHUNKS = 60_000
 REMEMBERED_DEPTH = 16
 REMEMBERED_LENGTH = 32
 
@@ -26,7 +26,7 @@ class _Path:
 
 
 # The characters read since a boundary, and the best path to that boundary. The longest tail comes first.
-_Survivors = list[tuple[str, _Path | None]]
+_Survivors = tuple[tuple[str, _Path | None], ...]
 _SURVIVORS = ""
 
 # The next window, and the ids committed on the way there.
@@ -51,13 +51,14 @@ class StreamingViterbi:
     ) -> None:
         self._scores, self._unknown_score, self._may_follow, self._emit = scores, unknown_score, may_follow, emit
         self._unfinished = {piece[:length] for piece in scores for length in range(len(piece))}
+        self._spellings = {text: text for text in (*self._unfinished, *scores)}
         self._windows: dict[str, dict] = {}
         self._steps = self._chunks = 0
 
     def encode(self, chunks: Iterable[str]) -> list[int]:
         """The ids of a text that arrives in non-empty ``chunks``; where it was cut does not affect them."""
         ids: list[int] = []
-        window = self._window([("", None)])
+        window = self._window((("", None),))
         for chunk in chunks:
             window, committed = window.get(chunk) or self._read(window, chunk)
             ids += committed
@@ -89,15 +90,15 @@ class StreamingViterbi:
     def _advance(self, survivors: _Survivors, character: str) -> _Survivors:
         """Find the best path to the boundary after ``character``; on a tie the longest last piece wins."""
         alive, best = [], None
-        for tail, path in survivors:
-            tail += character
-            if tail in self._scores or len(tail) == 1:
+        for before, path in survivors:
+            tail = self._spellings.get(before + character, None if before else character)
+            if tail in self._scores or not before:
                 reached = self._extended(path, tail)
                 if (best is None or reached.score > best.score) and self._may_follow(path.piece if path else "", tail):
                     best = reached
             if tail in self._unfinished:
                 alive.append((tail, path))
-        return [*alive, ("", best)]
+        return *alive, ("", best)
 
     def _commit(self, survivors: _Survivors) -> tuple[list[str], _Survivors]:
         """Split off the pieces that all surviving paths begin with."""
@@ -108,7 +109,8 @@ class StreamingViterbi:
         agreed = 1
         while all(len(pieces) > agreed and pieces[agreed] == paths[0][agreed] for pieces in paths):
             agreed += 1
-        return paths[0][:agreed], [(tail, self._path(pieces[agreed:])) for (tail, _), pieces in zip(survivors, paths)]
+        rest = tuple((tail, self._path(pieces[agreed:])) for (tail, _), pieces in zip(survivors, paths))
+        return paths[0][:agreed], rest
 
     def _window(self, survivors: _Survivors) -> dict:
         """The one window of this uncommitted text. It holds the survivors and the steps known from them."""
