@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from foldsmith.llm.arrays import changes, owners, runs
 from foldsmith.llm.components import LINK_SUMMARY, summarise_links
-from foldsmith.llm.workspace import Workspace, attach, salted_join, shuffle_partitions
+from foldsmith.llm.workspace import Workspace, attach, is_small, salted_join, shuffle_partitions
 
 BLOCK_SETS = 256
 BLOCK_TOKENS = 1 << 19
@@ -50,7 +50,9 @@ def link_sets(
     sets = work.store(with_tokens(members.select("id", "copies")).select("id", "copies", "tokens"))
 
     def verified(seats: DataFrame) -> DataFrame:
-        tiles = salted_join(seats, sets, "id").repartition(shuffle_partitions(seats.sparkSession), "tile")
+        seats = work.store(seats)
+        seated = sets.join(F.broadcast(seats), "id") if is_small(seats) else salted_join(seats, sets, "id")
+        tiles = seated.repartition(shuffle_partitions(seats.sparkSession), "tile")
         return work.store(tiles.groupBy("tile").applyInArrow(lambda tile: _verify(tile, threshold), LINK_SUMMARY))
 
     placed = _in_blocks(members.withColumn("group", _group(F.col("leader"), False)), work)

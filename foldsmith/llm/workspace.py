@@ -65,14 +65,18 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts, "doc_id", "text")
 
 
+def is_small(narrow: DataFrame) -> bool:
+    """Whether a stored table of a few numbers per row may be broadcast."""
+    return narrow.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Mark a stored table of a few numbers per row for broadcast if its rows are few enough."""
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow.hint("merge")
+    return F.broadcast(narrow) if is_small(narrow) else narrow.hint("merge")
 
 
 def attach(rows: DataFrame, narrow: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a stored table of a few numbers per key: by broadcast if it is small, and otherwise salted."""
-    if narrow.count() <= BROADCAST_ROWS:
+    if is_small(narrow):
         return rows.join(F.broadcast(narrow), key, how)
     return salted_join(rows, narrow, key, how)
 
