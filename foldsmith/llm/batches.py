@@ -61,6 +61,8 @@ def with_computed(
 
     @F.arrow_udf(struct)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and the tables of an earlier job may be left over as cyclic garbage.
+        gc.collect()
         for batch in batches:
             for rows in balanced_slices(batch.field(0), size):
                 yield pa.record_batch(list(compute(*batch[rows].flatten())), schema=fields).to_struct_array()
@@ -90,8 +92,6 @@ def per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Any]) -> C
     def built() -> Any:
         held = shipped.value
         if "built" not in held:
-            # Workers are reused, and what an earlier job built may be left over as cyclic garbage.
-            gc.collect()
             held["built"] = build(held["data"])
         return held["built"]
 
