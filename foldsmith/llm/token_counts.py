@@ -5,6 +5,7 @@ lengths are kept and added up. Batches are balanced by bytes on both levels, so
 long the texts are, and a word is encoded once per batch however often it occurs.
 """
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -79,6 +80,8 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 def _load_json(content: bytes) -> _Encoder:
     """The byte-level split pattern never joins white space to the character before it."""
+    # A task has one core, but the library would start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
