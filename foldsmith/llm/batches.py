@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from foldsmith.llm.arrays import bounds_of, changes
 
 BATCH_BYTES = 1 << 19
+TRANSFER_BYTES = 1 << 22
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -49,6 +51,34 @@ def balanced_slices(values: pa.Array, size: int = BATCH_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise([*np.flatnonzero(changes(stretch)).tolist(), len(values)])]
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they hold ``size`` bytes; only the last may hold fewer."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (held_bytes := held_bytes + batch.nbytes) >= size:
+            batch, held, held_bytes = pa.concat_batches(held), [], 0
+            yield batch
+    if held:
+        yield pa.concat_batches(held)
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the JVM send ``TRANSFER_BYTES`` at a time, unless the session has its own limit.
+
+    A batch lies in memory three times on its way to Python, all outside the heap, and Spark's default lets one
+    reach 64 MB. The setting stays, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
+def _free_leftovers() -> None:
+    """Workers are reused, and may still hold an earlier job's tables as cyclic garbage or as pooled buffers."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def with_computed(
     frame: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column, size: int = BATCH_BYTES
 ) -> DataFrame:
@@ -56,13 +86,13 @@ def with_computed(
 
     Batches are balanced by the length of the first input. All other columns stay in the JVM.
     """
+    limit_transfers(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Workers are reused, and the tables of an earlier job may be left over as cyclic garbage.
-        gc.collect()
+        _free_leftovers()
         for batch in batches:
             for rows in balanced_slices(batch.field(0), size):
                 yield pa.record_batch(list(compute(*batch[rows].flatten())), schema=fields).to_struct_array()
@@ -74,10 +104,11 @@ def map_texts(
     texts: DataFrame, compute: Callable[[np.ndarray, pa.Array], Iterator], schema: str, size: int = BATCH_BYTES
 ) -> DataFrame:
     """The table whose columns ``compute`` yields, in any number of parts, for batches of ids and their texts."""
+    limit_transfers(texts.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, size):
             for rows in balanced_slices(batch["text"], size):
                 for columns in compute(batch["doc_id"][rows].to_numpy(), batch["text"][rows]):
                     yield pa.record_batch(list(columns), schema=fields)
