@@ -23,9 +23,10 @@ from foldsmith.llm.batches import lists, map_texts, with_computed
 from foldsmith.llm.components import connected_components
 from foldsmith.llm.set_links import link_sets
 from foldsmith.llm.shingles import Words, run_hashes, shingle_lists, shingle_sets, split_words
+from foldsmith.llm.sieve import repeated_keys, sieved
 from foldsmith.llm.spans import cut_spans
 from foldsmith.llm.thresholds import exact_threshold
-from foldsmith.llm.workspace import Workspace, attach, broadcast_if_small, salted_join, texts_by_id, workspace
+from foldsmith.llm.workspace import Workspace, attach, broadcast_if_small, is_small, salted_join, texts_by_id, workspace
 from foldsmith.runtime import stored
 
 CONTEXT_BYTES = 400
@@ -87,13 +88,12 @@ def remove_repeated_paragraphs(
         yield _excerpts(ids, words, passage_words)
 
     with workspace(docs.sparkSession) as work:
-        units = work.store(map_texts(texts, split, _UNITS))
-        paragraphs = units.where("size > 0")
+        paragraphs, excerpts = _colliding(work.store(map_texts(texts, split, _UNITS)), banding, work)
         distinct = _first_copies(paragraphs, work)
 
         def with_tokens(members: DataFrame) -> DataFrame:
             places = work.store(distinct.drop("keys", "copies").join(broadcast_if_small(members), "id"))
-            wanted, content = texts.join(broadcast_if_small(places), "doc_id"), _bytes(F.col("start"), F.col("end"))
+            wanted, content = _with_text(places, texts), _bytes(F.col("start"), F.col("end"))
             return with_computed(
                 wanted, lambda batch: [shingle_lists(batch, width)], "tokens array<long>", content.cast("string")
             )
@@ -102,7 +102,7 @@ def remove_repeated_paragraphs(
         clustered = attach(paragraphs.select("doc_id", "start", "end", "id"), components, "id", "left")
         clustered = clustered.withColumn("id", F.coalesce("component", "id")).drop("component")
         later = _with_earliest(clustered, work).where("doc_id > earliest").select("doc_id", "start", "end")
-        excerpts = work.store(_with_earliest(units.where("size = 0").drop("size", "keys"), work))
+        excerpts = work.store(_with_earliest(excerpts, work))
         spans = stored(later.unionByName(_passages(excerpts, texts, work)))
     return cut_spans(texts, spans).withColumn("text", F.col("kept").cast("string")).drop("kept")
 
@@ -139,13 +139,24 @@ def _excerpts(ids: np.ndarray, words: Words, passage_words: int) -> tuple:
     return *_located(ids, words, firsts, length), hashes[firsts].view(np.int64), none[1:], lists(firsts[:0], none)
 
 
+def _colliding(units: DataFrame, banding: Banding, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The paragraphs and the excerpts, without most of the keys that occur once and the units left with none."""
+    keyed = units.withColumn("keys", F.expr("IF(size > 0, keys, array(id))"))
+    total = units.count() + (banding.bands - 1) * units.where("size > 0").count()
+    postings = keyed.withColumn("key", F.explode("keys")).drop("keys")
+    postings = work.store(sieved(postings, work.store(repeated_keys(keyed, total)), "key"))
+    paragraphs = postings.where("size > 0").groupBy("doc_id", "start", "end", "id", "size")
+    paragraphs = work.store(paragraphs.agg(F.collect_list("key").alias("keys")))
+    return paragraphs, postings.where("size = 0").drop("size", "key")
+
+
 def _first_copies(paragraphs: DataFrame, work: Workspace) -> DataFrame:
     """One paragraph of each set of shingles, as :func:`link_sets` takes them."""
     place = F.struct("doc_id", "start")
     repeated = work.store(paragraphs.groupBy("id").count().where("count > 1").select("id"))
     firsts = work.store(attach(paragraphs, repeated, "id").groupBy("id").agg(F.min(place).alias("first")))
     distinct = attach(paragraphs, firsts, "id", "left").where(F.col("first").isNull() | (F.col("first") == place))
-    return distinct.drop("first").withColumns({"copies": F.lit(1), "needed": F.lit(1)})
+    return work.store(distinct.drop("first")).withColumns({"copies": F.lit(1), "needed": F.lit(1)})
 
 
 def _with_earliest(units: DataFrame, work: Workspace) -> DataFrame:
@@ -155,6 +166,13 @@ def _with_earliest(units: DataFrame, work: Workspace) -> DataFrame:
     return salted_join(units, shared.drop("count"), "id", loads=shared)
 
 
+def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give stored places their document's text. If they are too many to broadcast, their texts are shuffled."""
+    if is_small(places):
+        return texts.join(F.broadcast(places), "doc_id")
+    return sieved(texts, places, "doc_id").join(places.hint("merge"), "doc_id")
+
+
 def _bytes(start: Column, end: Column) -> Column:
     return F.substring(F.col("text").cast("binary"), start + 1, end - start)
 
@@ -169,11 +187,11 @@ def _passages(excerpts: DataFrame, texts: DataFrame, work: Workspace) -> DataFra
 
     before = _bytes(F.greatest(F.col("start") - CONTEXT_BYTES, F.lit(0)), F.col("start"))
     after = _bytes(F.col("end"), F.col("end") + CONTEXT_BYTES)
-    own = texts.join(broadcast_if_small(outer), "doc_id").withColumns({"before": before, "after": after}).drop("text")
-    theirs = texts.join(broadcast_if_small(sources), "doc_id")
-    theirs = theirs.select("id", before.alias("source_before"), after.alias("source_after"))
+    own = _with_text(outer, texts).withColumns({"before": before, "after": after}).drop("text")
+    theirs = _with_text(sources, texts).select("id", before.alias("source_before"), after.alias("source_after"))
     contexts = map(F.col, ("before", "after", "source_before", "source_after"))
-    grown = with_computed(salted_join(own, theirs, "id"), _agreement, "back int, forth int", *contexts)
+    both = salted_join(own, theirs, "id", loads=outer.groupBy("id").count())
+    grown = with_computed(both, _agreement, "back int, forth int", *contexts)
     grown = grown.selectExpr("doc_id", "start - back AS start", "end + forth AS end")
     return later.select("doc_id", "start", "end").unionByName(grown)
 

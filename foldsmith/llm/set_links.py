@@ -10,8 +10,10 @@ therefore first compared with a few core members. Sets that reach the same core
 whatever their other links, so they are not compared with one another again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ BLOCK_TOKENS = 1 << 19
 CORE_SHARE = 16
 MATRIX_COLUMNS = 4096
 
+# Most tiles hold two or three sets, so small tiles share one matrix of about this many.
+SHEET_SETS = 32
+
 
 def link_sets(
     signed: DataFrame,
@@ -53,7 +58,8 @@ def link_sets(
         seats = work.store(seats)
         seated = sets.join(F.broadcast(seats), "id") if is_small(seats) else salted_join(seats, sets, "id")
         tiles = seated.repartition(shuffle_partitions(seats.sparkSession), "tile")
-        return work.store(tiles.groupBy("tile").applyInArrow(lambda tile: _verify(tile, threshold), LINK_SUMMARY))
+        in_order = tiles.withColumn("tile", F.xxhash64("tile")).sortWithinPartitions("tile", "id")
+        return work.store(in_order.mapInArrow(partial(_verify_tiles, threshold), LINK_SUMMARY))
 
     placed = _in_blocks(members.withColumn("group", _group(F.col("leader"), False)), work)
     crowded = placed.where("blocks > 1")
@@ -155,15 +161,31 @@ def _seats(placed: DataFrame, postings: DataFrame, work: Workspace) -> DataFrame
     )
 
 
-def _verify(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Link side -1 of a tile with side 1. The sets of a block that meets itself are all on side 0."""
-    tile = tile.sort_by("id")
-    tokens, sides = tile["tokens"].combine_chunks(), tile["side"].to_numpy()
+def _sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by ``tile`` into runs of whole tiles."""
+    unfinished = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        starts = np.flatnonzero(changes(batch["tile"].to_numpy()))
+        cuts = starts[changes(starts // SHEET_SETS)].tolist()
+        yield from (batch[first:last] for first, last in pairwise(cuts))
+        unfinished = [batch[cuts[-1] :]]
+    yield from unfinished
+
+
+def _verify_tiles(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for sheet in _sheets(batches):
+        yield from _verify(sheet, threshold).to_batches()
+
+
+def _verify(sheet: pa.RecordBatch, threshold: Fraction) -> pa.Table:
+    """Link side -1 of each tile with its side 1. The sets of a block that meets itself are all on side 0."""
+    tokens, tiles, sides = sheet["tokens"], sheet["tile"].to_numpy(), sheet["side"].to_numpy()
     sizes = tokens.value_lengths().to_numpy().astype(np.int64)
     shared = _overlaps(tokens.flatten().to_numpy(), owners(sizes), len(sizes))
     similar = shared * threshold.denominator >= (sizes[:, None] + sizes - shared) * threshold.numerator
-    similar &= sides[:, None] == -sides
-    return summarise_links(tile["id"].to_numpy(), tile["copies"].to_numpy(), *np.nonzero(np.triu(similar, 1)))
+    similar &= (sides[:, None] == -sides) & (tiles[:, None] == tiles)
+    return summarise_links(sheet["id"].to_numpy(), sheet["copies"].to_numpy(), *np.nonzero(np.triu(similar, 1)))
 
 
 def _overlaps(tokens: np.ndarray, holders: np.ndarray, sets: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from foldsmith.llm import queries
+from foldsmith.llm import paragraph_dedup, queries
 from foldsmith.llm.paragraph_dedup import Banding, remove_repeated_paragraphs
 from tests.llm import brute_force
 from tests.llm.corpora import Writer, documents, with_odd_rows
@@ -42,6 +42,22 @@ def test_near_paragraphs_and_pasted_passages_go_and_nothing_else(spark):
         assert row.text.encode() == brute_force.without(by_id[row.doc_id], expected)
 
 
+def test_only_colliding_paragraphs_are_shuffled_when_nothing_can_be_broadcast(spark, monkeypatch, salted_joins):
+    writer, shuffled, first_copies = Writer(1), [], paragraph_dedup._first_copies
+
+    def counted(paragraphs, work):
+        shuffled.append(paragraphs.count())
+        return first_copies(paragraphs, work)
+
+    monkeypatch.setattr(paragraph_dedup, "_first_copies", counted)
+    texts = [writer.text(90) for _ in range(200)]
+    by_id = dict(enumerate([*texts, texts[0], writer.edited(texts[1], 1), f"{writer.text(200)} {texts[2]}"]))
+    paragraphs, passages = brute_force.repeated_paragraphs(by_id), brute_force.repeated_word_runs(by_id, 50)
+    found = {row.doc_id: row.spans for row in remove_repeated_paragraphs(documents(spark, by_id)).collect()}
+    assert found == {doc_id: brute_force.true_runs(paragraphs[doc_id] | passages[doc_id]) for doc_id in by_id}
+    assert 4 <= shuffled[0] < 50
+
+
 def test_empty_table(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).count() == 0
 
