@@ -14,10 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldsmith.llm.arrays import bounds_of, changes
+from foldsmith.runtime import TRANSFER_BYTES as TRANSFER_BYTES
+from foldsmith.runtime import TRANSFER_SETTING as TRANSFER_SETTING
+from foldsmith.runtime import limit_transfers
 
 BATCH_BYTES = 1 << 19
-TRANSFER_BYTES = 1 << 22
-TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -63,16 +64,6 @@ def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         yield pa.concat_batches(held)
 
 
-def limit_transfers(spark: SparkSession) -> None:
-    """Have the JVM send ``TRANSFER_BYTES`` at a time, unless the session has its own limit.
-
-    A batch lies in memory three times on its way to Python, all outside the heap, and Spark's default lets one
-    reach 64 MB. The setting stays, because Spark reads it only when a result is computed.
-    """
-    if spark.conf.get(TRANSFER_SETTING, None) is None:
-        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
-
-
 def _free_leftovers() -> None:
     """Workers are reused, and may still hold an earlier job's tables as cyclic garbage or as pooled buffers."""
     gc.collect()
