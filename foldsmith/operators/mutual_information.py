@@ -26,6 +26,7 @@ from foldsmith.runtime import materialise, small_table
 
 NEIGHBOURS = 3
 VALUES_PER_TASK = 1_000_000
+VALUES_AT_ONCE = 16_384
 
 _RANGE_RESULTS = (
     "position int, class bigint, total double, value array<double>, noise array<double>, open array<boolean>"
@@ -92,23 +93,33 @@ def _in_ranges(values: DataFrame, longest: int, width: int) -> DataFrame:
     return materialise(cut.withColumn("range", F.spark_partition_id()))
 
 
+def _by_feature_and_class(sizes: dict[int, dict[int, int]], batches: Iterator) -> dict[int, dict[int, list]]:
+    """The noisy values of the classes in ``sizes``, in pieces. No batch is kept once it has been read."""
+    found: dict[int, dict[int, list]] = {}
+    for batch in filter(len, batches):
+        position, group, value, noise = (values.to_numpy() for values in batch.columns)
+        order = np.lexsort((group, position))
+        for own in np.split(order, 1 + np.flatnonzero(np.diff(position[order]) | np.diff(group[order]))):
+            feature, one = int(position[own[0]]), int(group[own[0]])
+            if one in sizes[feature]:
+                found.setdefault(feature, {}).setdefault(one, []).append(value[own] + 1j * noise[own])
+    return found
+
+
 def _range_sums(sizes: dict[int, dict[int, int]], neighbours: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
     """For each feature and class in one partition: the sum of ψ(m) over the settled values, and the border values.
 
     A value is ``open`` if its neighbourhood is not strictly inside the range. Border values are those and the
     values that they, or the values of other ranges, can have among their k nearest.
     """
-    if not (collected := list(batches)):
-        return
-    position, group, value, noise = (values.to_numpy() for values in pa.Table.from_batches(collected).columns)
-    for feature in np.unique(position).tolist():
-        own = np.flatnonzero(position == feature)
-        own = own[np.isin(group[own], list(sizes[feature]))]
-        points = value[own] + 1j * noise[own]
-        order = np.argsort(points)
-        points, groups, is_cut = points[order], group[own][order], len(own) < sum(sizes[feature].values())
-        for one in np.unique(groups).tolist():
-            mates, k = points[groups == one], min(neighbours, sizes[feature][one] - 1)
+    for feature, classes in sorted(_by_feature_and_class(sizes, batches).items()):
+        for one, pieces in classes.items():
+            classes[one] = np.sort(np.concatenate(pieces))
+        points = np.concatenate(list(classes.values()))
+        points.sort(kind="stable")
+        is_cut = len(points) < sum(sizes[feature].values())
+        for one, mates in sorted(classes.items()):
+            k = min(neighbours, sizes[feature][one] - 1)
             low, high = _neighbourhoods(mates, k)
             is_open = is_cut & ~((low > points[0]) & (high < points[-1]))
             closer = np.searchsorted(points, high[~is_open], "left") - np.searchsorted(points, low[~is_open], "right")
@@ -121,7 +132,14 @@ def _range_sums(sizes: dict[int, dict[int, int]], neighbours: int, batches: Iter
 def _neighbourhoods(mates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The open interval around each sorted value that its k-th nearest mate bounds; unbounded if there are too few."""
     padded = np.concatenate([np.full(k, -np.inf), mates, np.full(k, np.inf)])
-    around = sliding_window_view(padded, len(mates))
+    around, low, high = sliding_window_view(padded, len(mates)), np.empty_like(mates), np.empty_like(mates)
+    for first in range(0, len(mates), VALUES_AT_ONCE):
+        some = slice(first, first + VALUES_AT_ONCE)
+        low[some], high[some] = _nearest_ends(mates[some], around[:, some], k)
+    return low, high
+
+
+def _nearest_ends(mates: np.ndarray, around: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     # The k nearest are j on the left and k - j on the right, for the j whose farther end is closest.
     left, right = around[: k + 1], around[k:]
     best = (np.maximum(mates - left, right - mates).argmin(axis=0), np.arange(len(mates)))
@@ -163,7 +181,7 @@ def _border_sums(results: DataFrame, ranges: DataFrame, sizes: dict, neighbours:
     point = F.array("value", "noise")
     extents = ranges.groupBy("position", "range").agg(F.min(point).alias("least"), F.max(point).alias("most"))
     asked = materialise(asked.join(extents, "position").where("low < most AND high > least").drop("least", "most"))
-    meetings = ranges.groupBy("position", "range").cogroup(asked.groupBy("position", "range"))
+    meetings = ranges.drop("class").groupBy("position", "range").cogroup(asked.groupBy("position", "range"))
     shares = meetings.applyInArrow(inside, "position int, class bigint, point bigint, closer bigint")
     counts = shares.groupBy("position", "class", "point").agg(F.sum("closer").alias("closer"))
     return counts.groupBy("position").applyInArrow(total, "position int, total double")
