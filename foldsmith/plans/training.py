@@ -2,21 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.errors import InvalidDataError
 from foldsmith.functions.columns import column
-from foldsmith.learning.base import Learner, LearnerModel, Selector
+from foldsmith.learning.base import Learner, LearnerModel, Selector, fit_together
 from foldsmith.operators import cleaning
 from foldsmith.operators.cleaning import Cleaner, CleanerModel
 from foldsmith.operators.folds import held_out
 from foldsmith.operators.oversampling import PROVENANCE, Smote
 from foldsmith.operators.scaling import Standardiser
 from foldsmith.operators.validation import has_infinity, unusable_rows
-from foldsmith.runtime import concurrently, materialise
+from foldsmith.runtime import materialise
 from foldsmith.sources.model_files import load_model, save_model
 from foldsmith.sources.tables import Source, load
 from foldsmith.stage import Fitted, Roles
@@ -102,7 +101,7 @@ def train_several(
     if selector:
         preparation.append(replace(selector, roles=roles).fit(table))
         table = preparation[-1].transform(table)
-    models = concurrently(spark, [partial(replace(learner, roles=roles).fit, table) for learner in learners.values()])
+    models = fit_together(table, [replace(learner, roles=roles) for learner in learners.values()])
     return {name: Trained(cleaner, preparation, model, log_target) for name, model in zip(learners, models)}
 
 
