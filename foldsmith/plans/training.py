@@ -107,5 +107,11 @@ def train_several(
 
 def holdout_predictions(table: DataFrame, learner: Learner, share: float = 0.2) -> DataFrame:
     """Mark a random ``share`` of a prepared table as ``held_out``, train on the rest and score every row."""
-    marked = held_out(learner.roles.id, share, learner.seed)
-    return learner.fit(table.where(~marked)).transform(table).withColumn("held_out", marked)
+    return holdout_several(table, [learner], share)[0]
+
+
+def holdout_several(table: DataFrame, learners: Sequence[Learner], share: float = 0.2) -> list[DataFrame]:
+    """Like :func:`holdout_predictions`, for several learners on the split that the first one's seed gives."""
+    marked = held_out(learners[0].roles.id, share, learners[0].seed)
+    models = fit_together(table.where(~marked), learners)
+    return [model.transform(table).withColumn("held_out", marked) for model in models]

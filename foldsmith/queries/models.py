@@ -1,7 +1,5 @@
 """Training single models and scoring rows with them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,9 @@ from foldsmith.operators.grouping import stacked
 from foldsmith.operators.oversampling import Smote
 from foldsmith.operators.profile import class_sizes
 from foldsmith.operators.scaling import Standardiser
-from foldsmith.plans.training import Trained, holdout_predictions, train, train_several
+from foldsmith.plans.training import Trained, holdout_predictions, holdout_several, train, train_several
 from foldsmith.queries.datasets import FIRMS, HOMES, read_table
-from foldsmith.runtime import concurrently, fresh_folder, materialise, shared_folder, small_table
+from foldsmith.runtime import fresh_folder, materialise, shared_folder, small_table
 from foldsmith.sources.reports import Report
 from foldsmith.stage import Roles
 
@@ -72,13 +70,13 @@ def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_kernel_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each kernel's margin for every company, on the same split. The held-out rates are written to ``metrics``."""
     firms = materialise(FIRMS.standardised(spark, data_dir))
+    machines = [SupportVectorClassifier(FIRMS.roles, kernel=kernel, probabilities=False) for kernel in KERNELS]
 
-    def margins(kernel: str) -> DataFrame:
-        scored = holdout_predictions(firms, SupportVectorClassifier(FIRMS.roles, kernel=kernel, probabilities=False))
+    def margins(kernel: str, scored: DataFrame) -> DataFrame:
         return scored.select(F.lit(kernel).alias("kernel"), "row_id", "held_out", "bankrupt", "margin", "prediction")
 
     report = Report(spark, output or shared_folder(spark), "kernels")
-    report.write({"predictions": stacked(concurrently(spark, [partial(margins, kernel) for kernel in KERNELS]))})
+    report.write({"predictions": stacked(list(map(margins, KERNELS, holdout_several(firms, machines))))})
     tested = report["predictions"].where("held_out").withColumnRenamed("bankrupt", "label")
     report.write({"metrics": headline_metrics(tested, ["kernel"])})
     return report["predictions"]
