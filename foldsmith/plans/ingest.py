@@ -1,6 +1,6 @@
 """Loading CSV exports into a typed table, with the unusable lines set aside."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from foldsmith.functions.columns import column, quoted
@@ -33,9 +33,10 @@ def ingest_csv(spark: SparkSession, source: Source | CsvInput, layout: Layout, o
         "accepted": ["line_id", *layout.kept],
         "quarantine": ["line_id", *key, "file_name", "line_no", "reason", "line_text"],
     }
-    report = Report(spark, output, "ingest")
-    report.write_parts("lines", checked, "part", parts)
-    accepted, rejected = (report[part].count() for part in parts)
+    report, written = Report(spark, output, "ingest"), Observation()
+    counts = [F.count_if(F.col("part") == part).alias(part) for part in parts]
+    report.write_parts("lines", checked.observe(written, *counts), "part", parts)
+    accepted, rejected = (written.get[part] for part in parts)
     schema = "n_read bigint, n_accepted bigint, n_quarantined bigint"
     report.write({"counts": small_table(spark, [(accepted + rejected, accepted, rejected)], schema)})
     return report

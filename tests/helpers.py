@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -100,5 +102,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not wrong, f"{wrong} in {got[:4]}"
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all stages of ``job`` take from their sources."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    stages = {stage for own in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(own).stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
