quick_profile_firms: share scans between the profile's figures

Symptom: A classification profile scanned its table 11 times, partly for figures that it already had.
Evidence: On 300,000 rows it read 3,300,001 rows in 36 stages. Rows, numeric gaps and classes were each counted again, and box figures and target correlations each unpivoted all columns.
Fix: Correlations are taken in the scan for the box figures. The row count, numeric gaps and the limit on whole-number classes come from figures already computed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 542 -> 434 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.66 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 2019 -> 1495 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 22.36 -> 15.99 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 511 -> 462 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.66 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldsmith.errors import InvalidDataError
@@ -21,23 +21,45 @@ SEVERE_INFLATION = 10
 MODERATE_INFLATION = 5
 COLLINEAR_INFLATION = 1e10
 
+# Aggregates over one feature's ``value`` and the ``target`` beside it. They skip the rows without a target.
+_PAIRED = "IF(target IS NULL, NULL, value)"
+TARGET_FIGURES = {
+    "r": f"try_divide(covar_pop(value, target), stddev_pop({_PAIRED}) * stddev_pop(target))",
+    "defined": f"min({_PAIRED}) < max({_PAIRED}) AND min(target) < max(target)",
+}
 
-def target_correlations(frame: DataFrame, names: Sequence[str], target: str) -> DataFrame:
-    """``(feature, r)`` over the rows that have both values, for every feature whose r is defined."""
-    pairs = melt(frame, names, F.expr(f"{number_sql(target)} AS target")).where("target IS NOT NULL")
-    moments = pairs.groupBy("position").agg(
-        F.expr("try_divide(covar_pop(value, target), stddev_pop(value) * stddev_pop(target)) AS r"),
-        F.expr("min(value) < max(value) AND min(target) < max(target) AS defined"),
-    )
-    return moments.where("defined").select(name_at(names).alias("feature"), F.expr("greatest(-1D, least(r, 1D)) AS r"))
+
+def target_column(target: str) -> Column:
+    """The ``target`` that ``TARGET_FIGURES`` read."""
+    return F.expr(f"{number_sql(target)} AS target")
+
+
+def target_correlations(
+    frame: DataFrame, names: Sequence[str], target: str, figures: DataFrame | None = None
+) -> DataFrame:
+    """``(feature, r)`` over the rows that have both values, for every feature whose r is defined.
+
+    If another scan of ``frame`` has taken the ``TARGET_FIGURES`` of each ``feature``, pass them to save this one.
+    """
+    if figures is None:
+        pairs = melt(frame, names, target_column(target)).where("target IS NOT NULL")
+        figures = pairs.groupBy("position").agg(*(F.expr(sql).alias(name) for name, sql in TARGET_FIGURES.items()))
+        figures = figures.withColumn("feature", name_at(names))
+    defined = figures.where(F.col("defined") & F.col("feature").isin(*names))
+    return defined.selectExpr("feature", "greatest(-1D, least(r, 1D)) AS r")
 
 
 def top_target_correlations(
-    frame: DataFrame, names: Sequence[str], target: str, top: int = 10, by_size: bool = False
+    frame: DataFrame,
+    names: Sequence[str],
+    target: str,
+    top: int = 10,
+    by_size: bool = False,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """The features with the highest signed r, or with ``by_size`` the highest absolute r."""
     order = F.round(F.abs("r") if by_size else F.col("r"), 9).desc()
-    ranked = target_correlations(frame, names, target).select(place(order, "feature").alias("place"), "*")
+    ranked = target_correlations(frame, names, target, figures).select(place(order, "feature").alias("place"), "*")
     return ranked.where(F.col("place") <= top)
 
 

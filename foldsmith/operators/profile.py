@@ -1,15 +1,16 @@
 """Descriptions of a table's columns and classes."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldsmith.errors import InvalidDataError
 from foldsmith.functions.columns import column, melt, name_at, number_at, numeric_columns, place, quoted
 from foldsmith.operators.outliers import IQR_FACTOR
 from foldsmith.operators.quantiles import QUARTILES
-from foldsmith.operators.statistics import Statistics, count_missing
+from foldsmith.operators.statistics import Statistics, Summary, count_missing
 from foldsmith.runtime import concurrently, small_table
 
 HIGH_CARDINALITY = 20
@@ -20,13 +21,18 @@ SEVERE_IMBALANCE = 10
 MAX_CLASSES = 1000
 
 
-def column_profile(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each column's kind and missing values and, for categories, the exact number of distinct values."""
-    numeric = set(numeric_columns(frame, names))
+def column_profile(frame: DataFrame, names: Sequence[str], summaries: Mapping[str, Summary] | None = None) -> DataFrame:
+    """Each column's kind and missing values and, for categories, the exact number of distinct values.
+
+    Columns that have ``summaries`` are not read again.
+    """
+    numeric, summaries = set(numeric_columns(frame, names)), summaries or {}
     texts = [name for name in names if name not in numeric]
+    uncounted = [name for name in names if name not in summaries]
     (rows, missing), distinct = concurrently(
-        frame.sparkSession, [lambda: count_missing(frame, names), lambda: _distinct_texts(frame, texts)]
+        frame.sparkSession, [lambda: count_missing(frame, uncounted), lambda: _distinct_texts(frame, texts)]
     )
+    missing |= {name: rows - summary.n for name, summary in summaries.items()}
     table = small_table(
         frame.sparkSession,
         [(name, "numeric" if name in numeric else "string", missing[name], distinct.get(name)) for name in names],
@@ -130,7 +136,7 @@ def variability(statistics: Statistics) -> DataFrame:
     return table.withColumn("verdict", verdict)
 
 
-def _boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _boxes(values: DataFrame, keys: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
     """Box-plot figures from rows that hold a ``value`` and their group's ``q1``, ``median`` and ``q3``."""
     fenced = values.selectExpr(
         "*",
@@ -146,12 +152,15 @@ def _boxes(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         "max(IF(above, q3, greatest(value, q3))) AS whisker_high",
         "count_if(below OR above) AS n_outliers",
     )
-    return fenced.groupBy(*keys).agg(*map(F.expr, figures))
+    return fenced.groupBy(*keys).agg(*map(F.expr, figures), *also)
+
 
+def feature_boxes(statistics: Statistics, also: Sequence[Column] = (), keep: Sequence[Column] = ()) -> DataFrame:
+    """Box-plot figures of every feature that has values, ranked by the values outside the fences.
 
-def feature_boxes(statistics: Statistics) -> DataFrame:
-    """Box-plot figures of every feature that has values, ranked by the values outside the fences."""
-    return _boxes(_with_quartiles(statistics.values(), statistics), ["position"]).select(
+    The aggregates ``also`` share the scan. They may read a feature's ``value`` and its row's ``keep`` columns.
+    """
+    return _boxes(_with_quartiles(statistics.values(*keep), statistics), ["position"], also).select(
         name_at(statistics.names).alias("feature"),
         F.expr("* EXCEPT (position)"),
         (100.0 * F.col("n_outliers") / statistics.rows).alias("pct_outliers"),
@@ -192,9 +201,13 @@ def class_sizes(frame: DataFrame, label: str) -> dict:
     return dict(counts)
 
 
-def require_classes(frame: DataFrame, label: str) -> None:
-    """Fail unless the target has few enough values for one figure per class to be small."""
-    class_sizes(frame, label)
+def require_classes(frame: DataFrame, label: str, most_values: float = math.inf) -> None:
+    """Fail unless the target has few enough values for one figure per class to be small.
+
+    They are not counted if a known bound, ``most_values``, already proves that.
+    """
+    if most_values > MAX_CLASSES:
+        class_sizes(frame, label)
 
 
 def with_class_weights(frame: DataFrame, label: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldsmith.functions.columns import melt, present_sql
@@ -100,9 +100,9 @@ class Statistics:
         own.summaries = {name: self.summaries[name]}
         return own
 
-    def values(self) -> DataFrame:
-        """The present values as ``(position, value)`` rows."""
-        return melt(self.frame, self.names)
+    def values(self, *keep: Column) -> DataFrame:
+        """The present values as ``(position, value)`` rows, with their row's ``keep`` columns."""
+        return melt(self.frame, self.names, *keep)
 
     def table(self) -> DataFrame:
         """The summaries, one row per column."""

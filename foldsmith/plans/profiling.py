@@ -1,9 +1,11 @@
 """Profiles of a table before modelling. Each writes its tables and a one-row summary, ``findings``."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from foldsmith.functions.columns import numeric_columns
 from foldsmith.operators import correlation, outliers, profile
@@ -40,30 +42,41 @@ def _class_counts(classes: DataFrame) -> tuple[int, int]:
     return sizes.get(0, 0), sizes.get(1, 0)
 
 
-def _classes(frame: DataFrame, target: str) -> DataFrame:
-    profile.require_classes(frame, target)
+def _classes(frame: DataFrame, target: str, most_values: float = math.inf) -> DataFrame:
+    profile.require_classes(frame, target, most_values)
     return settled(profile.class_balance(frame, target))
 
 
+def _most_values(statistics: Statistics, name: str) -> float:
+    """A bound on a column's distinct values, null included. Only whole numbers have one, from their range."""
+    if not isinstance(statistics.frame.schema[name].dataType, IntegralType):
+        return math.inf
+    summary = statistics.summaries.get(name)
+    return abs(summary.min_value) + abs(summary.max_value) + 2 if summary and summary.n else math.inf
+
+
+def _top_correlations(frame: DataFrame, roles: Roles, figures: DataFrame | None = None) -> DataFrame:
+    return correlation.top_target_correlations(frame, roles.numeric(frame), roles.target, LONG_LIST, figures=figures)
+
+
 def quick_profile(spark: SparkSession, source: Source, roles: Roles, task: str, output: str) -> Report:
     """A first look at all columns but the id: size, target, gaps, duplicates and flat columns."""
     require_task(task)
     frame = load(spark, source, roles)
     names = [name for name in frame.columns if name != roles.id]
     statistics = Statistics(frame, numeric_columns(frame, names))
-    columns, duplicates, correlated, summaries, *_ = concurrently(
+    columns, duplicates, *_ = concurrently(
         spark,
         [
-            lambda: settled(profile.column_profile(frame, names)),
+            lambda: settled(profile.column_profile(frame, names, statistics.summaries)),
             lambda: duplicate_summary(frame, roles.id).collect()[0],
-            lambda: settled(correlation.top_target_correlations(frame, roles.numeric(frame), roles.target, LONG_LIST)),
-            lambda: statistics.summaries,
             *([lambda: statistics.quartiles] if task == CLASSIFICATION else []),
         ],
     )
+    statistics.rows = duplicates.n_rows
     by_task = _classification_findings if task == CLASSIFICATION else _regression_findings
-    findings, tables = by_task(statistics, roles.target, columns)
-    variances = [summary.variance for summary in summaries.values() if summary.variance is not None]
+    findings, tables = by_task(statistics, roles, columns)
+    variances = [summary.variance for summary in statistics.summaries.values() if summary.variance is not None]
     findings |= {
         "n_rows bigint": duplicates.n_rows,
         "n_numeric int": len(statistics.names),
@@ -73,15 +86,20 @@ def quick_profile(spark: SparkSession, source: Source, roles: Roles, task: str,
         "n_low_variance int": sum(variance < LOW_VARIANCE[task] for variance in variances),
     }
     report = Report(spark, output, "quick-profile")
-    report.write({"findings": _findings_table(spark, findings), "target_correlations": correlated, **tables})
+    report.write({"findings": _findings_table(spark, findings), **tables})
     return report
 
 
-def _classification_findings(statistics: Statistics, target: str, columns: DataFrame) -> tuple[Findings, dict]:
-    classes, boxes = concurrently(
+def _classification_findings(statistics: Statistics, roles: Roles, columns: DataFrame) -> tuple[Findings, dict]:
+    with_target = [F.expr(sql).alias(name) for name, sql in correlation.TARGET_FIGURES.items()]
+    classes, figures = concurrently(
         columns.sparkSession,
-        [partial(_classes, statistics.frame, target), lambda: settled(profile.feature_boxes(statistics))],
+        [
+            partial(_classes, statistics.frame, roles.target, _most_values(statistics, roles.target)),
+            lambda: settled(profile.feature_boxes(statistics, with_target, [correlation.target_column(roles.target)])),
+        ],
     )
+    boxes = figures.drop(*correlation.TARGET_FIGURES)
     negatives, positives = _class_counts(classes)
     findings = {
         "n_class_0 bigint": negatives,
@@ -94,16 +112,17 @@ def _classification_findings(statistics: Statistics, target: str, columns: DataF
         "classes": classes,
         "missing_values": columns.where("n_missing > 0"),
         "most_outliers": boxes.where(f"n_outliers > 0 AND place <= {SHORT_LIST}"),
+        "target_correlations": _top_correlations(statistics.frame, roles, figures),
     }
     return findings, tables
 
 
-def _regression_findings(statistics: Statistics, target: str, columns: DataFrame) -> tuple[Findings, dict]:
-    own, profiled = statistics.of(target), columns.collect()
-    summary = own.summaries[target]
+def _regression_findings(statistics: Statistics, roles: Roles, columns: DataFrame) -> tuple[Findings, dict]:
+    own, profiled = statistics.of(roles.target), columns.collect()
+    summary = own.summaries[roles.target]
     findings = {
         "target_mean double": summary.mean,
-        "target_median double": own.quartiles[target][1],
+        "target_median double": own.quartiles[roles.target][1],
         "target_std double": None if summary.variance is None else summary.variance**0.5,
         "target_min double": summary.min_value,
         "target_max double": summary.max_value,
@@ -117,6 +136,7 @@ def _regression_findings(statistics: Statistics, target: str, columns: DataFrame
         "missing_values": columns.where(f"missing_place <= {LONG_LIST}"),
         "high_cardinality": largest_first.limit(SHORT_LIST),
         "target_histogram": partial(histograms, own, TARGET_BINS),
+        "target_correlations": _top_correlations(statistics.frame, roles),
     }
     return findings, tables
 
