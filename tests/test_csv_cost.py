@@ -5,7 +5,7 @@ import pytest
 from foldsmith.errors import InvalidDataError
 from foldsmith.plans.ingest import ingest_csv, line_outcomes
 from foldsmith.sources import csv_lines
-from foldsmith.sources.csv_tables import INTEGER, TEXT, Layout
+from foldsmith.sources.csv_tables import DECIMAL, INTEGER, TEXT, Layout, _parsed_sql
 from tests.helpers import physical_plan, rows_read, session_settings
 
 NOTES = Layout({"id": INTEGER, "note": TEXT}, by_name=True, key="id")
@@ -33,6 +33,13 @@ def test_open_quotes_are_found_while_the_lines_are_counted(spark, tmp_path):
     assert rows_read(spark, lambda: csv_lines.read_files(spark, folder)) <= 5 * 1001
 
 
+@pytest.mark.parametrize(("kind", "values"), [(TEXT, ["a", None]), (INTEGER, [1, None, None]), (DECIMAL, [])])
+def test_each_kind_parses_only_its_own_fields(spark, kind, values):
+    """The record has a null, a bad number and one field too few."""
+    record = spark.sql("SELECT array('a', '1', NULL, 'x') AS fields")
+    assert record.selectExpr(_parsed_sql(kind, [TEXT, INTEGER, TEXT, INTEGER, INTEGER])).first()[0] == values
+
+
 @pytest.mark.parametrize(
     ("texts", "outcomes"),
     [
